@@ -2,6 +2,12 @@
 
 from pyspark.sql import types as T
 
+
+def ddl(schema: T.StructType) -> str:
+    """The schema as a DDL string, e.g. ``seq bigint, value int``."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
 TEXT_LINES = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("producer", T.StringType()),

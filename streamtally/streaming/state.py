@@ -1,0 +1,186 @@
+"""Keyed streaming state: the count-window average and per-split watermarks.
+
+Both keep a few numbers per key in Spark's state store, checkpointed with
+the query, so a restarted run continues where the last one stopped.  Spark
+hands each key's rows of a micro-batch to one Python call as Arrow batches;
+the call sorts them by the order columns and advances the state with numpy,
+without a per-row loop.  A key's share of one micro-batch is bounded by the
+trigger size (``maxFilesPerTrigger`` / ``maxBytesPerTrigger``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from streamtally.functions.timecols import epoch_us
+
+AVERAGE_SCHEMA = "key long, window_no long, last_seq long, average long"
+COUNT_STATE_SCHEMA = ("has_last boolean, last_ts long, pending boolean, pending_value long, "
+                      "pending_seq long, pairs long")
+
+
+def _trunc_half(total: np.ndarray) -> np.ndarray:
+    """Sum divided by 2, truncated toward zero (numpy ``//`` floors)."""
+    return np.sign(total) * (np.abs(total) // 2)
+
+
+def advance_count_window(ts: np.ndarray, seq: np.ndarray, val: np.ndarray, carry: tuple,
+                         ttl_us: int | None):
+    """Advance one key's count-window state over rows sorted by (ts, seq).
+
+    ``carry`` is (has_last, last_ts, pending, pending_value, pending_seq,
+    pairs).  Returns (closing row indices, window numbers, averages, new
+    carry).
+    """
+    has_last, last_ts, pending, pend_val, pend_seq, pairs = carry
+    n = len(ts)
+    prev_ts = np.empty(n, dtype=np.int64)
+    prev_ts[1:] = ts[:-1]
+    prev_ts[0] = last_ts if has_last else 0
+    start = np.zeros(n, dtype=bool)
+    if ttl_us is not None:
+        start = (ts - prev_ts) >= ttl_us
+    if not has_last:
+        start[0] = True
+    idx = np.arange(n)
+    # Index of the segment start in force at each row; -1 means the segment
+    # carried in from earlier batches.
+    seg_start = np.maximum.accumulate(np.where(start, idx, -1))
+    carried_len = 1 if (pending and not start[0]) else 0
+    pos = np.where(seg_start >= 0, idx - seg_start + 1, idx + 1 + carried_len)
+    closing = (pos % 2) == 0
+    prev_val = np.empty(n, dtype=np.int64)
+    prev_val[1:] = val[:-1]
+    prev_val[0] = pend_val if pending else 0
+    close_idx = idx[closing]
+    window_no = pairs + np.cumsum(closing)[closing]
+    averages = _trunc_half(prev_val[closing] + val[closing])
+    last_pending = bool(pos[-1] % 2 == 1)
+    new_carry = (True, int(ts[-1]), last_pending,
+                 int(val[-1]) if last_pending else None,
+                 int(seq[-1]) if last_pending else None,
+                 int(pairs + closing.sum()))
+    return close_idx, window_no, averages, new_carry
+
+
+def _count_window_fn(ttl_us: int | None, wall_clock_ttl_ms: int | None):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            # Wall-clock expiry: the half-filled window is forgotten, the pair
+            # count of the key survives.
+            pairs = state.get[5] if state.exists else 0
+            state.update((False, 0, False, None, None, pairs))
+            return
+        rows = pd.concat(list(pdfs), ignore_index=True)
+        if rows.empty:
+            return
+        rows = rows.sort_values(["ts_us", "seq"], kind="mergesort")
+        carry = state.get if state.exists else (False, 0, False, None, None, 0)
+        carry = tuple(carry)
+        ts = rows["ts_us"].to_numpy(dtype=np.int64)
+        seq = rows["seq"].to_numpy(dtype=np.int64)
+        val = rows["value"].to_numpy(dtype=np.int64)
+        close_idx, window_no, averages, new_carry = advance_count_window(ts, seq, val, carry, ttl_us)
+        state.update(new_carry)
+        if wall_clock_ttl_ms is not None:
+            state.setTimeoutDuration(wall_clock_ttl_ms)
+        if len(close_idx):
+            yield pd.DataFrame({
+                "key": np.full(len(close_idx), key[0], dtype=np.int64),
+                "window_no": window_no.astype(np.int64),
+                "last_seq": seq[close_idx],
+                "average": averages.astype(np.int64),
+            })
+    return fn
+
+
+def count_window_stream(pairs: DataFrame, ttl_ms: int | None = None, ts_col: str = "arrival_ts",
+                        wall_clock_ttl_ms: int | None = None) -> DataFrame:
+    """Streaming count-window average per key; rows with a null value are ignored.
+
+    ``ttl_ms`` expires a half-filled window by gaps in ``ts_col`` (replayable,
+    so restarts and batch runs agree); ``wall_clock_ttl_ms`` expires it by
+    processing time since the last write, the engine's own state expiry.
+    """
+    rows = (pairs.where(F.col("value").isNotNull())
+            .select("key", "seq", "value", epoch_us(ts_col).alias("ts_us")))
+    timeout = GroupStateTimeout.ProcessingTimeTimeout if wall_clock_ttl_ms else GroupStateTimeout.NoTimeout
+    ttl_us = None if ttl_ms is None else ttl_ms * 1000
+    return rows.groupBy("key").applyInPandasWithState(
+        _count_window_fn(ttl_us, wall_clock_ttl_ms), AVERAGE_SCHEMA, COUNT_STATE_SCHEMA,
+        "append", timeout)
+
+
+WATERMARK_SCHEMA = ("event_id long, split_id int, ts_ms long, periodic_ms long, is_late boolean, "
+                    "punctuated_ms long, is_late_punctuated boolean")
+WATERMARK_STATE_SCHEMA = "seen boolean, max_ts long, punctuated long"
+
+
+def advance_watermarks(ts: np.ndarray, has_ts: np.ndarray, special: np.ndarray, carry: tuple,
+                       delay_ms: int):
+    """Periodic and punctuated watermarks over rows sorted by event_id."""
+    seen, max_ts, punct = carry
+    n = len(ts)
+    # Periodic: running max of non-null times, starting from 0.
+    base = max_ts if (seen and max_ts is not None) else 0
+    run_max = np.maximum.accumulate(np.maximum(np.where(has_ts, ts, np.iinfo(np.int64).min), 0))
+    run_max = np.maximum(run_max, max(base, 0))
+    periodic = run_max - delay_ms
+    before = np.empty(n, dtype=np.int64)
+    before[0] = max(base, 0) - delay_ms
+    before[1:] = periodic[:-1]
+    first = np.zeros(n, dtype=bool)
+    if not seen:
+        first[0] = True
+    late = has_ts & ~first & (ts <= before)
+    # Punctuated: running max of times of special rows; absent before the first.
+    sp = has_ts & special
+    lowest = np.iinfo(np.int64).min
+    p_run = np.maximum.accumulate(np.where(sp, ts, lowest))
+    if punct is not None:
+        p_run = np.maximum(p_run, punct)
+    p_before = np.empty(n, dtype=np.int64)
+    p_before[0] = punct if punct is not None else lowest
+    p_before[1:] = p_run[:-1]
+    late_p = has_ts & (p_before != lowest) & (ts <= p_before)
+    new_max = int(run_max[-1])
+    new_punct = int(p_run[-1]) if p_run[-1] != lowest else None
+    return periodic, late, np.where(p_run == lowest, None, p_run), late_p, (True, new_max, new_punct)
+
+
+def _watermark_fn(delay_ms: int):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(pdfs), ignore_index=True)
+        if rows.empty:
+            return
+        rows = rows.sort_values("event_id", kind="mergesort")
+        carry = tuple(state.get) if state.exists else (False, None, None)
+        has_ts = rows["ts_ms"].notna().to_numpy()
+        ts = rows["ts_ms"].fillna(0).to_numpy(dtype=np.int64)
+        special = rows["is_special"].fillna(False).to_numpy(dtype=bool)
+        periodic, late, punct, late_p, new_carry = advance_watermarks(ts, has_ts, special, carry, delay_ms)
+        state.update(new_carry)
+        yield pd.DataFrame({
+            "event_id": rows["event_id"].to_numpy(dtype=np.int64),
+            "split_id": np.full(len(rows), key[0], dtype=np.int32),
+            "ts_ms": rows["ts_ms"].astype("Int64"),
+            "periodic_ms": periodic.astype(np.int64),
+            "is_late": late,
+            "punctuated_ms": pd.array(punct, dtype="Int64"),
+            "is_late_punctuated": late_p,
+        })
+    return fn
+
+
+def watermark_stream(events: DataFrame, delay_ms: int = 3000) -> DataFrame:
+    """Streaming periodic and punctuated watermark columns per split."""
+    rows = events.select("event_id", "split_id", "ts_ms", "is_special")
+    return rows.groupBy("split_id").applyInPandasWithState(
+        _watermark_fn(delay_ms), WATERMARK_SCHEMA, WATERMARK_STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
