@@ -15,6 +15,7 @@ from streamtally.schemas import INT_RECORDS, KEYED_VALUES, PERSON_EVENTS, TEXT_L
 from streamtally.session import job_dir
 from streamtally.sources.tables import read_table_stream
 from streamtally.streaming import jobs, progress, sinks
+from streamtally.streaming.runner import run_available
 from streamtally.streaming.sinks import read_upserted
 
 log = logging.getLogger(__name__)
@@ -198,3 +199,25 @@ def random_bits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.random_bits(read_table_stream(spark, tables_dir, "int_records"), ckpt, target, RANDOM_SEED)
     sums = jobs.read_sink(spark, f"{target}/sums", "window_start timestamp, total bigint")
     return sums.groupBy("window_start").agg(F.sum("total").cast("long").alias("total"))
+
+
+def range_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each range request read over runs bounded by its stop points, on one checkpoint.
+
+    The number of runs is the longest stop-point list (at least one); every run
+    resumes from the committed run count, so no value is read twice.
+    """
+    from streamtally.sources.range_stream import RangeRunSource, SOURCE_NAME
+    from streamtally.sources.tables import read_table, table_path
+
+    spark.dataSource.register(RangeRunSource)
+    requests = read_table(spark, tables_dir, "range_requests")
+    runs = requests.agg(F.max(F.size(F.coalesce("stop_points", F.array().cast("array<bigint>"))))).first()[0]
+    ckpt, target = _folders(spark, "range_resume")
+    for run_no in range(1, max(int(runs or 0), 1) + 1):
+        stream = (spark.readStream.format(SOURCE_NAME).option("path", table_path(tables_dir, "range_requests"))
+                  .option("run_no", str(run_no)).load())
+        writer = stream.writeStream.format("parquet").option("path", target).outputMode("append")
+        run_available(writer, ckpt)
+    return jobs.read_sink(spark, target, "request_id bigint, value bigint, run_no int").select(
+        "request_id", "value", "run_no")
