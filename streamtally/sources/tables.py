@@ -73,8 +73,8 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a landing folder with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """Stream the Parquet files of a landing folder, subfolders included, with a declared schema."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
