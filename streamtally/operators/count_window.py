@@ -25,6 +25,13 @@ from pyspark.sql import functions as F
 from streamtally.functions.timecols import epoch_us
 
 DEFAULT_BUCKET_US = 10 * 1_000_000
+LOWEST = -(2 ** 63)
+
+
+def _bucket_of(us, bucket_us: int):
+    """Time bucket of a microsecond column, never null (nulls sort first, as the
+    lowest bucket), so that every branch reading the rows plans the same shuffle."""
+    return F.coalesce(F.floor(us / F.lit(bucket_us)).cast("long"), F.lit(LOWEST))
 
 
 def _local_positions(rows: DataFrame, ttl_us: int | None) -> DataFrame:
@@ -108,10 +115,12 @@ def segment_positions(df: DataFrame, ttl_ms: int | None = None,
     ttl_us = None if ttl_ms is None else ttl_ms * 1000
     rows = (df.where(F.col("value").isNotNull())
             .select("key", "seq", "value", epoch_us(ts_col).alias("_ts"))
-            .withColumn("_b", F.floor(F.col("_ts") / F.lit(bucket_us)).cast("long")))
+            .withColumn("_b", _bucket_of(F.col("_ts"), bucket_us)))
     local = _local_positions(rows, ttl_us)
     carry = _bucket_carry(local, ttl_us)
-    j = local.join(carry, ["key", "_b"], "left")
+    # Every bucket has a carry row, so the join is inner: both sides then get
+    # the same inferred filters and share one shuffle of the input.
+    j = local.join(carry, ["key", "_b"], "inner")
     piece0 = F.col("_cur_start").isNull()
     pos = F.when(piece0, F.col("_p_in") + F.col("_i")).otherwise(F.col("_i") - F.col("_cur_start") + 1)
     closes_upto = F.when(piece0, F.expr("(_p_in + _i) div 2 - _p_in div 2")).otherwise(

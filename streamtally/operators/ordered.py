@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET = "_bucket"
 
@@ -49,7 +50,11 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column], bucket: C
     ``order`` must be rows that are equal in every scanned expression (exact
     copies), so that the result does not depend on how ties are broken.
     """
-    b = F.col(BUCKET)
+    # A bucket that can never be null keeps both branches below identical, so
+    # they share one shuffle of the input; null order values sort first.
+    field = df.select(bucket.alias(BUCKET)).schema[0]
+    if field.nullable and isinstance(field.dataType, T.IntegralType):
+        bucket = F.coalesce(bucket.cast("long"), F.lit(-(2 ** 63)))
     data = df.withColumn(BUCKET, bucket)
     w = Window.partitionBy(*group, BUCKET).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -103,7 +108,7 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column], bucket: C
     # With no group, the carry window orders the summaries alone: one row per
     # bucket, so its single partition is bounded by the bucket count.
     carried = sums.select(*group, BUCKET, *carry)
-    joined = rows.join(carried, [*group, BUCKET], "left")
+    joined = rows.join(carried, [*group, BUCKET], "inner")
     keep = [c for c in df.columns]
     return joined.select(*keep, *final)
 
