@@ -41,6 +41,11 @@ def _norm(v):
     return (7, str(v))
 
 
+def normalized(rows) -> list[tuple]:
+    """Rows as sorted, comparable tuples (nulls, timestamps and numbers made comparable)."""
+    return sorted(tuple(_norm(v) for v in r) for r in rows)
+
+
 def rows_of(spark_df) -> list[tuple]:
     return sorted(tuple(_norm(v) for v in r) for r in spark_df.collect())
 

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from compare import normalized
 from models import disorder, watermarks
 from streamtally.operators import delivery, watermarks as wm
 from streamtally.operators.ordered import Scan, ordered_scan
@@ -45,14 +46,14 @@ def test_watermark_columns_match_model(spark, rows, span):
     df = spark.createDataFrame(rows, EVENT_SCHEMA)
     got = wm.watermark_columns(df, 3000, bucket_span=span).select(
         "event_id", "split_id", "ts_ms", "periodic_ms", "is_late", "punctuated_ms", "is_late_punctuated")
-    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    assert normalized(got.collect()) == normalized(want)
 
 
 @settings(max_examples=200, deadline=None)
 @given(event_rows, st.lists(st.integers(1, 8), max_size=5))
 def test_stream_watermarks_match_model_at_any_batch_cut(rows, cuts):
     rows = copies_by_id(rows)
-    want = sorted(watermarks([(e, s, t, bool(sp)) for e, s, t, sp in rows]))
+    want = watermarks([(e, s, t, bool(sp)) for e, s, t, sp in rows])
     ordered = sorted(rows, key=lambda r: r[0])
     got, carry, lo = [], {}, 0
     bounds = []
@@ -72,7 +73,7 @@ def test_stream_watermarks_match_model_at_any_batch_cut(rows, cuts):
                 ts, has, sp, carry.get(split, (False, None, None)), 3000)
             for r, a, b, c, d in zip(part, per, late, punct, late_p):
                 got.append((r[0], split, r[2], int(a), bool(b), None if c is None else int(c), bool(d)))
-    assert sorted(got) == want
+    assert normalized(got) == normalized(want)
 
 
 @settings(max_examples=10, deadline=None)
@@ -87,8 +88,7 @@ def test_ordered_scan_matches_brute_force(spark, rows, span):
              Scan("min", "mn_upto", F.col("v")), Scan("prev", "p", F.col("v")),
              Scan("next", "nx", F.col("v"))]
     order = [F.col("o"), F.col("v")]
-    got = ordered_scan(df, ["g"], order, F.floor(F.col("o") / span), scans).collect()
-    got = sorted(tuple(r) for r in got)
+    got = normalized(ordered_scan(df, ["g"], order, F.floor(F.col("o") / span), scans).collect())
     want = []
     for g in {r[0] for r in rows}:
         items = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], (r[2] is not None, r[2] or 0)))
@@ -98,7 +98,7 @@ def test_ordered_scan_matches_brute_force(spark, rows, span):
             want.append((g, o, v, i + 1, i, sum(vals) if vals else None, max(before) if before else None,
                          min(vals) if vals else None, items[i - 1][2] if i else None,
                          items[i + 1][2] if i + 1 < len(items) else None))
-    assert got == sorted(want)
+    assert got == normalized(want)
 
 
 @settings(max_examples=10, deadline=None)
