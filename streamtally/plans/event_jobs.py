@@ -104,3 +104,14 @@ def bounded_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = ordered_scan(ev, [], [F.col("split_id"), F.col("event_id")], bucket,
                           [Scan("count", "position")])
     return ranked.select("position", *ev.columns)
+
+
+def assign_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event unchanged, with its event time taken from its own ts_ms."""
+    ev = _events(spark, tables_dir)
+    return ev.withColumn("event_time", ms_to_ts("ts_ms"))
+
+
+def event_to_string(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event rendered as its text form."""
+    return _events(spark, tables_dir).select("event_id", event_text().alias("line"))

@@ -71,3 +71,13 @@ def random_int_source(spark: SparkSession, tables_dir: str, seed: int = RANDOM_S
     """A repeatable random value below ``bound`` for each distinct record id."""
     ids = _ints(spark, tables_dir).select("seq").distinct()
     return ids.select("seq", random_below(seed, F.col("seq"), bound).alias("value"))
+
+
+def side_output_high(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The high side output: records with a positive value, unchanged."""
+    return routing.side_output(routing.route(_ints(spark, tables_dir)), "high")
+
+
+def side_output_low(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The low side output: records with a zero or negative value, unchanged."""
+    return routing.side_output(routing.route(_ints(spark, tables_dir)), "low")
