@@ -31,9 +31,12 @@ def word_counts_to_table(lines: DataFrame, checkpoint: str, target: str,
     """
     if window_ms is None:
         counts, keys = wordcount.count_words(lines), ["word"]
+        upsert = sinks.VersionedUpsert(target, keys, sinks.hash_bucket(keys))
     else:
         counts, keys = wordcount.window_word_counts(lines, ts_col, window_ms), ["window_start", "word"]
-    writer = counts.writeStream.outputMode("update").foreachBatch(sinks.VersionedUpsert(target, keys))
+        # Lines arrive roughly in time order, so a batch touches the latest hours only.
+        upsert = sinks.VersionedUpsert(target, keys, sinks.hour_of("window_start"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     run_available(writer, checkpoint)
 
 
@@ -42,7 +45,7 @@ def live_window_counts(lines: DataFrame, checkpoint: str, target: str, window_ms
     stamped = lines.withColumn("read_ts", F.current_timestamp())
     counts = wordcount.window_word_counts(stamped, "read_ts", window_ms)
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        sinks.VersionedUpsert(target, ["window_start", "word"]))
+        sinks.VersionedUpsert(target, ["window_start", "word"], sinks.hour_of("window_start")))
     run_available(writer, checkpoint)
 
 

@@ -4,9 +4,9 @@ A micro-batch that fails is replayed with the same batch id and the same
 input, so every sink here writes under the batch id and overwrites on replay:
 
 * ``VersionedUpsert`` keeps a keyed table in which every batch inserts new
-  keys and overwrites existing ones.  Batch ``n`` writes version ``n`` from
-  the last committed version and the batch's rows, then commits it with a
-  marker; readers take the newest committed version.
+  keys and overwrites existing ones, rewriting only the partitions it
+  touches, then commits them with a marker; readers take each partition's
+  newest committed version.
 * ``CountedAppend`` appends a batch's rows under ``batch=n`` while observed
   counters are taken in the same pass and stored under ``_metrics/n.json``;
   whole-run totals add the stored figures, each batch once.
@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.operators.metrics import observed
 from streamtally.streaming import fsio
@@ -28,43 +29,84 @@ COMMITS = "_commits"
 METRICS = "_metrics"
 
 
-def _version_name(batch_id: int) -> str:
-    return f"v={batch_id:012d}"
+PART = "_part"
 
 
 def committed_versions(target: str) -> list[int]:
-    return [int(n) for n in fsio.list_names(f"{target}/{COMMITS}") if n.isdigit()]
+    return [int(n[:-5]) for n in fsio.list_names(f"{target}/{COMMITS}")
+            if n.endswith(".json") and n[:-5].isdigit()]
+
+
+def _latest_parts(target: str, before: int | None = None) -> dict[int, int]:
+    """For every partition, the newest committed batch that wrote it."""
+    latest: dict[int, int] = {}
+    for doc in sorted(fsio.read_json_files(f"{target}/{COMMITS}"), key=lambda d: d["batch_id"]):
+        if before is not None and doc["batch_id"] >= before:
+            continue
+        for part in doc["parts"]:
+            latest[part] = doc["batch_id"]
+    return latest
+
+
+def _part_path(target: str, batch_id: int, part: int) -> str:
+    return f"{target}/v={batch_id:012d}/{PART}={part}"
 
 
 def read_upserted(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:
-    """The newest committed version of an upserted table."""
-    versions = committed_versions(target)
-    if not versions:
+    """The upserted table: each partition's newest committed version."""
+    latest = _latest_parts(target)
+    if not latest:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {target}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{target}/{_version_name(max(versions))}")
+    return spark.read.parquet(*[_part_path(target, b, p) for p, b in sorted(latest.items())])
+
+
+def hour_of(col: str):
+    """Partition of a windowed key: the hour its window starts in."""
+    return lambda: F.floor(F.unix_seconds(F.col(col)) / F.lit(3600)).cast("long")
+
+
+def hash_bucket(keys: list[str], buckets: int = 64):
+    """Partition of a plain key: a hash bucket of it."""
+    return lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
 
 class VersionedUpsert:
-    """``foreachBatch`` function: upsert each batch into ``target`` by ``keys``."""
+    """``foreachBatch`` function: upsert each batch into ``target`` by ``keys``.
+
+    The table is split into partitions (``partition`` builds the partition
+    column).  Batch ``n`` rewrites only the partitions its rows fall in: the
+    newest committed version of each such partition, minus the keys the batch
+    updates, plus the batch's rows, written under version ``n``.  A commit
+    marker then names the partitions version ``n`` holds.  Readers take each
+    partition's newest committed version, so the table never shows two rows
+    for a key, and a replayed batch rewrites its own version from the same
+    inputs.  Update-mode input carries whole new values, so applying a batch
+    twice gives the same table.
+    """
 
-    def __init__(self, target: str, keys: list[str]):
+    def __init__(self, target: str, keys: list[str], partition=None):
         self.target, self.keys = target, keys
+        self.partition = partition or hash_bucket(keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        updates = batch.dropDuplicates(self.keys)
-        base_versions = [v for v in committed_versions(self.target) if v < batch_id]
-        if base_versions:
-            base = spark.read.parquet(f"{self.target}/{_version_name(max(base_versions))}")
+        updates = batch.dropDuplicates(self.keys).withColumn(PART, self.partition())
+        updates.persist()
+        touched = sorted(int(r[0]) for r in updates.select(PART).distinct().collect())
+        latest = _latest_parts(self.target, before=batch_id)
+        old = [_part_path(self.target, latest[p], p) for p in touched if p in latest]
+        merged = updates
+        if old:
+            base = spark.read.parquet(*old).withColumn(PART, self.partition())
             merged = base.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(f"{self.target}/{_version_name(batch_id)}")
-        fsio.write_text(f"{self.target}/{COMMITS}/{batch_id:012d}", str(batch_id))
+        merged.write.mode("overwrite").partitionBy(PART).parquet(f"{self.target}/v={batch_id:012d}")
+        updates.unpersist()
+        fsio.write_text(f"{self.target}/{COMMITS}/{batch_id:012d}.json",
+                        json.dumps({"batch_id": batch_id, "parts": touched}))
 
 
 class CountedAppend:

@@ -1,5 +1,8 @@
 """Streams over many micro-batches and stopped runs, against the batch results."""
 
+import json
+import os
+
 from pyspark.sql import functions as F
 
 from compare import rows_of
@@ -29,7 +32,12 @@ def test_window_counts_over_many_batches_and_runs(spark, sf0001, scratch):
         jobs.word_counts_to_table(stream, f"{scratch}/ckpt", f"{scratch}/out", window_ms=5000)
     got = sinks.read_upserted(spark, f"{scratch}/out").select("window_start", "word", "count")
     assert rows_of(got) == rows_of(wordcount.window_word_counts(table).select("window_start", "word", "count"))
-    assert len(sinks.committed_versions(f"{scratch}/out")) >= 3
+    versions = sinks.committed_versions(f"{scratch}/out")
+    assert len(versions) >= 3
+    # A later batch rewrites only the hours its lines fall in.
+    commits = f"{scratch}/out/_commits"
+    parts = [set(json.load(open(f"{commits}/{n}"))["parts"]) for n in sorted(os.listdir(commits))]
+    assert len(parts[-1]) < len(set().union(*parts))
 
 
 def test_count_windows_across_batches_match_batch(spark, sf0001, scratch):
