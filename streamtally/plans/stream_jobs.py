@@ -50,6 +50,22 @@ def window_word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_word_count_job(spark, tables_dir)
 
 
+def window_all_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The global 5-second window sum of the integer stream, kept per window in a keyed table."""
+    ckpt, target = _folders(spark, "window_all_sum_stream")
+    jobs.window_sums_to_table(read_table_stream(spark, tables_dir, "int_records"), ckpt, target, "emit_ts")
+    return read_upserted(spark, target, "window_start timestamp, total bigint").select("window_start", "total")
+
+
+def keyed_window_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key and 5-second window of arrival time, non-null value count and sum, as a stream."""
+    ckpt, target = _folders(spark, "keyed_window_sum_stream")
+    jobs.window_sums_to_table(read_table_stream(spark, tables_dir, "keyed_values"), ckpt, target, "arrival_ts",
+                              keys=("key",), count_col="n_values")
+    return read_upserted(spark, target, "key bigint, window_start timestamp, n_values bigint, total bigint").select(
+        "key", "window_start", "n_values", "total")
+
+
 def live_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second window of the clock at which each micro-batch reads."""
     ckpt, target = _folders(spark, "live_window_word_count")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.randomness import random_below
 from streamtally.functions.text import pair_text, value_text
 from streamtally.functions.timecols import epoch_ms, window_start
-from streamtally.operators import routing, wordcount
+from streamtally.operators import routing, windows, wordcount
 from streamtally.operators.metrics import long_sum, record_count
 from streamtally.streaming import progress, sinks, state
 from streamtally.streaming.runner import ConfScope, run_available
@@ -40,6 +40,15 @@ def word_counts_to_table(lines: DataFrame, checkpoint: str, target: str,
     run_available(writer, checkpoint)
 
 
+def window_sums_to_table(stream: DataFrame, checkpoint: str, target: str, ts_col: str, value_col: str = "value",
+                         keys: tuple[str, ...] = (), window_ms: int = WINDOW_MS,
+                         count_col: str | None = None) -> None:
+    """Tumbling-window sums (per key when given), upserted per micro-batch by window and key."""
+    sums = windows.tumbling_sum(stream, ts_col, value_col, window_ms, keys=keys, count_col=count_col)
+    upsert = sinks.VersionedUpsert(target, [*keys, "window_start"], sinks.hour_of("window_start"))
+    run_available(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+
+
 def live_window_counts(lines: DataFrame, checkpoint: str, target: str, window_ms: int = WINDOW_MS) -> None:
     """Word counts per window of the processing clock when each micro-batch reads its lines."""
     stamped = lines.withColumn("read_ts", F.current_timestamp())
