@@ -67,7 +67,7 @@ def hour_of(col: str):
     return lambda: F.floor(F.unix_seconds(F.col(col)) / F.lit(3600)).cast("long")
 
 
-def hash_bucket(keys: list[str], buckets: int = 64):
+def hash_bucket(keys: list[str], buckets: int = 16):
     """Partition of a plain key: a hash bucket of it."""
     return lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets))
 
@@ -75,6 +75,8 @@ def hash_bucket(keys: list[str], buckets: int = 64):
 class VersionedUpsert:
     """``foreachBatch`` function: upsert each batch into ``target`` by ``keys``.
 
+    Each batch must hold at most one row per key, as update-mode output does.
+
     The table is split into partitions (``partition`` builds the partition
     column).  Batch ``n`` rewrites only the partitions its rows fall in: the
     newest committed version of each such partition, minus the keys the batch
@@ -86,24 +88,30 @@ class VersionedUpsert:
     twice gives the same table.
     """
 
-    def __init__(self, target: str, keys: list[str], partition=None):
-        self.target, self.keys = target, keys
+    def __init__(self, target: str, keys: list[str], partition=None, spread: int = 4):
+        self.target, self.keys, self.spread = target, keys, spread
         self.partition = partition or hash_bucket(keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
-        updates = batch.dropDuplicates(self.keys).withColumn(PART, self.partition())
-        updates.persist()
+        # Update-mode output holds one row per key; persisting it runs the
+        # micro-batch once for the partition list and the write.
+        updates = batch.withColumn(PART, self.partition()).persist()
         touched = sorted(int(r[0]) for r in updates.select(PART).distinct().collect())
+        if not touched:
+            updates.unpersist()
+            return
         latest = _latest_parts(self.target, before=batch_id)
         old = [_part_path(self.target, latest[p], p) for p in touched if p in latest]
         merged = updates
         if old:
             base = spark.read.parquet(*old).withColumn(PART, self.partition())
             merged = base.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").partitionBy(PART).parquet(f"{self.target}/v={batch_id:012d}")
+        # A few writer tasks per partition: files stay few, and a large
+        # partition still spreads over several tasks.
+        spread = F.pmod(F.xxhash64(*self.keys), F.lit(self.spread))
+        (merged.repartition(F.col(PART), spread).write.mode("overwrite")
+         .partitionBy(PART).parquet(f"{self.target}/v={batch_id:012d}"))
         updates.unpersist()
         fsio.write_text(f"{self.target}/{COMMITS}/{batch_id:012d}.json",
                         json.dumps({"batch_id": batch_id, "parts": touched}))
