@@ -30,28 +30,59 @@ def _bucket(order_col: str, span: int):
     return F.floor(F.col(order_col) / F.lit(span)).cast("long")
 
 
-def watermark_columns(events: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, split_col: str = "split_id",
-                      order_col: str = "event_id", ts_col: str = "ts_ms",
-                      special_col: str = "is_special", bucket_span: int = DEFAULT_BUCKET_IDS) -> DataFrame:
-    """Add ``periodic_ms``, ``is_late`` (periodic), ``punctuated_ms`` and ``is_late_punctuated``."""
+def watermark_scan(events: DataFrame, split_col: str = "split_id", order_col: str = "event_id",
+                   ts_col: str = "ts_ms", special_col: str = "is_special",
+                   bucket_span: int = DEFAULT_BUCKET_IDS) -> DataFrame:
+    """Running maxima per split: ``_max_upto``, ``_max_before``, ``_n_before``,
+    ``_punct_upto`` and ``_punct_before``, before any carry from earlier input."""
     ts = F.col(ts_col)
     special_ts = F.when(F.coalesce(F.col(special_col), F.lit(False)) & ts.isNotNull(), ts)
-    scanned = ordered_scan(
+    return ordered_scan(
         events, [split_col], [F.col(order_col)], _bucket(order_col, bucket_span),
         [Scan("max", "_max_upto", ts, True),
          Scan("max", "_max_before", ts, False),
          Scan("count", "_n_before", None, False),
-         Scan("max", "punctuated_ms", special_ts, True),
+         Scan("max", "_punct_upto", special_ts, True),
          Scan("max", "_punct_before", special_ts, False)])
-    periodic = F.greatest(F.lit(0).cast("long"), F.col("_max_upto")) - F.lit(delay_ms)
-    periodic_before = F.greatest(F.lit(0).cast("long"), F.col("_max_before")) - F.lit(delay_ms)
-    late = ts.isNotNull() & (F.col("_n_before") > 0) & (ts <= periodic_before)
-    late_p = ts.isNotNull() & F.col("_punct_before").isNotNull() & (ts <= F.col("_punct_before"))
+
+
+SCAN_COLUMNS = ["_max_upto", "_max_before", "_n_before", "_punct_upto", "_punct_before"]
+
+
+def finish_watermarks(scanned: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, ts_col: str = "ts_ms",
+                      carry_max: str | None = None, carry_punct: str | None = None,
+                      carry_seen: str | None = None) -> DataFrame:
+    """Watermark columns from the running maxima and, for a stream, the
+    split's carry from earlier micro-batches (largest time, largest special
+    time, whether any row was seen)."""
+    ts = F.col(ts_col)
+    zero = F.lit(0).cast("long")
+
+    def with_carry(col: str, carry: str | None):
+        return F.col(col) if carry is None else F.greatest(F.col(carry), F.col(col))
+
+    max_upto, max_before = with_carry("_max_upto", carry_max), with_carry("_max_before", carry_max)
+    punct_upto, punct_before = with_carry("_punct_upto", carry_punct), with_carry("_punct_before", carry_punct)
+    seen_before = F.col("_n_before") > 0
+    if carry_seen is not None:
+        seen_before = seen_before | F.coalesce(F.col(carry_seen), F.lit(False))
+    periodic_before = F.greatest(zero, max_before) - F.lit(delay_ms)
+    late = ts.isNotNull() & seen_before & (ts <= periodic_before)
+    late_p = ts.isNotNull() & punct_before.isNotNull() & (ts <= punct_before)
     return (scanned
-            .withColumn("periodic_ms", periodic.cast("long"))
+            .withColumn("periodic_ms", (F.greatest(zero, max_upto) - F.lit(delay_ms)).cast("long"))
             .withColumn("is_late", F.coalesce(late, F.lit(False)))
+            .withColumn("punctuated_ms", punct_upto)
             .withColumn("is_late_punctuated", F.coalesce(late_p, F.lit(False)))
-            .drop("_max_upto", "_max_before", "_n_before", "_punct_before"))
+            .drop(*SCAN_COLUMNS))
+
+
+def watermark_columns(events: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, split_col: str = "split_id",
+                      order_col: str = "event_id", ts_col: str = "ts_ms",
+                      special_col: str = "is_special", bucket_span: int = DEFAULT_BUCKET_IDS) -> DataFrame:
+    """Add ``periodic_ms``, ``is_late`` (periodic), ``punctuated_ms`` and ``is_late_punctuated``."""
+    scanned = watermark_scan(events, split_col, order_col, ts_col, special_col, bucket_span)
+    return finish_watermarks(scanned, delay_ms, ts_col)
 
 
 def periodic_watermark(events: DataFrame, delay_ms: int = DEFAULT_DELAY_MS, **kw) -> DataFrame:

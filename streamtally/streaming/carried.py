@@ -1,0 +1,68 @@
+"""Ordered streaming operators that carry a small state table between batches.
+
+A per-split watermark is a running maximum in ``event_id`` order.  Kept in
+Spark's keyed state, every micro-batch would process each split in one task,
+so a stream could never use more tasks than it has splits.  Here each
+micro-batch runs the same bucketed scan as a table does, so its rows spread
+over ``(split, id bucket)`` tasks, and only the carry between batches (one row
+per split: largest time, largest special time, whether a row was seen) is
+state.  That table has one row per split, which bounds its broadcast.
+
+The carry is stored under the checkpoint folder as one version per batch id,
+written after the batch's output and committed with a marker; a replayed
+batch reads the versions before its own id, so it recomputes exactly the
+same rows and the same carry.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from streamtally.operators import watermarks
+from streamtally.streaming import fsio
+
+CARRY_SCHEMA = "split_id int, c_max long, c_punct long, c_seen boolean"
+
+
+def _committed(folder: str, before: int) -> int | None:
+    done = [int(n[:-5]) for n in fsio.list_names(f"{folder}/_commits") if n.endswith(".json")]
+    done = [b for b in done if b < before]
+    return max(done) if done else None
+
+
+class SplitWatermarkBatches:
+    """``foreachBatch`` function writing watermark columns for every event."""
+
+    def __init__(self, out: str, state: str, delay_ms: int = watermarks.DEFAULT_DELAY_MS,
+                 bucket_span: int = watermarks.DEFAULT_BUCKET_IDS):
+        self.out, self.state, self.delay_ms, self.bucket_span = out, state, delay_ms, bucket_span
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("event_id", "split_id", "ts_ms", "is_special").persist()
+        prior = _committed(self.state, batch_id)
+        if prior is None:
+            carry = spark.createDataFrame([], CARRY_SCHEMA)
+        else:
+            carry = spark.read.parquet(f"{self.state}/v={prior:012d}")
+        scanned = watermarks.watermark_scan(rows, bucket_span=self.bucket_span)
+        # One carry row per split: a bounded broadcast.
+        joined = scanned.join(F.broadcast(carry), "split_id", "left")
+        marked = watermarks.finish_watermarks(joined, self.delay_ms, carry_max="c_max",
+                                              carry_punct="c_punct", carry_seen="c_seen")
+        marked.drop("c_max", "c_punct", "c_seen").write.mode("overwrite").parquet(
+            f"{self.out}/batch={batch_id:012d}")
+        ts = F.col("ts_ms")
+        special_ts = F.when(F.coalesce(F.col("is_special"), F.lit(False)) & ts.isNotNull(), ts)
+        seen = rows.groupBy("split_id").agg(F.max(ts).alias("b_max"), F.max(special_ts).alias("b_punct"))
+        merged = (carry.join(seen, "split_id", "full_outer")
+                  .select("split_id",
+                          F.greatest("c_max", "b_max").alias("c_max"),
+                          F.greatest("c_punct", "b_punct").alias("c_punct"),
+                          F.lit(True).alias("c_seen")))
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{self.state}/v={batch_id:012d}")
+        fsio.write_text(f"{self.state}/_commits/{batch_id:012d}.json", json.dumps({"batch_id": batch_id}))
+        rows.unpersist()

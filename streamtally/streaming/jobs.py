@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from streamtally.functions.randomness import random_below
 from streamtally.functions.text import pair_text, value_text
 from streamtally.functions.timecols import epoch_ms, window_start
-from streamtally.operators import routing, windows, wordcount
+from streamtally.operators import routing, watermarks, windows, wordcount
 from streamtally.operators.metrics import long_sum, record_count
-from streamtally.streaming import progress, sinks, state
+from streamtally.streaming import carried, progress, sinks, state
 from streamtally.streaming.runner import ConfScope, run_available
 
 WINDOW_MS = 5000
@@ -165,8 +165,19 @@ def count_windows_to_sink(pairs: DataFrame, checkpoint: str, target: str, ttl_ms
         progress.store_batch_metrics(query, metrics_folder, "skipped")
 
 
-def watermarks_to_sink(events: DataFrame, checkpoint: str, target: str, delay_ms: int = 3000) -> None:
-    """Per-split periodic and punctuated watermark columns, carried in state."""
+def watermarks_to_sink(events: DataFrame, checkpoint: str, target: str, delay_ms: int = 3000,
+                       bucket_span: int = watermarks.DEFAULT_BUCKET_IDS) -> None:
+    """Per-split periodic and punctuated watermark columns for every event.
+
+    Each micro-batch is scanned in parallel like a table; the per-split carry
+    between batches lives under the checkpoint folder (``carried.py``).
+    """
+    write = carried.SplitWatermarkBatches(target, f"{checkpoint}/carried_state", delay_ms, bucket_span)
+    run_available(events.writeStream.foreachBatch(write), checkpoint)
+
+
+def watermarks_to_sink_keyed_state(events: DataFrame, checkpoint: str, target: str, delay_ms: int = 3000) -> None:
+    """The same columns with the carry in Spark's keyed state, one group per split."""
     marked = state.watermark_stream(events, delay_ms)
     writer = marked.writeStream.format("parquet").option("path", target).outputMode("append")
     with ConfScope(events.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):

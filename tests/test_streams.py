@@ -75,3 +75,13 @@ def test_counter_totals_each_batch_once(spark, sf0001, scratch):
     totals = sinks.run_totals(f"{scratch}/out", ["records", "total"])
     agg = table.agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s")).first()
     assert totals == {"records": agg.n, "total": agg.s}
+
+
+def test_watermarks_with_small_buckets_across_batches(spark, sf0001, scratch):
+    table = read_table(spark, sf0001, "person_events")
+    land(table, F.col("event_id"), f"{scratch}/in", 3)
+    stream = read_folder_stream(spark, f"{scratch}/in", PERSON_EVENTS, max_files_per_trigger=1)
+    jobs.watermarks_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", bucket_span=16)
+    cols = ["event_id", "split_id", "ts_ms", "periodic_ms", "is_late", "punctuated_ms", "is_late_punctuated"]
+    got = spark.read.parquet(f"{scratch}/out").select(*cols)
+    assert rows_of(got) == rows_of(watermarks.watermark_columns(table).select(*cols))
