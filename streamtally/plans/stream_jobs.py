@@ -169,12 +169,17 @@ def _count_windows(spark: SparkSession, tables_dir: str, name: str, ttl_ms, wall
                    with_metrics: bool = False) -> DataFrame:
     base = job_dir(spark, name)
     metrics = f"{base}/metrics" if with_metrics else None
-    jobs.count_windows_to_sink(read_table_stream(spark, tables_dir, "keyed_values"), f"{base}/checkpoint",
-                               f"{base}/sink", ttl_ms, metrics, wall_clock_ttl_ms)
+    stream = read_table_stream(spark, tables_dir, "keyed_values")
+    if wall_clock_ttl_ms is None:
+        jobs.count_windows_to_sink(stream, f"{base}/checkpoint", f"{base}/sink", ttl_ms, metrics)
+    else:
+        jobs.count_windows_keyed_state(stream, f"{base}/checkpoint", f"{base}/sink", ttl_ms, metrics,
+                                       wall_clock_ttl_ms)
     if metrics is not None:
         log.info("rows skipped for a null value: %d",
                  progress.total_batch_metrics(metrics, ["skipped"])["skipped"])
-    return jobs.read_sink(spark, f"{base}/sink", "key bigint, window_no bigint, last_seq bigint, average bigint")
+    return jobs.read_sink(spark, f"{base}/sink", "key bigint, window_no bigint, last_seq bigint, average bigint"
+                          ).select("key", "window_no", "last_seq", "average")
 
 
 def count_window_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

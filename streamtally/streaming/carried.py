@@ -21,8 +21,9 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.operators import watermarks
-from streamtally.streaming import fsio
+from streamtally.operators import count_window, watermarks
+from streamtally.operators.metrics import observed
+from streamtally.streaming import fsio, sinks
 
 CARRY_SCHEMA = "split_id int, c_max long, c_punct long, c_seen boolean"
 
@@ -66,3 +67,63 @@ class SplitWatermarkBatches:
         merged.coalesce(1).write.mode("overwrite").parquet(f"{self.state}/v={batch_id:012d}")
         fsio.write_text(f"{self.state}/_commits/{batch_id:012d}.json", json.dumps({"batch_id": batch_id}))
         rows.unpersist()
+
+
+PAIR_STATE_SCHEMA = "key long, pending_seq long, pending_value long, pending_us long, pairs long"
+
+
+class CountWindowBatches:
+    """``foreachBatch`` function for the count-window average of a stream.
+
+    Each micro-batch runs the bucketed table algorithm
+    (``count_window.segment_positions``), so a hot key spreads over time
+    buckets.  A key's half-filled window from earlier batches enters as the
+    key's first row; expiry then applies to it by the arrival gap as to any
+    other row.  The carry per key (the waiting row, if any, and the pairs
+    closed so far) is upserted into a keyed table under the checkpoint
+    folder after the batch's output is written.  Rows with a null value are
+    skipped and counted per batch.
+    """
+
+    def __init__(self, out: str, state: str, ttl_ms: int | None,
+                 bucket_us: int = count_window.DEFAULT_BUCKET_US, metrics: str | None = None):
+        self.out, self.state, self.ttl_ms, self.bucket_us, self.metrics = out, state, ttl_ms, bucket_us, metrics
+        self.upsert = sinks.VersionedUpsert(state, ["key"], sinks.hash_bucket(["key"]))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        counted, obs = observed(batch.select("key", "seq", "value", "arrival_ts"), f"skipped_{batch_id}",
+                                {"skipped": F.count_if(F.col("value").isNull()).cast("long")})
+        rows = counted.where(F.col("value").isNotNull()).persist()
+        rows.count()
+        if self.metrics is not None:
+            fsio.write_text(f"{self.metrics}/{batch_id:012d}.json",
+                            json.dumps({"batch_id": batch_id, "skipped": int(obs.get.get("skipped") or 0)}))
+        prior = sinks.read_upserted(spark, self.state, PAIR_STATE_SCHEMA, before=batch_id).select(
+            "key", "pending_seq", "pending_value", "pending_us", "pairs")
+        keys = rows.select("key").distinct()
+        carried = prior.join(keys, "key", "left_semi").persist()
+        waiting = carried.where(F.col("pending_seq").isNotNull()).select(
+            "key", F.col("pending_seq").alias("seq"), F.col("pending_value").alias("value"),
+            F.timestamp_micros("pending_us").alias("arrival_ts"))
+        positions = count_window.segment_positions(rows.unionByName(waiting), self.ttl_ms, self.bucket_us)
+        offsets = carried.select("key", F.col("pairs").alias("_pairs"))
+        placed = positions.join(offsets, "key", "left").withColumn(
+            "window_no", F.col("window_no") + F.coalesce(F.col("_pairs"), F.lit(0)))
+        placed.persist()
+        (placed.where(F.col("pos") % 2 == 0)
+         .select("key", "window_no", F.col("seq").alias("last_seq"),
+                 F.expr("(prev_value + value) div 2").alias("average"))
+         .write.mode("overwrite").parquet(f"{self.out}/batch={batch_id:012d}"))
+        last = placed.groupBy("key").agg(F.max_by(F.struct("pos", "window_no", "seq", "value", "ts_us"),
+                                                  F.struct("ts_us", "seq")).alias("l"))
+        pending = F.col("l.pos") % 2 == 1
+        updates = last.select(
+            "key",
+            F.when(pending, F.col("l.seq")).alias("pending_seq"),
+            F.when(pending, F.col("l.value")).alias("pending_value"),
+            F.when(pending, F.col("l.ts_us")).alias("pending_us"),
+            F.col("l.window_no").alias("pairs"))
+        self.upsert(updates, batch_id)
+        for df in (placed, carried, rows):
+            df.unpersist()

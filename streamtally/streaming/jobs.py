@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from streamtally.functions.randomness import random_below
 from streamtally.functions.text import pair_text, value_text
 from streamtally.functions.timecols import epoch_ms, window_start
-from streamtally.operators import routing, watermarks, windows, wordcount
+from streamtally.operators import count_window, routing, watermarks, windows, wordcount
 from streamtally.operators.metrics import long_sum, record_count
 from streamtally.streaming import carried, progress, sinks, state
 from streamtally.streaming.runner import ConfScope, run_available
@@ -143,11 +143,25 @@ def stamp_ingestion(stream: DataFrame, checkpoint: str, target: str) -> None:
 
 def count_windows_to_sink(pairs: DataFrame, checkpoint: str, target: str, ttl_ms: int | None,
                           metrics_folder: str | None = None,
-                          wall_clock_ttl_ms: int | None = None) -> None:
-    """Stateful count-window averages appended to a file sink.
+                          bucket_us: int = count_window.DEFAULT_BUCKET_US) -> None:
+    """Count-window averages of a stream, every micro-batch scanned in parallel.
 
-    With ``metrics_folder``, the rows skipped for a null value are counted per
-    batch on the input side and stored with the batch id.
+    Expiry (``ttl_ms``) follows gaps in arrival time, so restarts and table
+    runs agree.  The per-key carry lives under the checkpoint folder; rows
+    skipped for a null value are counted per batch into ``metrics_folder``.
+    """
+    write = carried.CountWindowBatches(target, f"{checkpoint}/carried_state", ttl_ms, bucket_us, metrics_folder)
+    run_available(pairs.writeStream.foreachBatch(write), checkpoint)
+
+
+def count_windows_keyed_state(pairs: DataFrame, checkpoint: str, target: str, ttl_ms: int | None,
+                              metrics_folder: str | None = None,
+                              wall_clock_ttl_ms: int | None = None) -> None:
+    """Count-window averages with the carry in Spark's keyed state.
+
+    Needed for wall-clock expiry (``wall_clock_ttl_ms``), which fires timers;
+    each key's rows of a micro-batch go to one Python call.  With
+    ``metrics_folder``, rows skipped for a null value are counted per batch.
     """
     source = pairs
     if metrics_folder is not None:

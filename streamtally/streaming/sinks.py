@@ -52,9 +52,10 @@ def _part_path(target: str, batch_id: int, part: int) -> str:
     return f"{target}/v={batch_id:012d}/{PART}={part}"
 
 
-def read_upserted(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:
-    """The upserted table: each partition's newest committed version."""
-    latest = _latest_parts(target)
+def read_upserted(spark: SparkSession, target: str, schema: str | None = None,
+                  before: int | None = None) -> DataFrame:
+    """The upserted table: each partition's newest committed version (before a batch id)."""
+    latest = _latest_parts(target, before)
     if not latest:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {target}")

@@ -85,3 +85,12 @@ def test_watermarks_with_small_buckets_across_batches(spark, sf0001, scratch):
     cols = ["event_id", "split_id", "ts_ms", "periodic_ms", "is_late", "punctuated_ms", "is_late_punctuated"]
     got = spark.read.parquet(f"{scratch}/out").select(*cols)
     assert rows_of(got) == rows_of(watermarks.watermark_columns(table).select(*cols))
+
+
+def test_count_windows_with_small_buckets_across_batches(spark, sf0001, scratch):
+    table = read_table(spark, sf0001, "keyed_values")
+    land(table, F.unix_micros("arrival_ts"), f"{scratch}/in", 4)
+    stream = read_folder_stream(spark, f"{scratch}/in", KEYED_VALUES, max_files_per_trigger=1)
+    jobs.count_windows_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", ttl_ms=50_000, bucket_us=2_000_000)
+    got = spark.read.parquet(f"{scratch}/out").select("key", "window_no", "last_seq", "average")
+    assert rows_of(got) == rows_of(count_window.count_window_average(table, ttl_ms=50_000))
