@@ -95,10 +95,6 @@ class CountWindowBatches:
         counted, obs = observed(batch.select("key", "seq", "value", "arrival_ts"), f"skipped_{batch_id}",
                                 {"skipped": F.count_if(F.col("value").isNull()).cast("long")})
         rows = counted.where(F.col("value").isNotNull()).persist()
-        rows.count()
-        if self.metrics is not None:
-            fsio.write_text(f"{self.metrics}/{batch_id:012d}.json",
-                            json.dumps({"batch_id": batch_id, "skipped": int(obs.get.get("skipped") or 0)}))
         prior = sinks.read_upserted(spark, self.state, PAIR_STATE_SCHEMA, before=batch_id).select(
             "key", "pending_seq", "pending_value", "pending_us", "pairs")
         keys = rows.select("key").distinct()
@@ -115,6 +111,10 @@ class CountWindowBatches:
          .select("key", "window_no", F.col("seq").alias("last_seq"),
                  F.expr("(prev_value + value) div 2").alias("average"))
          .write.mode("overwrite").parquet(f"{self.out}/batch={batch_id:012d}"))
+        if self.metrics is not None:
+            # The write above read every row once, which filled the counter.
+            fsio.write_text(f"{self.metrics}/{batch_id:012d}.json",
+                            json.dumps({"batch_id": batch_id, "skipped": int(obs.get.get("skipped") or 0)}))
         last = placed.groupBy("key").agg(F.max_by(F.struct("pos", "window_no", "seq", "value", "ts_us"),
                                                   F.struct("ts_us", "seq")).alias("l"))
         pending = F.col("l.pos") % 2 == 1
