@@ -228,7 +228,7 @@ def range_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     The number of runs is the longest stop-point list (at least one); every run
     resumes from the committed run count, so no value is read twice.
     """
-    from streamtally.sources.range_stream import RangeRunSource, SOURCE_NAME
+    from streamtally.sources.range_stream import RangeRunSource, SOURCE_NAME, run_values
     from streamtally.sources.tables import read_table, table_path
 
     spark.dataSource.register(RangeRunSource)
@@ -236,8 +236,9 @@ def range_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = requests.agg(F.max(F.size(F.coalesce("stop_points", F.array().cast("array<bigint>"))))).first()[0]
     ckpt, target = _folders(spark, "range_resume")
     for run_no in range(1, max(int(runs or 0), 1) + 1):
-        stream = (spark.readStream.format(SOURCE_NAME).option("path", table_path(tables_dir, "range_requests"))
+        pieces = (spark.readStream.format(SOURCE_NAME).option("path", table_path(tables_dir, "range_requests"))
                   .option("run_no", str(run_no)).load())
+        stream = run_values(pieces)
         writer = stream.writeStream.format("parquet").option("path", target).outputMode("append")
         run_available(writer, ckpt)
     return jobs.read_sink(spark, target, "request_id bigint, value bigint, run_no int").select(

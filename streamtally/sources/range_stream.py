@@ -11,7 +11,10 @@ position follows from it and the request's own stop points, so the driver
 plans a run without holding per-request positions, and a run restarted after
 a failure re-plans exactly the same values.  A run has one input partition
 per row group of the request table (the driver lists footers only); each
-executor reads its row group and expands the values.
+task reads its row group and emits the run's range of every request as
+pieces of at most ``piece`` values.  ``run_values`` spreads the pieces over
+tasks and expands them in the JVM, so one huge request never sits in one
+task.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 SOURCE_NAME = "range_runs"
-SCHEMA = "request_id long, value long, run_no int"
+SCHEMA = "request_id long, piece_lo long, piece_hi long, run_no int"
+PIECE = 1 << 20
 
 
 class RunSlice(InputPartition):
@@ -50,6 +54,7 @@ class RangeRunReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.path = options["path"]
         self.run_no = int(options.get("run_no", "1"))
+        self.piece = int(options.get("piece", str(PIECE)))
 
     def initialOffset(self) -> dict:
         return {"runs": 0}
@@ -90,8 +95,8 @@ class RangeRunReader(DataSourceStreamReader):
             bounds = run_bounds(lo, hi, stops, partition.run_no)
             if bounds is None:
                 continue
-            for v in range(bounds[0], bounds[1] + 1):
-                yield (rid, v, partition.run_no)
+            for start in range(bounds[0], bounds[1] + 1, self.piece):
+                yield (rid, start, min(bounds[1], start + self.piece - 1), partition.run_no)
 
 
 class RangeRunSource(DataSource):
@@ -107,3 +112,11 @@ class RangeRunSource(DataSource):
     def streamReader(self, schema):
         return RangeRunReader(self.options)
 
+
+
+def run_values(pieces):
+    """Expand the pieces of a run stream into ``request_id, value, run_no`` rows."""
+    from pyspark.sql import functions as F
+
+    spread = pieces.repartition("request_id", "piece_lo")
+    return spread.select("request_id", F.explode(F.sequence("piece_lo", "piece_hi")).alias("value"), "run_no")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.randomness import random_below
 from streamtally.operators import metrics, routing
-from streamtally.sources.range_stream import run_bounds
+from streamtally.sources.range_stream import SOURCE_NAME, RangeRunSource, run_bounds, run_values
 from streamtally.sources.ranges import range_values
 from streamtally.sources.tables import SchemaMismatch, read_table
+from streamtally.streaming.runner import run_available
 
 REQ = "request_id long, lo long, hi long, num_splits int"
 
@@ -93,3 +94,18 @@ def test_schema_is_checked(spark, scratch):
     spark.createDataFrame([(1, "x")], "seq long, key string").write.parquet(f"{scratch}/keyed_values.parquet")
     with pytest.raises(SchemaMismatch):
         read_table(spark, scratch, "keyed_values")
+
+
+def test_resumable_source_pieces_cover_each_value_once(spark, scratch):
+    spark.createDataFrame([(1, 1, 100, [50, 100, 100]), (2, -5, 20, None), (3, 10, 9, [3])],
+                          "request_id long, lo long, hi long, stop_points array<bigint>") \
+        .coalesce(1).write.parquet(f"{scratch}/requests")
+    spark.dataSource.register(RangeRunSource)
+    for run_no in (1, 2, 3):
+        pieces = (spark.readStream.format(SOURCE_NAME).option("path", f"{scratch}/requests")
+                  .option("run_no", str(run_no)).option("piece", "7").load())
+        writer = run_values(pieces).writeStream.format("parquet").option("path", f"{scratch}/out")
+        run_available(writer, f"{scratch}/ckpt")
+    got = sorted((r.request_id, r.value, r.run_no) for r in spark.read.parquet(f"{scratch}/out").collect())
+    want = sorted([(1, v, 1 if v <= 50 else 2) for v in range(1, 101)] + [(2, v, 1) for v in range(-5, 21)])
+    assert got == want
