@@ -21,7 +21,7 @@ def averages(spark, rows, ttl_ms=None, bucket_us=count_window.DEFAULT_BUCKET_US)
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_reference_values(spark):
+def test_five_values_give_two_averages(spark):
     rows = [(1, i, v, 0) for i, v in enumerate([3, 5, 7, 4, 2])]
     assert [r[3] for r in averages(spark, rows)] == [4, 5]
     pend = count_window.pending_windows(frame(spark, rows)).collect()

@@ -64,7 +64,7 @@ def test_routing_examples(spark):
     assert outs == [("high", 3), ("low", 1), ("low", 2), ("main", 1), ("main", 2), ("main", 3), ("main", 4)]
 
 
-def test_counters_on_reference_values_and_empty_input(spark):
+def test_counters_on_five_values_and_empty_input(spark):
     df = spark.createDataFrame([(v,) for v in [1, 2, 4, 6, 9]], "value int")
     got = metrics.run_counted(df, "c", {"records": metrics.record_count(),
                                         "total": metrics.long_sum(F.col("value"))})

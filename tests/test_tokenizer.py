@@ -46,7 +46,7 @@ def test_null_line_gives_no_tokens(spark):
     assert [(r.line_id, r.pos, r.word) for r in rows] == [(2, 0, "x")]
 
 
-def test_reference_lines_count_nine_words(spark):
+def test_two_lines_count_nine_words(spark):
     lines = spark.createDataFrame([("Who's there?",), ("I think I hear them. Stand, ho! Who's there",)],
                                   "line string")
     counts = {r.word: r["count"] for r in wordcount.count_words(lines).collect()}
