@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from streamtally.schemas import INT_RECORDS, KEYED_VALUES, PERSON_EVENTS, TEXT_LINES, ddl
 from streamtally.session import job_dir
-from streamtally.sources.tables import read_table_stream
+from streamtally.sources.range_stream import SOURCE_NAME, RangeRunSource, run_values
+from streamtally.sources.tables import read_table, read_table_stream, table_path
 from streamtally.streaming import jobs, progress, sinks
 from streamtally.streaming.runner import run_available
 from streamtally.streaming.sinks import read_upserted
@@ -228,9 +229,6 @@ def range_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     The number of runs is the longest stop-point list (at least one); every run
     resumes from the committed run count, so no value is read twice.
     """
-    from streamtally.sources.range_stream import RangeRunSource, SOURCE_NAME, run_values
-    from streamtally.sources.tables import read_table, table_path
-
     spark.dataSource.register(RangeRunSource)
     requests = read_table(spark, tables_dir, "range_requests")
     runs = requests.agg(F.max(F.size(F.coalesce("stop_points", F.array().cast("array<bigint>"))))).first()[0]
