@@ -40,10 +40,14 @@ def side_output_partitioned_write(spark: SparkSession, tables_dir: str) -> DataF
 def route_with_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write main, high and low outputs while counters count records per route."""
     out = f"{job_dir(spark, 'routed_counted')}/records"
-    routed = routing.route(_ints(spark, tables_dir)).select("seq", "source_task", "emit_ts", "value", "tag")
+    routed = routing.route(_ints(spark, tables_dir))
     counters = metrics.route_counts(F.col("value"))
-    got = metrics.run_counted(routed, "routes", counters,
-                              sink=lambda df: df.write.partitionBy("tag").parquet(out))
+
+    def write_outputs(counted):
+        # Counted once per input row, then fanned out to main plus its side output.
+        routing.outputs_long(counted).write.partitionBy("output").parquet(out)
+
+    got = metrics.run_counted(routed, "routes", counters, sink=write_outputs)
     return metrics.counters_frame(spark, got, ["records", "high", "low", "untagged"])
 
 
