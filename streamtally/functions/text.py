@@ -34,8 +34,3 @@ def pair_text(a: Column, b: Column) -> Column:
 def value_text(v: Column) -> Column:
     """Render a number in decimal, a null as the text null."""
     return F.coalesce(v.cast("string"), F.lit("null"))
-
-
-def prefixed(prefix: str, v: Column) -> Column:
-    """A value written behind a fixed prefix."""
-    return F.concat(F.lit(prefix), value_text(v))

@@ -1,10 +1,8 @@
-"""At-least-once delivery: redelivered copies, per-key arrival disorder, and
-clean/quarantine splits with one row per delivery id.
-"""
+"""At-least-once delivery: redelivered copies and per-key arrival disorder."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.functions.timecols import epoch_us
@@ -20,17 +18,6 @@ def redelivered(df: DataFrame, id_col: str = "seq", key_col: str = "key") -> Dat
             .where(F.col("copies") >= 2))
 
 
-def split_clean(df: DataFrame, required: Column, id_col: str) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): rows where ``required`` holds, one per id; the rest as given.
-
-    Copies of one delivery are equal rows, so any one of them stands for all;
-    ``dropDuplicates`` on the id keeps the first per task before the shuffle.
-    """
-    clean = df.where(required).dropDuplicates([id_col])
-    quarantine = df.where(~required | required.isNull())
-    return clean, quarantine
-
-
 def arrival_disorder(df: DataFrame, key_col: str = "key", seq_col: str = "seq", ts_col: str = "arrival_ts",
                      seq_span: int = DEFAULT_SEQ_SPAN) -> DataFrame:
     """Per key: ``n_rows``, ``n_out_of_order`` and ``max_delay_us``.
