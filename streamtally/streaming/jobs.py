@@ -190,14 +190,6 @@ def watermarks_to_sink(events: DataFrame, checkpoint: str, target: str, delay_ms
     run_available(events.writeStream.foreachBatch(write), checkpoint)
 
 
-def watermarks_to_sink_keyed_state(events: DataFrame, checkpoint: str, target: str, delay_ms: int = 3000) -> None:
-    """The same columns with the carry in Spark's keyed state, one group per split."""
-    marked = state.watermark_stream(events, delay_ms)
-    writer = marked.writeStream.format("parquet").option("path", target).outputMode("append")
-    with ConfScope(events.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        run_available(writer, checkpoint)
-
-
 def event_time_windows(events: DataFrame, checkpoint: str, target: str, delay: str = "3 seconds",
                        window: str = "5 seconds") -> None:
     """Per-name event-time window counts closed by the engine's own watermark.

@@ -1,11 +1,13 @@
-"""Keyed streaming state: the count-window average and per-split watermarks.
-
-Both keep a few numbers per key in Spark's state store, checkpointed with
-the query, so a restarted run continues where the last one stopped.  Spark
-hands each key's rows of a micro-batch to one Python call as Arrow batches;
-the call sorts them by the order columns and advances the state with numpy,
-without a per-row loop.  A key's share of one micro-batch is bounded by the
-trigger size (``maxFilesPerTrigger`` / ``maxBytesPerTrigger``).
+"""The count-window average with its carry in Spark's keyed state.
+
+A few numbers per key live in the state store, checkpointed with the query,
+so a restarted run continues where the last one stopped, and processing-time
+timers can expire a half-filled window by the wall clock.  Spark hands each
+key's rows of a micro-batch to one Python call as Arrow batches; the call
+sorts them by arrival and advances the state with numpy, without a per-row
+loop.  A key's share of one micro-batch is bounded by the trigger size
+(``maxFilesPerTrigger``); ``carried.py`` has the form that also splits a hot
+key inside a batch.
 """
 
 from __future__ import annotations
@@ -115,72 +117,3 @@ def count_window_stream(pairs: DataFrame, ttl_ms: int | None = None, ts_col: str
     return rows.groupBy("key").applyInPandasWithState(
         _count_window_fn(ttl_us, wall_clock_ttl_ms), AVERAGE_SCHEMA, COUNT_STATE_SCHEMA,
         "append", timeout)
-
-
-WATERMARK_SCHEMA = ("event_id long, split_id int, ts_ms long, periodic_ms long, is_late boolean, "
-                    "punctuated_ms long, is_late_punctuated boolean")
-WATERMARK_STATE_SCHEMA = "seen boolean, max_ts long, punctuated long"
-
-
-def advance_watermarks(ts: np.ndarray, has_ts: np.ndarray, special: np.ndarray, carry: tuple,
-                       delay_ms: int):
-    """Periodic and punctuated watermarks over rows sorted by event_id."""
-    seen, max_ts, punct = carry
-    n = len(ts)
-    # Periodic: running max of non-null times, starting from 0.
-    base = max_ts if (seen and max_ts is not None) else 0
-    run_max = np.maximum.accumulate(np.maximum(np.where(has_ts, ts, np.iinfo(np.int64).min), 0))
-    run_max = np.maximum(run_max, max(base, 0))
-    periodic = run_max - delay_ms
-    before = np.empty(n, dtype=np.int64)
-    before[0] = max(base, 0) - delay_ms
-    before[1:] = periodic[:-1]
-    first = np.zeros(n, dtype=bool)
-    if not seen:
-        first[0] = True
-    late = has_ts & ~first & (ts <= before)
-    # Punctuated: running max of times of special rows; absent before the first.
-    sp = has_ts & special
-    lowest = np.iinfo(np.int64).min
-    p_run = np.maximum.accumulate(np.where(sp, ts, lowest))
-    if punct is not None:
-        p_run = np.maximum(p_run, punct)
-    p_before = np.empty(n, dtype=np.int64)
-    p_before[0] = punct if punct is not None else lowest
-    p_before[1:] = p_run[:-1]
-    late_p = has_ts & (p_before != lowest) & (ts <= p_before)
-    new_max = int(run_max[-1])
-    new_punct = int(p_run[-1]) if p_run[-1] != lowest else None
-    return periodic, late, np.where(p_run == lowest, None, p_run), late_p, (True, new_max, new_punct)
-
-
-def _watermark_fn(delay_ms: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        if rows.empty:
-            return
-        rows = rows.sort_values("event_id", kind="mergesort")
-        carry = tuple(state.get) if state.exists else (False, None, None)
-        has_ts = rows["ts_ms"].notna().to_numpy()
-        ts = rows["ts_ms"].fillna(0).to_numpy(dtype=np.int64)
-        special = rows["is_special"].fillna(False).to_numpy(dtype=bool)
-        periodic, late, punct, late_p, new_carry = advance_watermarks(ts, has_ts, special, carry, delay_ms)
-        state.update(new_carry)
-        yield pd.DataFrame({
-            "event_id": rows["event_id"].to_numpy(dtype=np.int64),
-            "split_id": np.full(len(rows), key[0], dtype=np.int32),
-            "ts_ms": rows["ts_ms"].astype("Int64"),
-            "periodic_ms": periodic.astype(np.int64),
-            "is_late": late,
-            "punctuated_ms": pd.array(punct, dtype="Int64"),
-            "is_late_punctuated": late_p,
-        })
-    return fn
-
-
-def watermark_stream(events: DataFrame, delay_ms: int = 3000) -> DataFrame:
-    """Streaming periodic and punctuated watermark columns per split."""
-    rows = events.select("event_id", "split_id", "ts_ms", "is_special")
-    return rows.groupBy("split_id").applyInPandasWithState(
-        _watermark_fn(delay_ms), WATERMARK_SCHEMA, WATERMARK_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)

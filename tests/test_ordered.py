@@ -1,6 +1,5 @@
 """Watermarks, the bucketed ordered scan and arrival disorder against brute force."""
 
-import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from compare import normalized
 from models import disorder, watermarks
 from streamtally.operators import delivery, watermarks as wm
 from streamtally.operators.ordered import Scan, ordered_scan
-from streamtally.streaming.state import advance_watermarks
 
 EVENT_SCHEMA = "event_id long, split_id int, ts_ms long, is_special boolean"
 
@@ -49,33 +47,6 @@ def test_watermark_columns_match_model(spark, rows, span):
     assert normalized(got.collect()) == normalized(want)
 
 
-@settings(max_examples=200, deadline=None)
-@given(event_rows, st.lists(st.integers(1, 8), max_size=5))
-def test_stream_watermarks_match_model_at_any_batch_cut(rows, cuts):
-    rows = copies_by_id(rows)
-    want = watermarks([(e, s, t, bool(sp)) for e, s, t, sp in rows])
-    ordered = sorted(rows, key=lambda r: r[0])
-    got, carry, lo = [], {}, 0
-    bounds = []
-    for c in cuts:
-        lo = min(len(ordered), lo + c)
-        bounds.append(lo)
-    bounds.append(len(ordered))
-    start = 0
-    for hi in bounds:
-        batch, start = ordered[start:hi], hi
-        for split in sorted({r[1] for r in batch}):
-            part = [r for r in batch if r[1] == split]
-            has = np.array([r[2] is not None for r in part])
-            ts = np.array([r[2] or 0 for r in part], dtype=np.int64)
-            sp = np.array([bool(r[3]) for r in part])
-            per, late, punct, late_p, carry[split] = advance_watermarks(
-                ts, has, sp, carry.get(split, (False, None, None)), 3000)
-            for r, a, b, c, d in zip(part, per, late, punct, late_p):
-                got.append((r[0], split, r[2], int(a), bool(b), None if c is None else int(c), bool(d)))
-    assert normalized(got) == normalized(want)
-
-
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 30), st.one_of(st.none(), st.integers(-9, 9))),
                 max_size=40),
