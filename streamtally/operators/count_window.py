@@ -8,7 +8,8 @@ pairing starts afresh.  A trailing single row emits nothing.
 
 Scale: a key can hold a large share of all rows, so the order is never
 evaluated over a whole key in one task.  Rows are cut into time buckets per
-key; one shuffle on ``(key, bucket)`` brings each bucket's rows together and
+key, fine ones for keys holding a noticeable share of the rows and coarse
+ones for the rest (``ordered.skew_aware_bucket``); one shuffle on ``(key, bucket)`` brings each bucket's rows together and
 windows number them locally.  Everything that crosses bucket borders (the row
 count before the bucket, the last segment start, the pairs already closed,
 the last value and time) is derived from one summary row per bucket with
@@ -23,15 +24,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.timecols import epoch_us
+from streamtally.operators.ordered import HEAVY_SHARE, bucket_of, skew_aware_bucket
 
-DEFAULT_BUCKET_US = 10 * 1_000_000
+DEFAULT_BUCKET_US = 1_000_000
 LOWEST = -(2 ** 63)
 
 
-def _bucket_of(us, bucket_us: int):
+COARSE_BUCKET_US = 3600 * 1_000_000
+
+
+def _bucket_of(us, width):
     """Time bucket of a microsecond column, never null (nulls sort first, as the
     lowest bucket), so that every branch reading the rows plans the same shuffle."""
-    return F.coalesce(F.floor(us / F.lit(bucket_us)).cast("long"), F.lit(LOWEST))
+    return F.coalesce(bucket_of(us, width), F.lit(LOWEST))
 
 
 def _local_positions(rows: DataFrame, ttl_us: int | None) -> DataFrame:
@@ -104,7 +109,8 @@ def _bucket_carry(local: DataFrame, ttl_us: int | None) -> DataFrame:
 
 
 def segment_positions(df: DataFrame, ttl_ms: int | None = None,
-                      bucket_us: int = DEFAULT_BUCKET_US, ts_col: str = "arrival_ts") -> DataFrame:
+                      bucket_us: int = DEFAULT_BUCKET_US, ts_col: str = "arrival_ts",
+                      coarse_us: int = COARSE_BUCKET_US, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """Every non-null-value row with its place in the count-window run of its key.
 
     Adds ``pos`` (1-based position in the row's segment), ``window_no`` (the
@@ -114,8 +120,10 @@ def segment_positions(df: DataFrame, ttl_ms: int | None = None,
     """
     ttl_us = None if ttl_ms is None else ttl_ms * 1000
     rows = (df.where(F.col("value").isNotNull())
-            .select("key", "seq", "value", epoch_us(ts_col).alias("_ts"))
-            .withColumn("_b", _bucket_of(F.col("_ts"), bucket_us)))
+            .select("key", "seq", "value", epoch_us(ts_col).alias("_ts")))
+    # Heavy keys get ``bucket_us`` buckets, the rest ``coarse_us`` ones.
+    rows = (skew_aware_bucket(rows, ["key"], F.col("_ts"), bucket_us, coarse_us, heavy_share)
+            .withColumn("_b", _bucket_of(F.col("_ts"), F.col("_width"))).drop("_width"))
     local = _local_positions(rows, ttl_us)
     carry = _bucket_carry(local, ttl_us)
     # Every bucket has a carry row, so the join is inner: both sides then get
@@ -137,14 +145,15 @@ def segment_positions(df: DataFrame, ttl_ms: int | None = None,
 
 
 def count_window_average(df: DataFrame, ttl_ms: int | None = None,
-                         bucket_us: int = DEFAULT_BUCKET_US, ts_col: str = "arrival_ts") -> DataFrame:
+                         bucket_us: int = DEFAULT_BUCKET_US, ts_col: str = "arrival_ts",
+                         coarse_us: int = COARSE_BUCKET_US, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """``key, window_no, last_seq, average`` for every complete pair.
 
     ``average`` is the sum of the two values divided by 2, truncated toward
     zero; ``last_seq`` is the second row's seq.  Rows with a null value are
     ignored and refresh nothing.
     """
-    pos = segment_positions(df, ttl_ms, bucket_us, ts_col)
+    pos = segment_positions(df, ttl_ms, bucket_us, ts_col, coarse_us, heavy_share)
     return (pos.where(F.col("pos") % 2 == 0)
             .select("key", "window_no", F.col("seq").alias("last_seq"),
                     F.expr("(prev_value + value) div 2").alias("average")))
@@ -165,7 +174,8 @@ def pending_windows(df: DataFrame, ts_col: str = "arrival_ts") -> DataFrame:
 
 
 def expired_partials(df: DataFrame, ttl_ms: int, bucket_us: int = DEFAULT_BUCKET_US,
-                     ts_col: str = "arrival_ts") -> DataFrame:
+                     ts_col: str = "arrival_ts", coarse_us: int = COARSE_BUCKET_US,
+                     heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """Per key, the half-filled windows that expiry discarded before a partner came.
 
     A row is discarded when it sits at an odd position of its segment and the
@@ -173,7 +183,7 @@ def expired_partials(df: DataFrame, ttl_ms: int, bucket_us: int = DEFAULT_BUCKET
     The key's last segment is still pending at the end of input and is not
     counted.  Output: ``key, expired, dropped_value_sum``.
     """
-    pos = segment_positions(df, ttl_ms, bucket_us, ts_col)
+    pos = segment_positions(df, ttl_ms, bucket_us, ts_col, coarse_us, heavy_share)
     dropped = pos.where((F.col("pos") % 2 == 1) & F.col("next_ts_us").isNotNull()
                         & (F.col("next_ts_us") - F.col("ts_us") >= F.lit(ttl_ms * 1000)))
     return dropped.groupBy("key").agg(F.count(F.lit(1)).alias("expired"),

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamtally.session import shared_dir
+
 BUCKET = "_bucket"
 
 
@@ -116,3 +118,34 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column], bucket: C
 def _add_nullable(a: Column, b: Column) -> Column:
     """a + b where a null side counts as absent (null only if both are null)."""
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
+HEAVY_SHARE = 1e-5
+
+
+def skew_aware_bucket(df: DataFrame, group: list[str], order_value: Column, fine: int, coarse: int,
+                      heavy_share: float = HEAVY_SHARE, out: str = "_width") -> DataFrame:
+    """Add ``out``, the bucket width of each row's group: ``fine`` for heavy
+    groups, ``coarse`` for the rest.
+
+    A group is heavy when it holds at least ``heavy_share`` of all rows, so
+    there are at most ``1 / heavy_share`` heavy groups: that bounds the
+    broadcast table.  Light groups hold few rows each and get few, coarse
+    buckets (few summary rows); heavy groups are cut finely, so one bucket of
+    even the largest group stays small.  Pair with ``bucket_of``.
+    """
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    heavy = counts.where(F.col("_rows") >= F.lit(heavy_share) * total).select(*group, F.lit(True).alias("_heavy"))
+    # Written once to the shared checkpoint folder, so every branch that
+    # buckets the rows reads this small table instead of recounting.
+    shared_dir(df.sparkSession)
+    heavy = heavy.checkpoint(eager=True)
+    marked = df.join(F.broadcast(heavy), group, "left")
+    width = F.when(F.col("_heavy"), F.lit(fine)).otherwise(F.lit(coarse)).cast("long")
+    return marked.withColumn(out, width).drop("_heavy")
+
+
+def bucket_of(value: Column, width: Column) -> Column:
+    """The bucket of an order value for a per-row width (non-decreasing in the value)."""
+    return F.floor(value / width).cast("long")

@@ -16,8 +16,10 @@ def frame(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).withColumn("arrival_ts", F.timestamp_millis("ms")).drop("ms")
 
 
-def averages(spark, rows, ttl_ms=None, bucket_us=count_window.DEFAULT_BUCKET_US):
-    df = count_window.count_window_average(frame(spark, rows), ttl_ms, bucket_us)
+def averages(spark, rows, ttl_ms=None, bucket_us=count_window.DEFAULT_BUCKET_US,
+             coarse_us=count_window.COARSE_BUCKET_US, heavy_share=1e-5):
+    df = count_window.count_window_average(frame(spark, rows), ttl_ms, bucket_us,
+                                           coarse_us=coarse_us, heavy_share=heavy_share)
     return sorted(tuple(r) for r in df.collect())
 
 
@@ -67,13 +69,16 @@ def dedupe_seq(rows):
 
 
 @settings(max_examples=15, deadline=None)
-@given(row_strategy, st.sampled_from([None, 20, 100]), st.sampled_from([3_000, 50_000, 10_000_000]))
-def test_batch_matches_model(spark, rows, ttl, bucket_us):
+@given(row_strategy, st.sampled_from([None, 20, 100]), st.sampled_from([3_000, 50_000, 10_000_000]),
+       st.sampled_from([1e-5, 0.4]))
+def test_batch_matches_model(spark, rows, ttl, bucket_us, heavy_share):
+    # With a share of 0.4 most keys are light and get the coarse 70 ms buckets.
     rows = dedupe_seq(rows)
     want, expired, pending = count_windows(rows, ttl)
-    assert averages(spark, rows, ttl, bucket_us) == sorted(want)
+    assert averages(spark, rows, ttl, bucket_us, 70_000, heavy_share) == sorted(want)
     if ttl is not None:
-        got = count_window.expired_partials(frame(spark, rows), ttl, bucket_us).collect()
+        got = count_window.expired_partials(frame(spark, rows), ttl, bucket_us,
+                                            coarse_us=70_000, heavy_share=heavy_share).collect()
         assert {r.key: (r.expired, r.dropped_value_sum) for r in got} == expired
     else:
         got = count_window.pending_windows(frame(spark, rows)).collect()
@@ -112,7 +117,8 @@ def test_stream_state_matches_model_at_any_batch_cut(rows, ttl, cuts):
 
 def test_no_window_over_a_whole_key(spark, sf001):
     from streamtally.plans import keyed_jobs
+    from test_plans import unbounded_single_partitions
     plan = keyed_jobs.count_window_average_ttl(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
+    assert unbounded_single_partitions(plan) == []
     assert "hashpartitioning(key#" in plan and "_b#" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan

@@ -74,12 +74,13 @@ def test_ordered_scan_matches_brute_force(spark, rows, span):
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 3), st.integers(0, 25), st.integers(0, 20)), max_size=40),
-       st.sampled_from([2, 5, 1 << 16]))
-def test_arrival_disorder_matches_brute_force(spark, rows, span):
+       st.sampled_from([2, 5, 1 << 16]), st.sampled_from([1e-5, 0.4]))
+def test_arrival_disorder_matches_brute_force(spark, rows, span, heavy_share):
     first = {}
     rows = [first.setdefault(seq, (k, seq, t)) for k, seq, t in rows]
     df = spark.createDataFrame([(k, s, t) for k, s, t in rows], "key long, seq long, us long") \
         .withColumn("arrival_ts", F.timestamp_micros("us"))
     got = {r.key: (r.n_rows, r.n_out_of_order, r.max_delay_us)
-           for r in delivery.arrival_disorder(df, seq_span=span).collect()}
+           for r in delivery.arrival_disorder(df, seq_span=span, coarse_seq_span=11,
+                                              heavy_share=heavy_share).collect()}
     assert got == disorder(rows)

@@ -18,13 +18,26 @@ def executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def unbounded_single_partitions(plan: str) -> list[str]:
+    """Single-partition exchanges that are not fed by a keyless partial
+    aggregate (one row per task, such as a global count)."""
+    lines = plan.split("\n")
+    bad = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = lines[i + 1] if i + 1 < len(lines) else ""
+            if not ("HashAggregate(keys=[]" in below and "partial_" in below):
+                bad.append(line.strip())
+    return bad
+
+
 @pytest.mark.parametrize("job", [j for j, _ in BATCH + EXTRA], ids=[j.__name__ for j, _ in BATCH + EXTRA])
 def test_batch_plan(spark, sf0001, job):
     df = job(spark, sf0001)
     plan = executed_plan(df)
     assert not any(node in plan for node in PYTHON_NODES), plan
     if job.__name__ not in BOUNDED_MERGES:
-        assert "SinglePartition" not in plan, plan
+        assert unbounded_single_partitions(plan) == [], plan
 
 
 def test_word_count_reads_only_the_text_column(spark, sf0001):
