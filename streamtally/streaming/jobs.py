@@ -26,35 +26,48 @@ def word_counts_to_table(lines: DataFrame, checkpoint: str, target: str,
                          window_ms: int | None = None, ts_col: str = "arrival_ts") -> None:
     """Running word counts (per window when ``window_ms`` is set), upserted per batch.
 
-    No watermark: a late line still counts in its window, so every window's
-    count stays open; the state holds one count per window and word.
+    Plain word counts keep one running count per word in checkpointed state
+    (update mode), bounded by the vocabulary.  Windowed counts take no
+    watermark, so a late line still counts in its window and no window ever
+    closes; rather than keep every (window, word) forever in the state
+    store, each micro-batch counts its own lines and adds them into the
+    table, which holds the running totals (``AdditiveUpsert``).
     """
     if window_ms is None:
         counts, keys = wordcount.count_words(lines), ["word"]
         upsert = sinks.VersionedUpsert(target, keys, sinks.hash_bucket(keys))
+        writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
     else:
-        counts, keys = wordcount.window_word_counts(lines, ts_col, window_ms), ["window_start", "word"]
         # Lines arrive roughly in time order, so a batch touches the latest hours only.
-        upsert = sinks.VersionedUpsert(target, keys, sinks.hour_of("window_start"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
+        upsert = sinks.AdditiveUpsert(
+            target, ["window_start", "word"], ["count"],
+            lambda batch: wordcount.window_word_counts(batch, ts_col, window_ms),
+            sinks.hour_of("window_start"))
+        writer = lines.writeStream.foreachBatch(upsert)
     run_available(writer, checkpoint)
 
 
 def window_sums_to_table(stream: DataFrame, checkpoint: str, target: str, ts_col: str, value_col: str = "value",
                          keys: tuple[str, ...] = (), window_ms: int = WINDOW_MS,
                          count_col: str | None = None) -> None:
-    """Tumbling-window sums (per key when given), upserted per micro-batch by window and key."""
-    sums = windows.tumbling_sum(stream, ts_col, value_col, window_ms, keys=keys, count_col=count_col)
-    upsert = sinks.VersionedUpsert(target, [*keys, "window_start"], sinks.hour_of("window_start"))
-    run_available(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    """Tumbling-window sums (per key when given), added into a keyed table per micro-batch."""
+    measures = [*([count_col] if count_col else []), "total"]
+    upsert = sinks.AdditiveUpsert(
+        target, [*keys, "window_start"], measures,
+        lambda batch: windows.tumbling_sum(batch, ts_col, value_col, window_ms, keys=keys, count_col=count_col),
+        sinks.hour_of("window_start"))
+    run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
 def live_window_counts(lines: DataFrame, checkpoint: str, target: str, window_ms: int = WINDOW_MS) -> None:
     """Word counts per window of the processing clock when each micro-batch reads its lines."""
-    stamped = lines.withColumn("read_ts", F.current_timestamp())
-    counts = wordcount.window_word_counts(stamped, "read_ts", window_ms)
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        sinks.VersionedUpsert(target, ["window_start", "word"], sinks.hour_of("window_start")))
+    def stamped_counts(batch: DataFrame) -> DataFrame:
+        stamped = batch.withColumn("read_ts", F.current_timestamp())
+        return wordcount.window_word_counts(stamped, "read_ts", window_ms)
+
+    writer = lines.writeStream.foreachBatch(
+        sinks.AdditiveUpsert(target, ["window_start", "word"], ["count"], stamped_counts,
+                             sinks.hour_of("window_start")))
     run_available(writer, checkpoint)
 
 

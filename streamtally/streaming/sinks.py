@@ -7,6 +7,9 @@ input, so every sink here writes under the batch id and overwrites on replay:
   keys and overwrites existing ones, rewriting only the partitions it
   touches, then commits them with a marker; readers take each partition's
   newest committed version.
+* ``AdditiveUpsert`` keeps the same kind of table for additive measures:
+  each batch adds its own sums into the partitions it touches, so running
+  totals of windows that never close need no state store.
 * ``CountedAppend`` appends a batch's rows under ``batch=n`` while observed
   counters are taken in the same pass and stored under ``_metrics/n.json``;
   whole-run totals add the stored figures, each batch once.
@@ -30,6 +33,7 @@ METRICS = "_metrics"
 
 
 PART = "_part"
+NULL_PART = -1
 
 
 def committed_versions(target: str) -> list[int]:
@@ -118,6 +122,62 @@ class VersionedUpsert:
                         json.dumps({"batch_id": batch_id, "parts": touched}))
 
 
+class AdditiveUpsert:
+    """``foreachBatch`` function: add each batch's sums into a keyed table.
+
+    ``aggregate`` turns the raw rows of one micro-batch into one row per key
+    with additive measures (counts, sums); nothing is kept in Spark's state
+    store.  The table is split into partitions as in ``VersionedUpsert``, and
+    batch ``n`` rewrites only the partitions its keys fall in: the newest
+    committed version of each, with the batch's measures added per key, under
+    version ``n``.  The base is always the versions committed before ``n``,
+    so a replayed batch writes the same version again and counts once.
+
+    This suits keys that never close, such as windows that keep taking late
+    rows: the running totals live in the table on shared storage, and a
+    micro-batch costs its own rows plus the partitions it touches, however
+    long the stream has run.
+    """
+
+    def __init__(self, target: str, keys: list[str], measures: list[str], aggregate,
+                 partition=None, spread: int = 4):
+        self.target, self.keys, self.measures, self.spread = target, keys, measures, spread
+        self.aggregate = aggregate
+        self.partition = partition or hash_bucket(keys)
+
+    def _part(self):
+        # A null key (or a key without a partition value) lives in one
+        # partition of its own rather than being lost.
+        return F.coalesce(self.partition(), F.lit(NULL_PART).cast("long"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sums = self.aggregate(batch).withColumn(PART, self._part()).persist()
+        touched = sorted(int(r[0]) for r in sums.select(PART).distinct().collect())
+        if not touched:
+            sums.unpersist()
+            return
+        latest = _latest_parts(self.target, before=batch_id)
+        old = [_part_path(self.target, latest[p], p) for p in touched if p in latest]
+        cols = [*self.keys, *self.measures, PART]
+        spread = F.pmod(F.xxhash64(*self.keys), F.lit(self.spread)).alias("_spread")
+        both = sums.select(*cols)
+        if old:
+            base = spark.read.parquet(*old).withColumn(PART, self._part())
+            both = base.select(*cols).unionByName(both)
+        # One shuffle: hashing on (partition, spread) also clusters every key,
+        # so the sum per key needs no exchange of its own, and each table
+        # partition is written by at most ``spread`` tasks.
+        spread_rows = both.select("*", spread).repartition(PART, "_spread")
+        merged = (spread_rows.groupBy(PART, "_spread", *self.keys)
+                  .agg(*[F.sum(m).alias(m) for m in self.measures])
+                  .select(*cols))
+        merged.write.mode("overwrite").partitionBy(PART).parquet(f"{self.target}/v={batch_id:012d}")
+        sums.unpersist()
+        fsio.write_text(f"{self.target}/{COMMITS}/{batch_id:012d}.json",
+                        json.dumps({"batch_id": batch_id, "parts": touched}))
+
+
 class CountedAppend:
     """``foreachBatch`` function: append rows per batch while counting them."""
 

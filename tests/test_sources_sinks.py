@@ -109,3 +109,18 @@ def test_resumable_source_pieces_cover_each_value_once(spark, scratch):
     got = sorted((r.request_id, r.value, r.run_no) for r in spark.read.parquet(f"{scratch}/out").collect())
     want = sorted([(1, v, 1 if v <= 50 else 2) for v in range(1, 101)] + [(2, v, 1) for v in range(-5, 21)])
     assert got == want
+
+
+def test_additive_upsert_adds_batches_and_replays_once(spark, scratch):
+    from streamtally.streaming.sinks import AdditiveUpsert, read_upserted
+
+    target = f"{scratch}/additive"
+    sink = AdditiveUpsert(target, ["k"], ["n"], lambda b: b.groupBy("k").agg(F.count(F.lit(1)).alias("n")),
+                          lambda: F.pmod(F.col("k"), F.lit(3)))
+    batches = [[1, 1, 2], [2, 3, 4, 4], [1, 5, None]]
+    for batch_id, keys in enumerate(batches):
+        sink(spark.createDataFrame([(k,) for k in keys], "k bigint"), batch_id)
+    # A replayed batch rewrites its own version from the same base.
+    sink(spark.createDataFrame([(k,) for k in batches[1]], "k bigint"), 1)
+    got = {(r["k"], r["n"]) for r in read_upserted(spark, target).collect()}
+    assert got == {(1, 3), (2, 2), (3, 1), (4, 2), (5, 1), (None, 1)}
