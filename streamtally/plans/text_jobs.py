@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import sketches, wordcount
 from streamtally.session import job_dir
-from streamtally.sources.tables import read_table
+from streamtally.sources.tables import read_table, spread_small_scan
+
+
+def _text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text records, spread over the cores before tokenizing when the scan is small."""
+    return spread_small_scan(read_table(spark, tables_dir, "text_lines"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of every record with its 0-based position."""
-    lines = read_table(spark, tables_dir, "text_lines")
+    lines = _text_lines(spark, tables_dir)
     return wordcount.tokenize(lines, keep=("line_id",)).select(
         "line_id", F.col("pos").cast("int").alias("pos"), "word")
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``word, count, line`` over all records, without writing anything."""
-    lines = read_table(spark, tables_dir, "text_lines")
+    lines = _text_lines(spark, tables_dir)
     return wordcount.render_counts(wordcount.count_words(lines))
 
 
@@ -43,23 +48,23 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count per word and 5-second tumbling window of arrival time."""
-    lines = read_table(spark, tables_dir, "text_lines")
+    lines = _text_lines(spark, tables_dir)
     return wordcount.window_word_counts(lines).select("window_start", "word", "count")
 
 
 def word_count_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count per producer and word."""
-    lines = read_table(spark, tables_dir, "text_lines")
+    lines = _text_lines(spark, tables_dir)
     return wordcount.count_words(lines, by=("producer",))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog++, 1% standard error)."""
-    lines = read_table(spark, tables_dir, "text_lines")
+    lines = _text_lines(spark, tables_dir)
     return sketches.approx_distinct(wordcount.words(lines), "word", "distinct_words")
 
 
 def approx_heavy_hitter_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words holding at least 0.1% of all tokens, with their counts."""
-    lines = read_table(spark, tables_dir, "text_lines")
+    lines = _text_lines(spark, tables_dir)
     return sketches.heavy_hitters(wordcount.words(lines), "word", share=0.001)
