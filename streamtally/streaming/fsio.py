@@ -39,6 +39,13 @@ def list_names(path: str) -> list[str]:
     return sorted(i.base_name for i in info)
 
 
+def read_json(path: str) -> dict:
+    """One small JSON document."""
+    filesystem, inner = resolve(path)
+    with filesystem.open_input_stream(inner) as f:
+        return json.loads(f.read().decode("utf-8"))
+
+
 def read_json_files(path: str, suffix: str = ".json") -> list[dict]:
     """Every JSON document of a folder (small control files only)."""
     filesystem, inner = resolve(path)

@@ -42,14 +42,29 @@ def committed_versions(target: str) -> list[int]:
 
 
 def _latest_parts(target: str, before: int | None = None) -> dict[int, int]:
-    """For every partition, the newest committed batch that wrote it."""
-    latest: dict[int, int] = {}
-    for doc in sorted(fsio.read_json_files(f"{target}/{COMMITS}"), key=lambda d: d["batch_id"]):
-        if before is not None and doc["batch_id"] >= before:
-            continue
-        for part in doc["parts"]:
-            latest[part] = doc["batch_id"]
-    return latest
+    """For every partition, the newest committed batch that wrote it.
+
+    Each commit marker carries the whole partition-to-version map as of its
+    batch, so only the newest marker before ``before`` is read, however many
+    batches the table has seen.
+    """
+    names = [n for n in fsio.list_names(f"{target}/{COMMITS}") if n.endswith(".json") and n[:-5].isdigit()]
+    ids = sorted(int(n[:-5]) for n in names)
+    if before is not None:
+        ids = [i for i in ids if i < before]
+    if not ids:
+        return {}
+    doc = fsio.read_json(f"{target}/{COMMITS}/{ids[-1]:012d}.json")
+    return {int(p): int(b) for p, b in doc["latest"].items()}
+
+
+def _commit(target: str, batch_id: int, touched: list[int]) -> None:
+    """Mark version ``batch_id`` committed, with the table's partition map after it."""
+    latest = _latest_parts(target, before=batch_id)
+    latest.update({p: batch_id for p in touched})
+    fsio.write_text(f"{target}/{COMMITS}/{batch_id:012d}.json",
+                    json.dumps({"batch_id": batch_id, "parts": touched,
+                                "latest": {str(p): b for p, b in sorted(latest.items())}}))
 
 
 def _part_path(target: str, batch_id: int, part: int) -> str:
@@ -118,8 +133,7 @@ class VersionedUpsert:
         (merged.repartition(F.col(PART), spread).write.mode("overwrite")
          .partitionBy(PART).parquet(f"{self.target}/v={batch_id:012d}"))
         updates.unpersist()
-        fsio.write_text(f"{self.target}/{COMMITS}/{batch_id:012d}.json",
-                        json.dumps({"batch_id": batch_id, "parts": touched}))
+        _commit(self.target, batch_id, touched)
 
 
 class AdditiveUpsert:
@@ -174,8 +188,7 @@ class AdditiveUpsert:
                   .select(*cols))
         merged.write.mode("overwrite").partitionBy(PART).parquet(f"{self.target}/v={batch_id:012d}")
         sums.unpersist()
-        fsio.write_text(f"{self.target}/{COMMITS}/{batch_id:012d}.json",
-                        json.dumps({"batch_id": batch_id, "parts": touched}))
+        _commit(self.target, batch_id, touched)
 
 
 class CountedAppend:
