@@ -99,7 +99,15 @@ def approx_event_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 def bounded_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed event table with each row's 1-based rank by (split_id, event_id)."""
-    ev = _events(spark, tables_dir)
+    return rank_events(_events(spark, tables_dir))
+
+
+def rank_events(ev: DataFrame) -> DataFrame:
+    """``position``, each event's 1-based rank by (split_id, event_id), then the event.
+
+    Ranks come from counts per (split, id bucket) summed in bucket order, so
+    no task holds more than one bucket of rows; copies take consecutive ranks.
+    """
     bucket = F.struct(F.col("split_id"), F.floor(F.col("event_id") / F.lit(1 << 17)))
     ranked = ordered_scan(ev, [], [F.col("split_id"), F.col("event_id")], bucket,
                           [Scan("count", "position")])

@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.plans import event_jobs
 from streamtally.schemas import INT_RECORDS, KEYED_VALUES, PERSON_EVENTS, TEXT_LINES, ddl
 from streamtally.session import job_dir
 from streamtally.sources.range_stream import SOURCE_NAME, RangeRunSource, run_values
@@ -159,6 +160,20 @@ def custom_sink_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).json(f"{folder}/epoch=*/*.jsonl")
 
 
+def bounded_source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed event table read as a finite stream, ranked as ``bounded_source`` ranks the table.
+
+    The stream reads the files against the declared schema until the input
+    is drained, appending every row to a Parquet sink; the sink's rows are
+    then ranked by (split_id, event_id), so the table and the stream give the
+    same rows and positions.
+    """
+    ckpt, target = _folders(spark, "bounded_source_stream")
+    jobs.append_rows(read_table_stream(spark, tables_dir, "person_events"), ckpt, target)
+    rows = jobs.read_sink(spark, target, ddl(PERSON_EVENTS)).select(*PERSON_EVENTS.fieldNames())
+    return event_jobs.rank_events(rows)
+
+
 def ingestion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event stamped with the time its micro-batch ran; no watermark."""
     ckpt, target = _folders(spark, "ingestion_time")

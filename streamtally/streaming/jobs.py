@@ -102,6 +102,12 @@ def counted_passthrough(stream: DataFrame, checkpoint: str, target: str) -> None
     run_available(writer, checkpoint)
 
 
+def append_rows(stream: DataFrame, checkpoint: str, target: str) -> None:
+    """Append every row unchanged to a Parquet sink, exactly once per row."""
+    writer = stream.writeStream.format("parquet").option("path", target).outputMode("append")
+    run_available(writer, checkpoint)
+
+
 def text_lines_sink(stream: DataFrame, line: F.Column, checkpoint: str, target: str) -> None:
     """Write one text line per record into a folder, exactly once per record."""
     writer = (stream.select(line.alias("value")).writeStream.format("text")

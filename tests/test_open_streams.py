@@ -76,3 +76,12 @@ def test_range_window_sum_totals_every_value(spark, odd):
     sums = range_jobs.range_window_sum(spark, odd).agg(F.sum("n_values"), F.sum("total")).first()
     per = range_jobs.range_source_sum(spark, odd).agg(F.sum("n_values"), F.sum("total")).first()
     assert tuple(sums) == tuple(per)
+
+
+def test_bounded_source_reads_the_same_as_stream_and_table(spark, odd):
+    streamed = stream_jobs.bounded_source_stream(spark, odd)
+    table = event_jobs.bounded_source(spark, odd)
+    assert streamed.columns == table.columns
+    assert rows_of(streamed) == rows_of(table)
+    n = table.count()
+    assert sorted(r[0] for r in streamed.select("position").collect()) == list(range(1, n + 1))
