@@ -223,6 +223,19 @@ def watermark_punctuated_stream(spark: SparkSession, tables_dir: str) -> DataFra
                       F.col("is_late_punctuated").alias("is_late"))
 
 
+def late_event_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name, events and late events against the periodic 3 s watermark of their split, as a stream.
+
+    The watermark carry per split and the per-name counts are kept between
+    micro-batches; after the whole input is read the table equals
+    ``late_event_counts``.
+    """
+    ckpt, target = _folders(spark, "late_event_counts_stream")
+    jobs.late_counts_to_table(read_table_stream(spark, tables_dir, "person_events"), ckpt, target)
+    return read_upserted(spark, target, "name string, n_events bigint, n_late bigint").select(
+        "name", "n_events", "n_late")
+
+
 def event_time_window_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-name event-time window counts closed by the engine's 3 s watermark."""
     ckpt, target = _folders(spark, "event_time_windows")

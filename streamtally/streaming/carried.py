@@ -38,12 +38,17 @@ class SplitWatermarkBatches:
     """``foreachBatch`` function writing watermark columns for every event."""
 
     def __init__(self, out: str, state: str, delay_ms: int = watermarks.DEFAULT_DELAY_MS,
-                 bucket_span: int = watermarks.DEFAULT_BUCKET_IDS):
+                 bucket_span: int = watermarks.DEFAULT_BUCKET_IDS, extra_cols: tuple[str, ...] = (),
+                 output=None):
+        """``output``, when given, is a ``foreachBatch``-style function that
+        takes the marked events (with ``extra_cols``) instead of the default
+        Parquet write under ``out``; it runs before the carry is committed."""
         self.out, self.state, self.delay_ms, self.bucket_span = out, state, delay_ms, bucket_span
+        self.extra_cols, self.output = extra_cols, output
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select("event_id", "split_id", "ts_ms", "is_special").persist()
+        rows = batch.select("event_id", "split_id", "ts_ms", "is_special", *self.extra_cols).persist()
         prior = _committed(self.state, batch_id)
         if prior is None:
             carry = spark.createDataFrame([], CARRY_SCHEMA)
@@ -54,8 +59,11 @@ class SplitWatermarkBatches:
         joined = scanned.join(F.broadcast(carry), "split_id", "left")
         marked = watermarks.finish_watermarks(joined, self.delay_ms, carry_max="c_max",
                                               carry_punct="c_punct", carry_seen="c_seen")
-        marked.drop("c_max", "c_punct", "c_seen").write.mode("overwrite").parquet(
-            f"{self.out}/batch={batch_id:012d}")
+        marked = marked.drop("c_max", "c_punct", "c_seen")
+        if self.output is None:
+            marked.write.mode("overwrite").parquet(f"{self.out}/batch={batch_id:012d}")
+        else:
+            self.output(marked, batch_id)
         ts = F.col("ts_ms")
         special_ts = F.when(F.coalesce(F.col("is_special"), F.lit(False)) & ts.isNotNull(), ts)
         seen = rows.groupBy("split_id").agg(F.max(ts).alias("b_max"), F.max(special_ts).alias("b_punct"))

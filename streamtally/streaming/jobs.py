@@ -209,6 +209,26 @@ def watermarks_to_sink(events: DataFrame, checkpoint: str, target: str, delay_ms
     run_available(events.writeStream.foreachBatch(write), checkpoint)
 
 
+def late_counts_to_table(events: DataFrame, checkpoint: str, target: str, delay_ms: int = 3000,
+                         bucket_span: int = watermarks.DEFAULT_BUCKET_IDS) -> None:
+    """Per name, events and those behind their split's periodic watermark.
+
+    Each micro-batch flags its events against the watermark carried per split
+    from earlier batches (``carried.SplitWatermarkBatches``) and adds its
+    per-name counts into a keyed table (``AdditiveUpsert``), so the state is
+    one row per split plus the table itself.
+    """
+    def name_counts(marked: DataFrame) -> DataFrame:
+        return marked.groupBy("name").agg(F.count(F.lit(1)).alias("n_events"),
+                                          F.count_if("is_late").cast("long").alias("n_late"))
+
+    counts = sinks.AdditiveUpsert(target, ["name"], ["n_events", "n_late"], name_counts,
+                                  sinks.hash_bucket(["name"]))
+    write = carried.SplitWatermarkBatches(target, f"{checkpoint}/carried_state", delay_ms, bucket_span,
+                                          extra_cols=("name",), output=counts)
+    run_available(events.writeStream.foreachBatch(write), checkpoint)
+
+
 def event_time_windows(events: DataFrame, checkpoint: str, target: str, delay: str = "3 seconds",
                        window: str = "5 seconds") -> None:
     """Per-name event-time window counts closed by the engine's own watermark.

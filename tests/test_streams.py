@@ -94,3 +94,17 @@ def test_count_windows_with_small_buckets_across_batches(spark, sf0001, scratch)
     jobs.count_windows_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", ttl_ms=50_000, bucket_us=2_000_000)
     got = spark.read.parquet(f"{scratch}/out").select("key", "window_no", "last_seq", "average")
     assert rows_of(got) == rows_of(count_window.count_window_average(table, ttl_ms=50_000))
+
+
+def test_late_counts_across_batches_and_runs_match_batch(spark, odd, scratch):
+    table = read_table(spark, odd, "person_events")
+    land(table, F.col("event_id"), f"{scratch}/in", 4)
+    for _ in range(2):
+        # The second run reads nothing new and must not count anything twice.
+        stream = read_folder_stream(spark, f"{scratch}/in", PERSON_EVENTS, max_files_per_trigger=1)
+        jobs.late_counts_to_table(stream, f"{scratch}/ckpt", f"{scratch}/out", bucket_span=16)
+    got = sinks.read_upserted(spark, f"{scratch}/out").select("name", "n_events", "n_late")
+    flagged = watermarks.periodic_watermark(table)
+    want = flagged.groupBy("name").agg(F.count(F.lit(1)).alias("n_events"),
+                                       F.count_if("is_late").cast("long").alias("n_late"))
+    assert rows_of(got) == rows_of(want)
