@@ -39,6 +39,16 @@ def list_names(path: str) -> list[str]:
     return sorted(i.base_name for i in info)
 
 
+def tree_bytes(paths: list[str]) -> int:
+    """Total size of the files under the given folders (listing only, no data read)."""
+    total = 0
+    for path in paths:
+        filesystem, inner = resolve(path)
+        infos = filesystem.get_file_info(fs.FileSelector(inner, recursive=True, allow_not_found=True))
+        total += sum(i.size or 0 for i in infos if i.type == fs.FileType.File)
+    return total
+
+
 def read_json(path: str) -> dict:
     """One small JSON document."""
     filesystem, inner = resolve(path)

@@ -82,6 +82,20 @@ def read_upserted(spark: SparkSession, target: str, schema: str | None = None,
     return spark.read.parquet(*[_part_path(target, b, p) for p, b in sorted(latest.items())])
 
 
+# Bytes of an existing table partition that one writer task rewrites.
+WRITER_BYTES = 128 * 1024 * 1024
+
+
+def writers_per_part(old_paths: list[str], n_parts: int, minimum: int) -> int:
+    """Writer tasks per rewritten partition: at least ``minimum``, and enough
+    that no task rewrites much more than ``WRITER_BYTES`` of existing rows,
+    so a table whose partitions grow large still spreads a micro-batch."""
+    if not old_paths:
+        return minimum
+    per_part = fsio.tree_bytes(old_paths) / max(n_parts, 1)
+    return max(minimum, -(-int(per_part) // WRITER_BYTES))
+
+
 def hour_of(col: str):
     """Partition of a windowed key: the hour its window starts in."""
     return lambda: F.floor(F.unix_seconds(F.col(col)) / F.lit(3600)).cast("long")
@@ -129,7 +143,8 @@ class VersionedUpsert:
             merged = base.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
         # A few writer tasks per partition: files stay few, and a large
         # partition still spreads over several tasks.
-        spread = F.pmod(F.xxhash64(*self.keys), F.lit(self.spread))
+        writers = writers_per_part(old, len(touched), self.spread)
+        spread = F.pmod(F.xxhash64(*self.keys), F.lit(writers))
         (merged.repartition(F.col(PART), spread).write.mode("overwrite")
          .partitionBy(PART).parquet(f"{self.target}/v={batch_id:012d}"))
         updates.unpersist()
@@ -174,14 +189,15 @@ class AdditiveUpsert:
         latest = _latest_parts(self.target, before=batch_id)
         old = [_part_path(self.target, latest[p], p) for p in touched if p in latest]
         cols = [*self.keys, *self.measures, PART]
-        spread = F.pmod(F.xxhash64(*self.keys), F.lit(self.spread)).alias("_spread")
+        writers = writers_per_part(old, len(touched), self.spread)
+        spread = F.pmod(F.xxhash64(*self.keys), F.lit(writers)).alias("_spread")
         both = sums.select(*cols)
         if old:
             base = spark.read.parquet(*old).withColumn(PART, self._part())
             both = base.select(*cols).unionByName(both)
         # One shuffle: hashing on (partition, spread) also clusters every key,
         # so the sum per key needs no exchange of its own, and each table
-        # partition is written by at most ``spread`` tasks.
+        # partition is written by at most ``writers`` tasks.
         spread_rows = both.select("*", spread).repartition(PART, "_spread")
         merged = (spread_rows.groupBy(PART, "_spread", *self.keys)
                   .agg(*[F.sum(m).alias(m) for m in self.measures])

@@ -124,3 +124,13 @@ def test_additive_upsert_adds_batches_and_replays_once(spark, scratch):
     sink(spark.createDataFrame([(k,) for k in batches[1]], "k bigint"), 1)
     got = {(r["k"], r["n"]) for r in read_upserted(spark, target).collect()}
     assert got == {(1, 3), (2, 2), (3, 1), (4, 2), (5, 1), (None, 1)}
+
+
+def test_writers_per_part_grow_with_partition_size(scratch, monkeypatch):
+    from streamtally.streaming import fsio, sinks
+
+    assert sinks.writers_per_part([], 3, 4) == 4
+    monkeypatch.setattr(fsio, "tree_bytes", lambda paths: 10 * sinks.WRITER_BYTES * len(paths))
+    assert sinks.writers_per_part(["a"], 1, 4) == 10
+    assert sinks.writers_per_part(["a", "b"], 4, 4) == 5
+    assert sinks.writers_per_part(["a"], 8, 4) == 4
