@@ -135,8 +135,13 @@ def skew_aware_bucket(df: DataFrame, group: list[str], order_value: Column, fine
     even the largest group stays small.  Pair with ``bucket_of``.
     """
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.agg(F.count(F.lit(1))).scalar()
-    heavy = counts.where(F.col("_rows") >= F.lit(heavy_share) * total).select(*group, F.lit(True).alias("_heavy"))
+    # The total comes from the per-group counts (the same shuffle, reused),
+    # not from another pass over the rows; it is one row, so its broadcast
+    # is bounded.
+    total = counts.agg(F.sum("_rows").alias("_total")).withColumn("_one", F.lit(1))
+    with_total = counts.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    heavy = (with_total.where(F.col("_rows") >= F.lit(heavy_share) * F.col("_total"))
+             .select(*group, F.lit(True).alias("_heavy")))
     # Written once to the shared checkpoint folder, so every branch that
     # buckets the rows reads this small table instead of recounting.
     shared_dir(df.sparkSession)
