@@ -223,6 +223,19 @@ def watermark_punctuated_stream(spark: SparkSession, tables_dir: str) -> DataFra
                       F.col("is_late_punctuated").alias("is_late"))
 
 
+def watermark_periodic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming periodic watermark (3 s behind the largest event time) per split, with late flags.
+
+    The largest time per split is carried between micro-batches, so the
+    result equals ``watermark_periodic`` when the files land in event order.
+    """
+    ckpt, target = _folders(spark, "periodic_stream")
+    jobs.watermarks_to_sink(read_table_stream(spark, tables_dir, "person_events"), ckpt, target)
+    out = jobs.read_sink(spark, target, "event_id bigint, split_id int, ts_ms bigint, periodic_ms bigint, "
+                                        "is_late boolean")
+    return out.select("event_id", "split_id", "ts_ms", "periodic_ms", "is_late")
+
+
 def late_event_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per name, events and late events against the periodic 3 s watermark of their split, as a stream.
 
