@@ -66,8 +66,9 @@ def _local_positions(rows: DataFrame, ttl_us: int | None) -> DataFrame:
     return closed.withColumn("_iclose_upto", F.sum("_iclose").over(upto))
 
 
-def _bucket_carry(local: DataFrame, ttl_us: int | None) -> DataFrame:
-    """One row per (key, bucket): what the bucket inherits from earlier buckets."""
+def _bucket_carry(local: DataFrame, ttl_us: int | None, key_offsets: DataFrame | None = None) -> DataFrame:
+    """One row per (key, bucket): what the bucket inherits from earlier buckets
+    and, with ``key_offsets`` (``key, _pairs``), from earlier input."""
     summary = local.groupBy("key", "_b").agg(
         F.count(F.lit(1)).alias("_m"),
         F.min("_ts").alias("_first_ts"),
@@ -104,19 +105,27 @@ def _bucket_carry(local: DataFrame, ttl_us: int | None) -> DataFrame:
         "_closes", F.col("_piece0_closes") + F.col("_iclose_total"))
     step6 = step5.withColumn("_pairs_before",
                              F.coalesce(F.sum("_closes").over(before), F.lit(0)))
+    if key_offsets is not None:
+        # Pairs a key closed in earlier input shift its window numbers; added
+        # per bucket summary, so no row is shuffled by key alone.
+        step6 = (step6.join(key_offsets.select("key", "_pairs"), "key", "left")
+                 .withColumn("_pairs_before", F.col("_pairs_before") + F.coalesce(F.col("_pairs"), F.lit(0))))
     return step6.select("key", "_b", "_m", "_p_in", "_prev_value", "_piece0_closes",
                         "_pairs_before", "_prev_ts", "_next_ts")
 
 
 def segment_positions(df: DataFrame, ttl_ms: int | None = None,
                       bucket_us: int = DEFAULT_BUCKET_US, ts_col: str = "arrival_ts",
-                      coarse_us: int = COARSE_BUCKET_US, heavy_share: float = HEAVY_SHARE) -> DataFrame:
+                      coarse_us: int = COARSE_BUCKET_US, heavy_share: float = HEAVY_SHARE,
+                      key_offsets: DataFrame | None = None) -> DataFrame:
     """Every non-null-value row with its place in the count-window run of its key.
 
     Adds ``pos`` (1-based position in the row's segment), ``window_no`` (the
-    key's complete pairs up to and including this row), ``prev_value`` (the
-    previous row's value), ``prev_ts_us`` and ``next_ts_us`` (the neighbouring
-    rows' times, null at the key's ends) and ``ts_us``.  Input columns: key, seq, value, ``ts_col``.
+    key's complete pairs up to and including this row, plus the key's
+    ``_pairs`` in ``key_offsets`` when given), ``prev_value`` (the previous
+    row's value), ``prev_ts_us`` and ``next_ts_us`` (the neighbouring rows'
+    times, null at the key's ends) and ``ts_us``.  Input columns: key, seq,
+    value, ``ts_col``.
     """
     ttl_us = None if ttl_ms is None else ttl_ms * 1000
     rows = (df.where(F.col("value").isNotNull())
@@ -125,7 +134,7 @@ def segment_positions(df: DataFrame, ttl_ms: int | None = None,
     rows = (skew_aware_bucket(rows, ["key"], F.col("_ts"), bucket_us, coarse_us, heavy_share)
             .withColumn("_b", _bucket_of(F.col("_ts"), F.col("_width"))).drop("_width"))
     local = _local_positions(rows, ttl_us)
-    carry = _bucket_carry(local, ttl_us)
+    carry = _bucket_carry(local, ttl_us, key_offsets)
     # Every bucket has a carry row, so the join is inner: both sides then get
     # the same inferred filters and share one shuffle of the input.
     j = local.join(carry, ["key", "_b"], "inner")

@@ -110,10 +110,9 @@ class CountWindowBatches:
         waiting = carried.where(F.col("pending_seq").isNotNull()).select(
             "key", F.col("pending_seq").alias("seq"), F.col("pending_value").alias("value"),
             F.timestamp_micros("pending_us").alias("arrival_ts"))
-        positions = count_window.segment_positions(rows.unionByName(waiting), self.ttl_ms, self.bucket_us)
         offsets = carried.select("key", F.col("pairs").alias("_pairs"))
-        placed = positions.join(offsets, "key", "left").withColumn(
-            "window_no", F.col("window_no") + F.coalesce(F.col("_pairs"), F.lit(0)))
+        placed = count_window.segment_positions(rows.unionByName(waiting), self.ttl_ms, self.bucket_us,
+                                                key_offsets=offsets)
         placed.persist()
         (placed.where(F.col("pos") % 2 == 0)
          .select("key", "window_no", F.col("seq").alias("last_seq"),
