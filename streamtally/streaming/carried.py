@@ -122,8 +122,10 @@ class CountWindowBatches:
             # The write above read every row once, which filled the counter.
             fsio.write_text(f"{self.metrics}/{batch_id:012d}.json",
                             json.dumps({"batch_id": batch_id, "skipped": int(obs.get.get("skipped") or 0)}))
+        # Exact copies tie on (time, seq) but not on their position in the
+        # segment: the later copy holds the higher one, and its window number.
         last = placed.groupBy("key").agg(F.max_by(F.struct("pos", "window_no", "seq", "value", "ts_us"),
-                                                  F.struct("ts_us", "seq")).alias("l"))
+                                                  F.struct("ts_us", "seq", "pos")).alias("l"))
         pending = F.col("l.pos") % 2 == 1
         updates = last.select(
             "key",

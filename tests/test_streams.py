@@ -108,3 +108,35 @@ def test_late_counts_across_batches_and_runs_match_batch(spark, odd, scratch):
     want = flagged.groupBy("name").agg(F.count(F.lit(1)).alias("n_events"),
                                        F.count_if("is_late").cast("long").alias("n_late"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_count_windows_when_a_batch_ends_with_a_copied_pair(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    at = [t0 + dt.timedelta(seconds=s) for s in range(6)]
+    # The batch ends with an exact copy (same seq, same time) closing a pair.
+    first = [(1, 7, 5, at[0]), (2, 7, 7, at[1]), (3, 7, 44, at[2]), (3, 7, 44, at[2])]
+    second = [(4, 7, 30, at[3]), (5, 7, 31, at[4])]
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, KEYED_VALUES).coalesce(1).write.parquet(f"{scratch}/in/p{i}")
+    stream = read_folder_stream(spark, f"{scratch}/in", KEYED_VALUES, max_files_per_trigger=1)
+    jobs.count_windows_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", ttl_ms=50_000)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out")
+                 .select("key", "window_no", "last_seq", "average").collect())
+    assert got == [(7, 1, 2, 6), (7, 2, 3, 44), (7, 3, 5, 30)]
+
+
+def test_count_windows_across_batches_match_batch_on_odd_rows(spark, odd, scratch):
+    # Nulls, exact copies and repeated keys, cut at uneven arrival times.
+    table = read_table(spark, odd, "keyed_values")
+    us = F.unix_micros("arrival_ts")
+    lo, hi = table.agg(F.min(us), F.max(us)).first()
+    cuts = [lo + int((hi - lo + 1) * s) for s in (0.23, 0.61, 0.62)] + [hi + 1]
+    for i, cut in enumerate(cuts):
+        low = lo if i == 0 else cuts[i - 1]
+        table.where((us >= low) & (us < cut)).coalesce(1).write.parquet(f"{scratch}/in/c{i}")
+        stream = read_folder_stream(spark, f"{scratch}/in", KEYED_VALUES)
+        jobs.count_windows_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", ttl_ms=50_000)
+    got = spark.read.parquet(f"{scratch}/out").select("key", "window_no", "last_seq", "average")
+    assert rows_of(got) == rows_of(count_window.count_window_average(table, ttl_ms=50_000))
