@@ -60,13 +60,15 @@ def window_sums_to_table(stream: DataFrame, checkpoint: str, target: str, ts_col
 
 
 def live_window_counts(lines: DataFrame, checkpoint: str, target: str, window_ms: int = WINDOW_MS) -> None:
-    """Word counts per window of the processing clock when each micro-batch reads its lines."""
-    def stamped_counts(batch: DataFrame) -> DataFrame:
-        stamped = batch.withColumn("read_ts", F.current_timestamp())
-        return wordcount.window_word_counts(stamped, "read_ts", window_ms)
+    """Word counts per window of the processing clock when each micro-batch reads its lines.
 
-    writer = lines.writeStream.foreachBatch(
-        sinks.AdditiveUpsert(target, ["window_start", "word"], ["count"], stamped_counts,
+    The stamp is taken on the stream, where it is the micro-batch's time from
+    the offset log, so a replayed batch lands in the same windows.
+    """
+    stamped = lines.withColumn("read_ts", F.current_timestamp())
+    writer = stamped.writeStream.foreachBatch(
+        sinks.AdditiveUpsert(target, ["window_start", "word"], ["count"],
+                             lambda batch: wordcount.window_word_counts(batch, "read_ts", window_ms),
                              sinks.hour_of("window_start")))
     run_available(writer, checkpoint)
 
