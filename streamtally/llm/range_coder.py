@@ -102,7 +102,8 @@ class _Model:
         return below, size
 
     def find(self, value: np.ndarray) -> np.ndarray:
-        """The id whose interval holds each value."""
+        """The id whose interval holds each value; of damaged codes, any id."""
+        value = np.minimum(value, self._mass1 + self._mass2 + self._unit * self._whole - 1)
         swap = self._id1 > self._id2
         first, second = np.where(swap, self._id2, self._id1), np.where(swap, self._id1, self._id2)
         mass_a = np.where(swap, self._mass2, self._mass1)
