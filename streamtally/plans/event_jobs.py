@@ -31,13 +31,13 @@ def event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def watermark_periodic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event with its split's periodic watermark (3 s delay) and late flag."""
-    wm = watermarks.periodic_watermark(_events(spark, tables_dir), DELAY_MS)
+    wm = watermarks.watermark(_events(spark, tables_dir), "periodic", DELAY_MS)
     return wm.select("event_id", "split_id", "ts_ms", "periodic_ms", "is_late")
 
 
 def watermark_punctuated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event with its split's punctuated watermark and late flag."""
-    wm = watermarks.punctuated_watermark(_events(spark, tables_dir))
+    wm = watermarks.watermark(_events(spark, tables_dir), "punctuated")
     return wm.select("event_id", "split_id", "ts_ms", "punctuated_ms", "is_late")
 
 
@@ -49,7 +49,7 @@ def watermark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                        ms_to_ts("ts_ms").alias("event_time"),
                        F.col("periodic_ms").alias("watermark_ms"), "is_late")
     result.write.parquet(f"{out}/events")
-    printed = spark.read.parquet(f"{out}/events")
+    printed = spark.read.schema(result.schema).parquet(f"{out}/events")
     printed.select("line").write.text(f"{out}/text")
     return printed
 
@@ -78,7 +78,7 @@ def late_events_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     routed = wm.select("event_id", "split_id", "ts_ms",
                        F.when(F.col("is_late"), F.lit("late")).otherwise(F.lit("on_time")).alias("output"))
     routed.write.partitionBy("output").parquet(out)
-    return spark.read.parquet(out).select("event_id", "split_id", "ts_ms", "output")
+    return spark.read.schema(routed.schema).parquet(out).select("event_id", "split_id", "ts_ms", "output")
 
 
 def event_time_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:

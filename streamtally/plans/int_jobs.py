@@ -34,7 +34,7 @@ def side_output_partitioned_write(spark: SparkSession, tables_dir: str) -> DataF
     out = f"{job_dir(spark, 'routed')}/records"
     routed = routing.route(_ints(spark, tables_dir)).select("seq", "value", "tag")
     routed.write.partitionBy("tag").parquet(out)
-    return spark.read.parquet(out).select("seq", "value", F.col("tag").cast("string").alias("tag"))
+    return spark.read.schema(routed.schema).parquet(out).select("seq", "value", F.col("tag").cast("string").alias("tag"))
 
 
 def route_with_counters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ the shared folder, and returns what the sink holds afterwards.
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from streamtally.schemas import INT_RECORDS, KEYED_VALUES, PERSON_EVENTS, TEXT_L
 from streamtally.session import job_dir
 from streamtally.sources.range_stream import SOURCE_NAME, RangeRunSource, run_values
 from streamtally.sources.tables import read_table, read_table_stream, table_path
-from streamtally.streaming import jobs, progress, sinks
+from streamtally.streaming import fsio, jobs, progress, sinks
 from streamtally.streaming.runner import run_available
 from streamtally.streaming.sinks import read_upserted
 
@@ -24,6 +25,7 @@ log = logging.getLogger(__name__)
 
 TTL_MS = 50_000
 RANDOM_SEED = 42
+FILES_PER_BATCH = 1000
 WINDOW_COUNT_SCHEMA = "window_start timestamp, word string, count bigint"
 
 
@@ -32,17 +34,23 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/checkpoint", f"{base}/sink"
 
 
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table as a stream in bounded micro-batches, for results that do not
+    depend on which files are read first."""
+    return read_table_stream(spark, tables_dir, name, max_files_per_trigger=FILES_PER_BATCH)
+
+
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of every word over the text stream, kept in checkpointed state."""
     ckpt, target = _folders(spark, "word_count_stream")
-    jobs.word_counts_to_table(read_table_stream(spark, tables_dir, "text_lines"), ckpt, target)
+    jobs.word_counts_to_table(_stream(spark, tables_dir, "text_lines"), ckpt, target)
     return read_upserted(spark, target, "word string, count bigint").select("word", "count")
 
 
 def window_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming word count per 5-second window of arrival time, written to a keyed table."""
     ckpt, target = _folders(spark, "window_word_count")
-    jobs.word_counts_to_table(read_table_stream(spark, tables_dir, "text_lines"), ckpt, target,
+    jobs.word_counts_to_table(_stream(spark, tables_dir, "text_lines"), ckpt, target,
                               window_ms=jobs.WINDOW_MS)
     return read_upserted(spark, target, WINDOW_COUNT_SCHEMA).select("window_start", "word", "count")
 
@@ -55,35 +63,35 @@ def window_word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_all_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The global 5-second window sum of the integer stream, kept per window in a keyed table."""
     ckpt, target = _folders(spark, "window_all_sum_stream")
-    jobs.window_sums_to_table(read_table_stream(spark, tables_dir, "int_records"), ckpt, target, "emit_ts")
+    jobs.window_sums_to_table(_stream(spark, tables_dir, "int_records"), ckpt, target, "emit_ts")
     return read_upserted(spark, target, "window_start timestamp, total bigint").select("window_start", "total")
 
 
 def keyed_window_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key and 5-second window of arrival time, non-null value count and sum, as a stream."""
     ckpt, target = _folders(spark, "keyed_window_sum_stream")
-    jobs.window_sums_to_table(read_table_stream(spark, tables_dir, "keyed_values"), ckpt, target, "arrival_ts",
+    jobs.window_sums_to_table(_stream(spark, tables_dir, "keyed_values"), ckpt, target, "arrival_ts",
                               keys=("key",), count_col="n_values")
     return read_upserted(spark, target, "key bigint, window_start timestamp, n_values bigint, total bigint").select(
         "key", "window_start", "n_values", "total")
 
 
 def live_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts per 5-second window of the clock at which each micro-batch reads."""
+    """Word counts per 5-second window of the clock at which each micro-batch
+    reads, once the windows have closed."""
     ckpt, target = _folders(spark, "live_window_word_count")
-    jobs.live_window_counts(read_table_stream(spark, tables_dir, "text_lines"), ckpt, target)
-    return read_upserted(spark, target, WINDOW_COUNT_SCHEMA).select("window_start", "word", "count")
+    jobs.live_window_counts(_stream(spark, tables_dir, "text_lines"), ckpt, target)
+    # The last window closes at most its own length after the run.
+    time.sleep(jobs.WINDOW_MS / 1000)
+    return jobs.closed_windows(read_upserted(spark, target, WINDOW_COUNT_SCHEMA), time.time_ns() // 1_000_000).select(
+        "window_start", "word", "count")
 
 
 def _ingest(spark: SparkSession, tables_dir: str, name: str, required: str, id_col: str,
-            event_time: str, schema) -> DataFrame:
+            arrival: str, schema) -> DataFrame:
     ckpt, target = _folders(spark, f"ingest_{name}")
-    jobs.ingest_clean(read_table_stream(spark, tables_dir, name), required, id_col, event_time, ckpt, target)
-    cols = [f.name for f in schema.fields]
-    out = jobs.read_sink(spark, target, ddl(schema))
-    if "output" not in out.columns:
-        return out.select(*cols)
-    return out.where(F.col("output") == "clean").select(*cols)
+    jobs.ingest_clean(_stream(spark, tables_dir, name), required, id_col, arrival, ckpt, target)
+    return jobs.read_sink(spark, f"{target}/clean", ddl(schema)).select(*schema.fieldNames())
 
 
 def ingest_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +112,7 @@ def ingest_person_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def counted_passthrough_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every integer record unchanged, with a whole-run record counter."""
     ckpt, target = _folders(spark, "counted_passthrough")
-    jobs.counted_passthrough(read_table_stream(spark, tables_dir, "int_records"), ckpt, target)
-    totals = sinks.run_totals(target, ["records"])
+    totals = jobs.counted_passthrough(_stream(spark, tables_dir, "int_records"), ckpt, target)
     log.info("records counter: %d", totals["records"])
     return sinks.read_appended(spark, target, ddl(INT_RECORDS))
 
@@ -113,51 +120,39 @@ def counted_passthrough_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accumulator_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The long-sum accumulator totalled over every micro-batch of the stream."""
     ckpt, target = _folders(spark, "accumulator_sum_stream")
-    jobs.counted_passthrough(read_table_stream(spark, tables_dir, "int_records"), ckpt, target)
-    totals = sinks.run_totals(target, ["total"])
+    totals = jobs.counted_passthrough(_stream(spark, tables_dir, "int_records"), ckpt, target)
     return spark.createDataFrame([(totals["total"],)], "total bigint")
 
 
 def stream_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair written as a '(key,value)' line by a streaming text sink."""
     ckpt, target = _folders(spark, "pair_text_stream")
-    jobs.pair_lines_sink(read_table_stream(spark, tables_dir, "keyed_values"), ckpt, target)
+    jobs.pair_lines_sink(_stream(spark, tables_dir, "keyed_values"), ckpt, target)
     return spark.read.text(target).select(F.col("value").alias("line"))
 
 
 def side_output_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main, high and low outputs of the integer stream, from one read."""
     ckpt, target = _folders(spark, "side_outputs")
-    jobs.side_outputs(read_table_stream(spark, tables_dir, "int_records"), ckpt, target)
+    jobs.side_outputs(_stream(spark, tables_dir, "int_records"), ckpt, target)
     return jobs.read_sink(spark, target, "seq bigint, value int, output string").select("output", "seq", "value")
 
 
-def custom_sink_window_sum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window sums of the integer stream written by a prefixing user sink; its final lines."""
-    ckpt, folder = _folders(spark, "custom_sink_sums")
-    jobs.window_sums_to_sink(read_table_stream(spark, tables_dir, "int_records"), ckpt, folder)
-    return read_prefix_sink(spark, folder)
+def _delivered_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ckpt, folder = _folders(spark, "custom_sink")
+    jobs.window_sums_to_sink(_stream(spark, tables_dir, "int_records"), ckpt, folder)
+    return jobs.read_sink(spark, f"{folder}/delivered", sinks.DELIVERED)
 
 
-def read_prefix_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest line per window written by the prefixing sink."""
-    schema = "window_start_ms long, total long, line string, epoch long"
-    try:
-        lines = spark.read.schema(schema).json(f"{folder}/epoch=*/*.jsonl")
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, total bigint, line string")
-    newest = lines.groupBy("window_start_ms").agg(
-        F.max_by(F.struct("total", "line"), "epoch").alias("n"))
-    return newest.select(F.timestamp_millis("window_start_ms").alias("window_start"),
-                         F.col("n.total").alias("total"), F.col("n.line").alias("line"))
+def custom_sink_window_sum_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window sums of the integer stream, each written once by a prefixing user sink."""
+    return _delivered_windows(spark, tables_dir).where("call = 'write'").select(
+        "window_start", F.col("value").alias("total"), "line")
 
 
 def custom_sink_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The calls a user sink received: open, one write per value, close."""
-    ckpt, folder = _folders(spark, "sink_lifecycle")
-    jobs.sink_lifecycle(read_table_stream(spark, tables_dir, "int_records"), ckpt, folder)
-    schema = "call string, epoch long, partition int, seq_no long, value string, line string"
-    return spark.read.schema(schema).json(f"{folder}/epoch=*/*.jsonl")
+    """The calls a user sink received: open, one write per window sum, close."""
+    return _delivered_windows(spark, tables_dir).select("call", "partition", "seq_no", "value", "line")
 
 
 def bounded_source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +164,7 @@ def bounded_source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     same rows and positions.
     """
     ckpt, target = _folders(spark, "bounded_source_stream")
-    jobs.append_rows(read_table_stream(spark, tables_dir, "person_events"), ckpt, target)
+    jobs.append_rows(_stream(spark, tables_dir, "person_events"), ckpt, target)
     rows = jobs.read_sink(spark, target, ddl(PERSON_EVENTS)).select(*PERSON_EVENTS.fieldNames())
     return event_jobs.rank_events(rows)
 
@@ -177,7 +172,7 @@ def bounded_source_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingestion_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event stamped with the time its micro-batch ran; no watermark."""
     ckpt, target = _folders(spark, "ingestion_time")
-    jobs.stamp_ingestion(read_table_stream(spark, tables_dir, "person_events"), ckpt, target)
+    jobs.stamp_ingestion(_stream(spark, tables_dir, "person_events"), ckpt, target)
     return jobs.read_sink(spark, target, "event_id bigint, ingest_time timestamp").select("event_id", "ingest_time")
 
 
@@ -185,15 +180,10 @@ def _count_windows(spark: SparkSession, tables_dir: str, name: str, ttl_ms, wall
                    with_metrics: bool = False) -> DataFrame:
     base = job_dir(spark, name)
     metrics = f"{base}/metrics" if with_metrics else None
-    stream = read_table_stream(spark, tables_dir, "keyed_values")
-    if wall_clock_ttl_ms is None:
-        jobs.count_windows_to_sink(stream, f"{base}/checkpoint", f"{base}/sink", ttl_ms, metrics)
-    else:
-        jobs.count_windows_keyed_state(stream, f"{base}/checkpoint", f"{base}/sink", ttl_ms, metrics,
-                                       wall_clock_ttl_ms)
+    jobs.count_windows_to_sink(read_table_stream(spark, tables_dir, "keyed_values"), f"{base}/checkpoint",
+                               f"{base}/sink", ttl_ms, metrics, wall_clock_ttl_ms=wall_clock_ttl_ms)
     if metrics is not None:
-        log.info("rows skipped for a null value: %d",
-                 progress.total_batch_metrics(metrics, ["skipped"])["skipped"])
+        log.info("rows skipped for a null value: %d", progress.read_counters(metrics, ["skipped"])["skipped"])
     return jobs.read_sink(spark, f"{base}/sink", "key bigint, window_no bigint, last_seq bigint, average bigint"
                           ).select("key", "window_no", "last_seq", "average")
 
@@ -259,7 +249,7 @@ def event_time_window_count_stream(spark: SparkSession, tables_dir: str) -> Data
 def random_bits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded random bits for the integer stream's ids, printed raw and summed per 5 s window."""
     ckpt, target = _folders(spark, "random_bits")
-    jobs.random_bits(read_table_stream(spark, tables_dir, "int_records"), ckpt, target, RANDOM_SEED)
+    jobs.random_bits(_stream(spark, tables_dir, "int_records"), ckpt, target, RANDOM_SEED)
     sums = jobs.read_sink(spark, f"{target}/sums", "window_start timestamp, total bigint")
     return sums.groupBy("window_start").agg(F.sum("total").cast("long").alias("total"))
 
@@ -274,8 +264,9 @@ def range_source_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_table(spark, tables_dir, "range_requests")
     runs = requests.agg(F.max(F.size(F.coalesce("stop_points", F.array().cast("array<bigint>"))))).first()[0]
     ckpt, target = _folders(spark, "range_resume")
+    path = fsio.qualified(table_path(tables_dir, "range_requests"))
     for run_no in range(1, max(int(runs or 0), 1) + 1):
-        pieces = (spark.readStream.format(SOURCE_NAME).option("path", table_path(tables_dir, "range_requests"))
+        pieces = (spark.readStream.format(SOURCE_NAME).option("path", path)
                   .option("run_no", str(run_no)).load())
         stream = run_values(pieces)
         writer = stream.writeStream.format("parquet").option("path", target).outputMode("append")

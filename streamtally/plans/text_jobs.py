@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import sketches, wordcount
 from streamtally.session import job_dir
-from streamtally.sources.tables import read_table, spread_small_scan
+from streamtally.sources.tables import read_table
 
 
 def _text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text records, spread over the cores before tokenizing when the scan is small."""
-    return spread_small_scan(read_table(spark, tables_dir, "text_lines"))
+    return read_table(spark, tables_dir, "text_lines")
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,16 +21,24 @@ from __future__ import annotations
 
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from streamtally.streaming.fsio import resolve
-
 SOURCE_NAME = "range_runs"
 SCHEMA = "request_id long, piece_lo long, piece_hi long, run_no int"
 PIECE = 1 << 20
 
 
+def resolve(path: str) -> tuple[fs.FileSystem, str]:
+    """The filesystem and inner path of a full URI; the source runs in Python
+    processes without a session, which name S3 by its plain scheme."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
+
+
 class RunSlice(InputPartition):
     """One run's values for the requests of one row group of the request table."""
 

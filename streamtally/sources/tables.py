@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from streamtally.schemas import BY_NAME
+from streamtally.streaming import fsio
 
 
 class SchemaMismatch(ValueError):
@@ -45,28 +46,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return stored.select(*[f.name for f in declared.fields])
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the scan yields fewer tasks.
-
-    A Parquet row group is read by one task, so a small table stored as one
-    row group puts all following per-row work (tokenizing, exploding) in one
-    task.  Such a scan is dealt round-robin over the cores; it needs no extra
-    column, so the scan still reads only what the job uses.  A scan over many
-    files already has at least one task per core and is left as it is, so
-    large inputs take no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def _is_dir(path: str) -> bool:
-    from pyarrow import fs
-    filesystem, inner = fs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
-    return filesystem.get_file_info(inner).type == fs.FileType.Directory
-
-
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       schema: T.StructType | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -82,7 +61,7 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(declared)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_dir(path):
+    if fsio.is_dir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 

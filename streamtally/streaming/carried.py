@@ -6,7 +6,7 @@ so a stream could never use more tasks than it has splits.  Here each
 micro-batch runs the same bucketed scan as a table does, so its rows spread
 over ``(split, id bucket)`` tasks, and only the carry between batches (one row
 per split: largest time, largest special time, whether a row was seen) is
-state.  That table has one row per split, which bounds its broadcast.
+state, with one row per split.
 
 The carry is stored under the checkpoint folder as one version per batch id,
 written after the batch's output and committed with a marker; a replayed
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from streamtally.operators import count_window, watermarks
 from streamtally.operators.metrics import observed
-from streamtally.streaming import fsio, sinks
+from streamtally.streaming import fsio, progress, sinks
 
 CARRY_SCHEMA = "split_id int, c_max long, c_punct long, c_seen boolean"
 
@@ -55,8 +55,7 @@ class SplitWatermarkBatches:
         else:
             carry = spark.read.parquet(f"{self.state}/v={prior:012d}")
         scanned = watermarks.watermark_scan(rows, bucket_span=self.bucket_span)
-        # One carry row per split: a bounded broadcast.
-        joined = scanned.join(F.broadcast(carry), "split_id", "left")
+        joined = scanned.join(carry, "split_id", "left")
         marked = watermarks.finish_watermarks(joined, self.delay_ms, carry_max="c_max",
                                               carry_punct="c_punct", carry_seen="c_seen")
         marked = marked.drop("c_max", "c_punct", "c_seen")
@@ -77,7 +76,8 @@ class SplitWatermarkBatches:
         rows.unpersist()
 
 
-PAIR_STATE_SCHEMA = "key long, pending_seq long, pending_value long, pending_us long, pairs long"
+PAIR_STATE_SCHEMA = "key long, pending_seq long, pending_value long, pending_us long, pairs long, read_us long"
+READ_AT = "_read_at"  # when a micro-batch read its rows
 
 
 class CountWindowBatches:
@@ -94,24 +94,32 @@ class CountWindowBatches:
     """
 
     def __init__(self, out: str, state: str, ttl_ms: int | None,
-                 bucket_us: int = count_window.DEFAULT_BUCKET_US, metrics: str | None = None):
+                 bucket_us: int = count_window.DEFAULT_BUCKET_US, metrics: str | None = None,
+                 wall_clock_ttl_ms: int | None = None):
         self.out, self.state, self.ttl_ms, self.bucket_us, self.metrics = out, state, ttl_ms, bucket_us, metrics
+        self.wall_clock_ttl_ms = wall_clock_ttl_ms
         self.upsert = sinks.VersionedUpsert(state, ["key"], sinks.hash_bucket(["key"]))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counted, obs = observed(batch.select("key", "seq", "value", "arrival_ts"), f"skipped_{batch_id}",
+        counted, obs = observed(batch.select("key", "seq", "value", "arrival_ts", READ_AT), f"skipped_{batch_id}",
                                 {"skipped": F.count_if(F.col("value").isNull()).cast("long")})
         rows = counted.where(F.col("value").isNotNull()).persist()
+        # All rows of a micro-batch share one time.
+        read_us = rows.agg(F.max(F.unix_micros(READ_AT))).first()[0] or 0
+        rows_only = rows.drop(READ_AT)
         prior = sinks.read_upserted(spark, self.state, PAIR_STATE_SCHEMA, before=batch_id).select(
-            "key", "pending_seq", "pending_value", "pending_us", "pairs")
+            "key", "pending_seq", "pending_value", "pending_us", "pairs", "read_us")
         keys = rows.select("key").distinct()
         carried = prior.join(keys, "key", "left_semi").persist()
-        waiting = carried.where(F.col("pending_seq").isNotNull()).select(
+        alive = F.col("pending_seq").isNotNull()
+        if self.wall_clock_ttl_ms is not None:
+            alive = alive & (F.col("read_us") > F.lit(read_us - self.wall_clock_ttl_ms * 1000))
+        waiting = carried.where(alive).select(
             "key", F.col("pending_seq").alias("seq"), F.col("pending_value").alias("value"),
             F.timestamp_micros("pending_us").alias("arrival_ts"))
         offsets = carried.select("key", F.col("pairs").alias("_pairs"))
-        placed = count_window.segment_positions(rows.unionByName(waiting), self.ttl_ms, self.bucket_us,
+        placed = count_window.segment_positions(rows_only.unionByName(waiting), self.ttl_ms, self.bucket_us,
                                                 key_offsets=offsets)
         placed.persist()
         (placed.where(F.col("pos") % 2 == 0)
@@ -120,8 +128,7 @@ class CountWindowBatches:
          .write.mode("overwrite").parquet(f"{self.out}/batch={batch_id:012d}"))
         if self.metrics is not None:
             # The write above read every row once, which filled the counter.
-            fsio.write_text(f"{self.metrics}/{batch_id:012d}.json",
-                            json.dumps({"batch_id": batch_id, "skipped": int(obs.get.get("skipped") or 0)}))
+            progress.add_counters(self.metrics, batch_id, obs.get)
         # Exact copies tie on (time, seq) but not on their position in the
         # segment: the later copy holds the higher one, and its window number.
         last = placed.groupBy("key").agg(F.max_by(F.struct("pos", "window_no", "seq", "value", "ts_us"),
@@ -132,7 +139,7 @@ class CountWindowBatches:
             F.when(pending, F.col("l.seq")).alias("pending_seq"),
             F.when(pending, F.col("l.value")).alias("pending_value"),
             F.when(pending, F.col("l.ts_us")).alias("pending_us"),
-            F.col("l.window_no").alias("pairs"))
+            F.col("l.window_no").alias("pairs"), F.lit(read_us).alias("read_us"))
         self.upsert(updates, batch_id)
         for df in (placed, carried, rows):
             df.unpersist()

@@ -1,67 +1,79 @@
-"""Small file operations on the shared folder, from the driver or a task.
+"""Small file operations of the driver on the shared folder.
 
-Spark writes the data; these helpers only write markers, counters and sink
-files of user writers.  They go through ``pyarrow.fs`` so the same code works
-on a local disk, HDFS or an object store.
+Spark writes the data; these helpers only write and list markers and counters.
+They use the session's own Hadoop filesystems, so a path means the same here
+as in ``spark.read``: without a scheme it lies on the default filesystem, and
+every store that Spark reads (``s3a``, ``hdfs``, ``dbfs``, ...) works.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
-def resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """The filesystem and inner path of a Spark-style path or URI."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:"):]
-    if "://" not in path:
-        path = "file://" + path
-    return fs.FileSystem.from_uri(path)
+def _open(path: str):
+    """The JVM, the filesystem of a path and the qualified path."""
+    spark = SparkSession.active()
+    jvm = spark._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return jvm, filesystem, filesystem.makeQualified(hadoop_path)
+
+
+def qualified(path: str) -> str:
+    """The path with its scheme, for readers outside the session."""
+    return _open(path)[2].toString()
+
+
+def exists(path: str) -> bool:
+    _, filesystem, where = _open(path)
+    return filesystem.exists(where)
+
+
+def is_dir(path: str) -> bool:
+    _, filesystem, where = _open(path)
+    return filesystem.exists(where) and filesystem.getFileStatus(where).isDirectory()
 
 
 def write_text(path: str, text: str) -> None:
-    """Write a small file atomically where the filesystem allows: temp name, then rename."""
-    filesystem, inner = resolve(path)
-    parent = inner.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    tmp = inner + ".tmp"
-    with filesystem.open_output_stream(tmp) as out:
-        out.write(text.encode("utf-8"))
-    filesystem.move(tmp, inner)
+    """Write a small file under a temporary name, then move it into place, so
+    that readers see all of it or nothing; a replay replaces it."""
+    jvm, filesystem, where = _open(path)
+    part = where.suffix(".tmp")
+    out = filesystem.create(part, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(where.toUri(), filesystem.getConf())
+    options = SparkSession.active().sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(part, where, options)
 
 
 def list_names(path: str) -> list[str]:
     """Base names of the entries of a folder; empty if it does not exist."""
-    filesystem, inner = resolve(path)
-    info = filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
-    return sorted(i.base_name for i in info)
+    _, filesystem, where = _open(path)
+    if not filesystem.exists(where):
+        return []
+    return sorted(status.getPath().getName() for status in filesystem.listStatus(where))
 
 
 def tree_bytes(paths: list[str]) -> int:
     """Total size of the files under the given folders (listing only, no data read)."""
     total = 0
     for path in paths:
-        filesystem, inner = resolve(path)
-        infos = filesystem.get_file_info(fs.FileSelector(inner, recursive=True, allow_not_found=True))
-        total += sum(i.size or 0 for i in infos if i.type == fs.FileType.File)
+        _, filesystem, where = _open(path)
+        if filesystem.exists(where):
+            total += filesystem.getContentSummary(where).getLength()
     return total
 
 
 def read_json(path: str) -> dict:
     """One small JSON document."""
-    filesystem, inner = resolve(path)
-    with filesystem.open_input_stream(inner) as f:
-        return json.loads(f.read().decode("utf-8"))
-
-
-def read_json_files(path: str, suffix: str = ".json") -> list[dict]:
-    """Every JSON document of a folder (small control files only)."""
-    filesystem, inner = resolve(path)
-    docs = []
-    for name in list_names(path):
-        if name.endswith(suffix):
-            with filesystem.open_input_stream(f"{inner}/{name}") as f:
-                docs.append(json.loads(f.read().decode("utf-8")))
-    return docs
+    jvm, filesystem, where = _open(path)
+    stream = filesystem.open(where)
+    try:
+        return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
+    finally:
+        stream.close()

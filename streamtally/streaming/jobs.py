@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.randomness import random_below
 from streamtally.functions.text import pair_text, value_text
-from streamtally.functions.timecols import epoch_ms, window_start
+from streamtally.functions.timecols import window_start
 from streamtally.operators import count_window, routing, watermarks, windows, wordcount
 from streamtally.operators.metrics import long_sum, record_count
-from streamtally.streaming import carried, progress, sinks, state
-from streamtally.streaming.runner import ConfScope, run_available
+from streamtally.streaming import carried, fsio, sinks
+from streamtally.streaming.runner import run_available
 
 WINDOW_MS = 5000
 SINK_PREFIX = "开始写入:"  # the custom sink's line prefix, "start writing:"
@@ -73,24 +73,16 @@ def live_window_counts(lines: DataFrame, checkpoint: str, target: str, window_ms
     run_available(writer, checkpoint)
 
 
-def ingest_clean(stream: DataFrame, required_col: str, id_col: str, event_time: str,
-                 checkpoint: str, target: str, dedup_delay: str = "1 hour") -> None:
-    """Split a stream into clean rows (one per id) and quarantined rows.
+def closed_windows(counts: DataFrame, now_ms: int, window_ms: int = WINDOW_MS) -> DataFrame:
+    """The windows that have ended; a later call gives the rest."""
+    return counts.where(F.unix_millis("window_start") + window_ms <= now_ms)
 
-    Clean rows pass ``dropDuplicatesWithinWatermark``: a redelivered copy
-    within ``dedup_delay`` of event time is dropped, and the dedup state ages
-    out with the watermark instead of growing forever.  Quarantined rows keep
-    every input row.  Both land in one file sink, one folder per output.
-    """
-    clean = (stream.where(F.col(required_col).isNotNull())
-             .withWatermark(event_time, dedup_delay)
-             .dropDuplicatesWithinWatermark([id_col])
-             .withColumn("output", F.lit("clean")))
-    quarantine = stream.where(F.col(required_col).isNull()).withColumn("output", F.lit("quarantine"))
-    both = clean.unionByName(quarantine)
-    writer = (both.writeStream.format("parquet").option("path", target)
-              .partitionBy("output").outputMode("append"))
-    run_available(writer, checkpoint)
+
+def ingest_clean(stream: DataFrame, required_col: str, id_col: str, arrival: str,
+                 checkpoint: str, target: str) -> None:
+    """Split a stream into clean rows (one per id, under ``clean``) and rows
+    without their required value (all of them, under ``quarantine``)."""
+    run_available(stream.writeStream.foreachBatch(sinks.CleanRows(target, required_col, id_col, arrival)), checkpoint)
 
 
 def record_and_value_counters() -> dict:
@@ -98,10 +90,12 @@ def record_and_value_counters() -> dict:
     return {"records": record_count(), "total": long_sum(F.col("value"))}
 
 
-def counted_passthrough(stream: DataFrame, checkpoint: str, target: str) -> None:
-    """Append every row unchanged while counting records and summing values per batch."""
+def counted_passthrough(stream: DataFrame, checkpoint: str, target: str) -> dict[str, int]:
+    """Append every row unchanged while counting records and summing values;
+    returns the named counters over all runs."""
     writer = stream.writeStream.foreachBatch(sinks.CountedAppend(target, record_and_value_counters))
     run_available(writer, checkpoint)
+    return sinks.run_totals(target, list(record_and_value_counters()))
 
 
 def append_rows(stream: DataFrame, checkpoint: str, target: str) -> None:
@@ -135,24 +129,19 @@ def side_outputs(stream: DataFrame, checkpoint: str, target: str) -> None:
 
 def window_sums_to_sink(stream: DataFrame, checkpoint: str, folder: str, ts_col: str = "emit_ts",
                         prefix: str = SINK_PREFIX, window_ms: int = WINDOW_MS) -> None:
-    """Global tumbling-window sums handed to a user sink that writes ``prefix + total``.
+    """Global tumbling-window sums handed to a user sink, each window once.
 
-    Update mode emits a window whenever its sum changes; the sink keeps the
-    newest line per window, so a window's final line is delivered once the
-    stream ends.
+    Sums are added up in a table over all micro-batches; the end of the
+    available input closes the windows, which then go to the sink.  A window
+    that an earlier run delivered is not delivered again: rows for it that
+    land later change the table only.
     """
-    sums = (stream.select(window_start(ts_col, window_ms).alias("window_start"), "value")
-            .groupBy("window_start").agg(long_sum(F.col("value")).alias("total"))
-            .select(epoch_ms("window_start").alias("window_start_ms"), "total"))
-    writer = sums.writeStream.outputMode("update").foreach(sinks.PrefixLineSink(folder, prefix, "total"))
-    run_available(writer, checkpoint)
-
-
-def sink_lifecycle(stream: DataFrame, checkpoint: str, folder: str, prefix: str = SINK_PREFIX) -> None:
-    """Every value through a user sink that logs its open, write and close calls."""
-    writer = stream.select("value").writeStream.foreach(
-        sinks.PrefixLineSink(folder, prefix, "value", log_calls=True))
-    run_available(writer, checkpoint)
+    spark, sums, lines = stream.sparkSession, f"{folder}/sums", f"{folder}/delivered"
+    window_sums_to_table(stream, checkpoint, sums, ts_col, window_ms=window_ms)
+    closed = sinks.read_upserted(spark, sums, "window_start timestamp, total bigint")
+    before = read_sink(spark, lines, sinks.DELIVERED).where("call = 'write'").select("window_start")
+    fresh = closed.join(before, "window_start", "left_anti")
+    sinks.deliver(fresh.select("window_start", F.col("total").alias("value")), sinks.PrefixLineSink(prefix), lines)
 
 
 def stamp_ingestion(stream: DataFrame, checkpoint: str, target: str) -> None:
@@ -163,41 +152,21 @@ def stamp_ingestion(stream: DataFrame, checkpoint: str, target: str) -> None:
 
 
 def count_windows_to_sink(pairs: DataFrame, checkpoint: str, target: str, ttl_ms: int | None,
-                          metrics_folder: str | None = None,
-                          bucket_us: int = count_window.DEFAULT_BUCKET_US) -> None:
+                          metrics_folder: str | None = None, bucket_us: int = count_window.DEFAULT_BUCKET_US,
+                          wall_clock_ttl_ms: int | None = None) -> None:
     """Count-window averages of a stream, every micro-batch scanned in parallel.
 
     Expiry (``ttl_ms``) follows gaps in arrival time, so restarts and table
-    runs agree.  The per-key carry lives under the checkpoint folder; rows
-    skipped for a null value are counted per batch into ``metrics_folder``.
-    """
-    write = carried.CountWindowBatches(target, f"{checkpoint}/carried_state", ttl_ms, bucket_us, metrics_folder)
-    run_available(pairs.writeStream.foreachBatch(write), checkpoint)
-
-
-def count_windows_keyed_state(pairs: DataFrame, checkpoint: str, target: str, ttl_ms: int | None,
-                              metrics_folder: str | None = None,
-                              wall_clock_ttl_ms: int | None = None) -> None:
-    """Count-window averages with the carry in Spark's keyed state.
-
-    Needed for wall-clock expiry (``wall_clock_ttl_ms``), which fires timers;
-    each key's rows of a micro-batch go to one Python call.  With
-    ``metrics_folder``, rows skipped for a null value are counted per batch.
+    runs agree.  With ``wall_clock_ttl_ms`` a value that waits for a partner
+    expires that long after the micro-batch that brought it; the time is the
+    batch's own from the offset log, so a replayed batch decides the same.
+    The per-key carry lives under the checkpoint folder; rows skipped for a
+    null value are counted per batch into ``metrics_folder``.
     """
-    source = pairs
-    if metrics_folder is not None:
-        source = pairs.observe("skipped", F.count_if(F.col("value").isNull()).cast("long").alias("skipped"))
-    averages = state.count_window_stream(source, ttl_ms, wall_clock_ttl_ms=wall_clock_ttl_ms)
-    writer = averages.writeStream.format("parquet").option("path", target).outputMode("append")
-    # End the run once the input is drained.  With wall-clock expiry, timers
-    # of idle keys then fire in the next run's first batch instead of in
-    # empty batches that would keep an available-now run alive.
-    conf = dict(progress.PROGRESS_KEEP)
-    conf["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    with ConfScope(pairs.sparkSession, conf):
-        query = run_available(writer, checkpoint)
-    if metrics_folder is not None:
-        progress.store_batch_metrics(query, metrics_folder, "skipped")
+    write = carried.CountWindowBatches(target, f"{checkpoint}/carried_state", ttl_ms, bucket_us, metrics_folder,
+                                       wall_clock_ttl_ms)
+    stamped = pairs.withColumn(carried.READ_AT, F.current_timestamp())
+    run_available(stamped.writeStream.foreachBatch(write), checkpoint)
 
 
 def watermarks_to_sink(events: DataFrame, checkpoint: str, target: str, delay_ms: int = 3000,
@@ -266,8 +235,7 @@ def random_bits(ids: DataFrame, checkpoint: str, target: str, seed: int, ts_col:
 
 
 def read_sink(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """Rows of a file sink folder; an empty result when nothing was written."""
-    try:
-        return spark.read.parquet(target)
-    except Exception:
+    """Rows of a file sink folder; none if the folder does not exist yet."""
+    if not fsio.exists(target):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target)

@@ -1,36 +1,31 @@
-"""Observed metrics of streaming queries, totalled over batches and runs.
+"""Job-wide counters of streams, totalled over batches and runs.
 
-``observe`` on a stream reports its aggregates in each batch's progress.  The
-figures are stored per batch id under a folder after every run, so a whole
-job total adds each batch exactly once: a batch replayed after a failure
-carries the same id and overwrites its own figure.
+Each batch's file holds the totals up to and including that batch, so a reader
+needs the newest file only, and a batch replayed after a failure replaces its
+own figures.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql.streaming import StreamingQuery
-
 from streamtally.streaming import fsio
 
-PROGRESS_KEEP = {"spark.sql.streaming.numRecentProgressUpdates": "100000"}
+
+def _newest(folder: str, before: int | None = None) -> dict:
+    done = [int(n[:-5]) for n in fsio.list_names(folder) if n.endswith(".json") and n[:-5].isdigit()]
+    done = [b for b in done if before is None or b < before]
+    return fsio.read_json(f"{folder}/{max(done):012d}.json") if done else {}
 
 
-def store_batch_metrics(query: StreamingQuery, folder: str, name: str) -> None:
-    """Store the named observed metrics of every batch the query reported."""
-    for p in query.recentProgress:
-        row = p.observedMetrics.get(name)
-        if row is None:
-            continue
-        values = {k: (int(v) if v is not None else 0) for k, v in row.asDict().items()}
-        fsio.write_text(f"{folder}/{p.batchId:012d}.json", json.dumps({"batch_id": p.batchId, **values}))
+def add_counters(folder: str, batch_id: int, values: dict[str, int | None]) -> None:
+    """Add one batch's figures to the totals before it."""
+    before = _newest(folder, batch_id)
+    totals = {name: int(before.get(name, 0)) + int(value or 0) for name, value in values.items()}
+    fsio.write_text(f"{folder}/{batch_id:012d}.json", json.dumps(totals))
 
 
-def total_batch_metrics(folder: str, names: list[str]) -> dict[str, int]:
-    """Sum of the stored figures over all batches of all runs."""
-    totals = {n: 0 for n in names}
-    for doc in fsio.read_json_files(folder):
-        for n in names:
-            totals[n] += int(doc.get(n, 0))
-    return totals
+def read_counters(folder: str, names: list[str]) -> dict[str, int]:
+    """The totals over all batches of all runs; 0 where nothing was counted."""
+    totals = _newest(folder)
+    return {name: int(totals.get(name, 0)) for name in names}

@@ -8,46 +8,23 @@ a scheduled stream job and a restart both work.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TIMEOUT_S = 900
-
 
 class StreamTimeout(RuntimeError):
     """A run did not finish within its time limit."""
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str,
-                  timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
-    """Start the query on all input available now and wait for it to finish."""
+                  timeout_s: float | None = None) -> StreamingQuery:
+    """Start the query on all input available now and wait for it to finish,
+    however long that takes unless a time limit is given."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise StreamTimeout(f"stream did not finish within {timeout_s} s")
     err = query.exception()
     if err is not None:
         raise RuntimeError(str(err))
     return query
-
-
-class ConfScope:
-    """Set session settings for the duration of a run, then restore them."""
-
-    def __init__(self, spark: SparkSession, settings: dict[str, str]):
-        self.spark, self.settings, self.saved = spark, settings, {}
-
-    def __enter__(self):
-        for k, v in self.settings.items():
-            self.saved[k] = self.spark.conf.get(k, None)
-            self.spark.conf.set(k, v)
-        return self
-
-    def __exit__(self, *exc):
-        for k, v in self.saved.items():
-            if v is None:
-                self.spark.conf.unset(k)
-            else:
-                self.spark.conf.set(k, v)
-        return False

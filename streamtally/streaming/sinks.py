@@ -11,28 +11,32 @@ input, so every sink here writes under the batch id and overwrites on replay:
   each batch adds its own sums into the partitions it touches, so running
   totals of windows that never close need no state store.
 * ``CountedAppend`` appends a batch's rows under ``batch=n`` while observed
-  counters are taken in the same pass and stored under ``_metrics/n.json``;
-  whole-run totals add the stored figures, each batch once.
-* ``PrefixLineSink`` is a user sink with the open / write-each-value / close
-  lifecycle, writing one file per partition and epoch and publishing it on
-  close.
+  counters are taken in the same pass and stored under ``_metrics/n.json``
+  as running totals, each batch once.
+* ``CleanRows`` keeps the first delivery of every id and sets aside rows
+  without a value, whenever they arrive.
+* ``deliver`` hands rows to a user sink with the open / write-each-value /
+  close lifecycle and writes what the sink makes of them.
 """
 
 from __future__ import annotations
 
 import json
 
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators.metrics import observed
-from streamtally.streaming import fsio
+from streamtally.streaming import fsio, progress
 
 COMMITS = "_commits"
 METRICS = "_metrics"
 
 
 PART = "_part"
+HOUR = "_hour"
 NULL_PART = -1
 
 
@@ -219,18 +223,12 @@ class CountedAppend:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.target}/batch={batch_id:012d}")
-        values = {k: int(v or 0) for k, v in obs.get.items()}
-        fsio.write_text(f"{self.target}/{METRICS}/{batch_id:012d}.json",
-                        json.dumps({"batch_id": batch_id, **values}))
+        progress.add_counters(f"{self.target}/{METRICS}", batch_id, obs.get)
 
 
 def run_totals(target: str, names: list[str]) -> dict[str, int]:
     """Counters summed over every committed batch of every run."""
-    totals = {n: 0 for n in names}
-    for doc in fsio.read_json_files(f"{target}/{METRICS}"):
-        for n in names:
-            totals[n] += int(doc.get(n, 0))
-    return totals
+    return progress.read_counters(f"{target}/{METRICS}", names)
 
 
 def read_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
@@ -241,60 +239,75 @@ def read_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return spark.read.parquet(target).select(*cols)
 
 
-class PrefixLineSink:
-    """A ``foreach`` writer: each value is written as ``prefix + value``.
+class CleanRows:
+    """``foreachBatch`` function: one clean row per id, and every row without
+    its required value in quarantine.
 
-    ``open`` creates the file of one partition and epoch, ``process`` writes a
-    JSON line per row (the row's fields plus ``line``), ``close`` publishes
-    the file under its final name, so a retried task replaces its own output.
-    With ``log_calls`` every call is also recorded as a line of its own.
+    A redelivered copy has its original's arrival time, so clean rows lie in
+    folders by the hour of arrival, and a batch compares its ids with those of
+    the hours that its own rows fall in.  Nothing ages out: an original is
+    kept and a copy dropped however late it lands.
     """
 
-    def __init__(self, folder: str, prefix: str, value_field: str, log_calls: bool = False):
-        self.folder, self.prefix, self.value_field, self.log_calls = folder, prefix, value_field, log_calls
-        self._out = None
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        filesystem, inner = fsio.resolve(f"{self.folder}/epoch={epoch_id:012d}")
-        filesystem.create_dir(inner, recursive=True)
-        self._fs = filesystem
-        self._final = f"{inner}/part-{partition_id:05d}.jsonl"
-        self._tmp = self._final + ".inprogress"
-        self._out = filesystem.open_output_stream(self._tmp)
-        self._epoch, self._partition, self._n = epoch_id, partition_id, 0
-        self._log("open", None)
-        return True
-
-    def _log(self, call: str, value) -> None:
-        if self.log_calls:
-            rec = {"call": call, "epoch": self._epoch, "partition": self._partition,
-                   "seq_no": self._n, "value": value, "line": None}
-            self._out.write((json.dumps(rec) + "\n").encode("utf-8"))
-            self._n += 1
-
-    def process(self, row) -> None:
-        d = row.asDict()
-        v = d.get(self.value_field)
-        line = self.prefix + ("null" if v is None else str(v))
-        if self.log_calls:
-            rec = {"call": "write", "epoch": self._epoch, "partition": self._partition,
-                   "seq_no": self._n, "value": None if v is None else str(v), "line": line}
-            self._n += 1
-        else:
-            rec = {**{k: _jsonable(x) for k, x in d.items()}, "line": line, "epoch": self._epoch}
-        self._out.write((json.dumps(rec) + "\n").encode("utf-8"))
-
-    def close(self, error) -> None:
-        if self._out is None:
-            return
-        self._log("close", None)
-        self._out.close()
-        if error is None:
-            self._fs.move(self._tmp, self._final)
+    def __init__(self, target: str, required: str, id_col: str, arrival: str):
+        self.target, self.required, self.id_col, self.arrival = target, required, id_col, arrival
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark, missing = batch.sparkSession, F.col(self.required).isNull()
+        rows = batch.withColumn(HOUR, hour_of(self.arrival)()).persist()
+        clean = rows.where(~missing).dropDuplicates([self.id_col])
+        hours = [r[0] for r in clean.select(HOUR).distinct().collect()]
+        earlier = [f"{self.target}/clean/{n}" for n in fsio.list_names(f"{self.target}/clean")
+                   if n.startswith("batch=") and int(n[6:]) < batch_id]
+        if earlier and hours:
+            kept = (spark.read.schema(clean.schema).option("basePath", f"{self.target}/clean").parquet(*earlier)
+                    .where(F.col(HOUR).isin(hours)).select(HOUR, self.id_col))
+            clean = clean.join(kept, [HOUR, self.id_col], "left_anti").select(clean.columns)
+        clean.write.mode("overwrite").partitionBy(HOUR).parquet(f"{self.target}/clean/batch={batch_id:012d}")
+        (rows.where(missing).drop(HOUR).write.mode("overwrite")
+         .parquet(f"{self.target}/quarantine/batch={batch_id:012d}"))
+        rows.unpersist()
+
+
+class PrefixLineSink:
+    """A user sink: each value becomes the line ``prefix + value``."""
 
+    def __init__(self, prefix: str):
+        self.prefix = prefix
 
-def _jsonable(x):
-    if hasattr(x, "isoformat"):
-        return x.isoformat()
-    return x
+    def open(self) -> None:
+        """Called once before the first value of a partition."""
 
+    def write(self, value: int | None) -> str:
+        return self.prefix + ("null" if value is None else str(value))
+
+    def close(self) -> None:
+        """Called once after the last value of a partition."""
+
+
+DELIVERED = "call string, partition int, seq_no long, window_start timestamp, value long, line string"
+
+
+def deliver(values: DataFrame, sink: PrefixLineSink, target: str) -> None:
+    """Hand every row (``window_start``, ``value``) to the sink once, and write
+    a record of each call.
+
+    Each partition opens a sink of its own.  Spark commits the written records
+    task by task, so a retried or speculative task leaves no second copy.
+    """
+    def calls(batches):
+        part, n = TaskContext.get().partitionId(), 0
+        sink.open()
+        yield pd.DataFrame([("open", part, n, None, None, None)], columns=names)
+        for batch in batches:
+            own = batch["value"].astype(object).where(batch["value"].notna(), None)
+            lines = [sink.write(None if v is None else int(v)) for v in own]
+            yield pd.DataFrame({"call": "write", "partition": part, "seq_no": range(n + 1, n + 1 + len(batch)),
+                                "window_start": batch["window_start"], "value": batch["value"].astype("Int64"),
+                                "line": lines})
+            n += len(batch)
+        sink.close()
+        yield pd.DataFrame([("close", part, n + 1, None, None, None)], columns=names)
+
+    names = [c.split()[0] for c in DELIVERED.split(", ")]
+    values.select("window_start", "value").mapInPandas(calls, DELIVERED).write.mode("append").parquet(target)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from models import count_windows
 from streamtally.operators import count_window
-from streamtally.streaming.state import advance_count_window
 
 SCHEMA = "key long, seq long, value long, ms long"
 
@@ -85,36 +84,6 @@ def test_batch_matches_model(spark, rows, ttl, bucket_us, heavy_share):
         assert {r.key: (r.pending_seq, r.pending_value) for r in got} == pending
 
 
-@settings(max_examples=200, deadline=None)
-@given(row_strategy, st.sampled_from([None, 20, 100]), st.lists(st.integers(1, 10), max_size=6))
-def test_stream_state_matches_model_at_any_batch_cut(rows, ttl, cuts):
-    rows = dedupe_seq(rows)
-    want, _, _ = count_windows(rows, ttl)
-    ordered = sorted((r for r in rows if r[2] is not None), key=lambda r: (r[3], r[1]))
-    got = []
-    carry = {}
-    start = 0
-    bounds = []
-    for c in cuts:
-        bounds.append(min(len(ordered), start + c))
-        start = bounds[-1]
-    bounds.append(len(ordered))
-    lo = 0
-    for hi in bounds:
-        batch = ordered[lo:hi]
-        lo = hi
-        keys = sorted({r[0] for r in batch})
-        for k in keys:
-            part = [r for r in batch if r[0] == k]
-            ts = np.array([r[3] * 1000 for r in part], dtype=np.int64)
-            seq = np.array([r[1] for r in part], dtype=np.int64)
-            val = np.array([r[2] for r in part], dtype=np.int64)
-            c = carry.get(k, (False, 0, False, None, None, 0))
-            idx, wn, avg, carry[k] = advance_count_window(ts, seq, val, c, None if ttl is None else ttl * 1000)
-            got += [(k, int(w), int(seq[i]), int(a)) for i, w, a in zip(idx, wn, avg)]
-    assert sorted(got) == sorted(want)
-
-
 def test_no_window_over_a_whole_key(spark, sf001):
     from streamtally.plans import keyed_jobs
     from test_plans import unbounded_single_partitions

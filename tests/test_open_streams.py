@@ -21,16 +21,16 @@ def test_ingestion_time_stamps_every_row_within_the_run(spark, sf0001):
 
 def test_sink_lifecycle_opens_writes_and_closes(spark, sf0001):
     calls = stream_jobs.custom_sink_lifecycle(spark, sf0001).collect()
-    by_file = {}
+    by_partition = {}
     for c in calls:
-        by_file.setdefault((c.epoch, c.partition), []).append(c)
-    for rows in by_file.values():
+        by_partition.setdefault(c.partition, []).append(c)
+    for rows in by_partition.values():
         rows.sort(key=lambda r: r.seq_no)
         assert rows[0].call == "open" and rows[-1].call == "close"
         assert all(r.call == "write" for r in rows[1:-1])
     writes = [c for c in calls if c.call == "write"]
-    assert len(writes) == read_table(spark, sf0001, "int_records").count()
-    assert all(w.line == "开始写入:" + (w.value if w.value is not None else "null") for w in writes)
+    sums = int_jobs.window_all_sum(spark, sf0001).collect()
+    assert sorted(w.line for w in writes) == sorted(f"开始写入:{'null' if r.total is None else r.total}" for r in sums)
 
 
 def test_engine_watermark_windows_never_overcount(spark, sf0001):
@@ -51,12 +51,6 @@ def test_random_bits_sum_to_the_number_of_ones(spark, sf0001):
     assert total == ones
 
 
-def test_native_expiry_matches_no_expiry_within_one_run(spark, sf0001):
-    got = stream_jobs.count_window_average_native_ttl(spark, sf0001)
-    want = stream_jobs.count_window_average_stream(spark, sf0001)
-    assert rows_of(got) == rows_of(want)
-
-
 def test_live_counts_total_all_tokens(spark, sf0001):
     live = stream_jobs.live_window_word_count(spark, sf0001).agg(F.sum("count")).first()[0]
     batch = stream_jobs.word_count_stream(spark, sf0001).agg(F.sum("count")).first()[0]

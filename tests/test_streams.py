@@ -10,7 +10,7 @@ from streamtally.operators import count_window, watermarks, wordcount
 from streamtally.schemas import KEYED_VALUES, PERSON_EVENTS, TEXT_LINES
 from streamtally.sources.tables import read_folder_stream, read_table
 from streamtally.streaming import jobs, sinks
-from streamtally.streaming.progress import total_batch_metrics
+from streamtally.streaming.progress import read_counters
 
 
 def land(table, order, folder, pieces):
@@ -36,7 +36,8 @@ def test_window_counts_over_many_batches_and_runs(spark, sf0001, scratch):
     assert len(versions) >= 3
     # A later batch rewrites only the hours its lines fall in.
     commits = f"{scratch}/out/_commits"
-    parts = [set(json.load(open(f"{commits}/{n}"))["parts"]) for n in sorted(os.listdir(commits))]
+    parts = [set(json.load(open(f"{commits}/{n}"))["parts"]) for n in sorted(os.listdir(commits))
+             if n.endswith(".json")]
     assert len(parts[-1]) < len(set().union(*parts))
 
 
@@ -50,7 +51,7 @@ def test_count_windows_across_batches_match_batch(spark, sf0001, scratch):
     got = spark.read.parquet(f"{scratch}/out")
     want = count_window.count_window_average(table, ttl_ms=50_000)
     assert rows_of(got.select("key", "window_no", "last_seq", "average")) == rows_of(want)
-    skipped = total_batch_metrics(f"{scratch}/metrics", ["skipped"])["skipped"]
+    skipped = read_counters(f"{scratch}/metrics", ["skipped"])["skipped"]
     assert skipped == table.where(F.col("value").isNull()).count()
 
 
