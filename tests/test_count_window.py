@@ -1,6 +1,5 @@
 """Count-window averages: hand-worked cases, a sequential model, batch and stream."""
 
-import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
