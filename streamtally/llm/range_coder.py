@@ -1,13 +1,14 @@
 """Adaptive context-mixing range coder for token ids.
 
 Ids are cut into blocks that start from the same fresh state and carry a
-checksum, so any block can be read alone.  The blocks of a bundle are coded
-side by side, one numpy row each: every step codes the next id of all blocks.
+checksum, so damage to one block leaves the others readable.  The blocks of a
+bundle are coded side by side: every step codes the next id of all blocks.
 
 Three predictions are mixed into one probability for each id.  The order-2 and
 order-1 predictions name the id that last followed the same two ids, or the
 same one, and weigh as much as such predictions have proved right in the block;
-order 0 spreads the rest by how often ids of a range have occurred.
+order 0 spreads the rest by how often each id occurs in the bundle, which a
+table behind the blocks tells.
 """
 
 from __future__ import annotations
@@ -19,10 +20,8 @@ import numpy as np
 BLOCK_IDS = 2048
 TOTAL = 28                              # bits of a probability
 _MIXED = (1 << TOTAL) - (1 << TOTAL - 3)  # most that orders 1 and 2 may claim
-_RANGE = 6                              # bits of an id that order 0 does not tell apart
-_GAIN = 12                              # weight of one occurrence against the even start
-_REFRESH = 64                           # ids between two updates of order 0
-_CONTEXTS = 12                          # bits of a context's slot
+_SHARES = 1 << 20                       # what order 0 divides among the ids
+_CONTEXTS = 10                          # bits of a context's slot
 
 _U = np.uint64
 _WORD = _U(32)
@@ -56,29 +55,12 @@ class _Predictor:
 class _Model:
     """The mixed distribution of the next id of every block."""
 
-    def __init__(self, blocks: int, vocabulary: int):
-        self._ranges = (vocabulary - 1 >> _RANGE) + 1
-        self._block = np.arange(blocks)
-        self._row = self._block * (self._ranges + 1)
-        self._counts = np.ones((blocks, self._ranges), np.int64)
+    def __init__(self, blocks: int, shares: np.ndarray):
+        self._below = np.append(0, np.cumsum(shares, dtype=np.int64))
+        self._whole = int(self._below[-1])
         self._one, self._two = _Predictor(blocks), _Predictor(blocks)
         self._last = np.zeros(blocks, np.int64)
         self._before = np.zeros(blocks, np.int64)
-        self._recent: list[np.ndarray] = []
-        self._refresh()
-
-    def _refresh(self) -> None:
-        if self._recent:
-            seen = np.concatenate([(ids >> _RANGE) + self._block * self._ranges for ids in self._recent])
-            self._counts += _GAIN * np.bincount(seen, minlength=self._counts.size).reshape(self._counts.shape)
-            self._recent = []
-        below = np.zeros((len(self._counts), self._ranges + 1), np.int64)
-        np.cumsum(self._counts << _RANGE, axis=1, out=below[:, 1:])
-        self._whole = int(below[0, -1])
-        # Each block's counts start where the block before ends, so that the
-        # whole is one ascending array.
-        self._start = self._block * self._whole
-        self._below = (below + self._start[:, None]).ravel()
 
     def predict(self) -> None:
         self._id2, rate2 = self._two.predict(self._before * 0x3D4D51CB + self._last)
@@ -88,10 +70,8 @@ class _Model:
         self._unit = ((1 << TOTAL) - self._mass1 - self._mass2) // self._whole
 
     def _order0(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = self._row + (ids >> _RANGE)
-        below = self._below.take(at)
-        each = self._below.take(at + 1) - below >> _RANGE
-        return self._unit * (below - self._start + (ids & (1 << _RANGE) - 1) * each), self._unit * each
+        below = self._below.take(ids)
+        return self._unit * below, self._unit * (self._below.take(ids + 1) - below)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's probability starts, and its size."""
@@ -113,12 +93,7 @@ class _Model:
         below_b = below_b + mass_a
         past_a, past_b = value >= below_a + mass_a + size_a, value >= below_b + mass_b + size_b
         plain = (value - mass_a * past_a - mass_b * past_b) // self._unit
-        plain += self._start
-        # A block's end is also the next one's start, hence the row's limit.
-        at = np.minimum(self._below.searchsorted(plain, "right") - 1, self._row + self._ranges - 1)
-        below = self._below.take(at)
-        each = self._below.take(at + 1) - below >> _RANGE
-        ids = (at - self._row << _RANGE) + (plain - below) // each
+        ids = self._below.searchsorted(plain, "right") - 1
         ids = np.where((value >= below_b) & ~past_b, second, ids)
         return np.where((value >= below_a) & ~past_a, first, ids)
 
@@ -126,9 +101,6 @@ class _Model:
         self._one.learn(ids)
         self._two.learn(ids)
         self._before, self._last = self._last, ids
-        self._recent.append(ids)
-        if len(self._recent) == _REFRESH:
-            self._refresh()
 
 
 class _Interval:
@@ -155,21 +127,29 @@ class _Interval:
         self.size[due] <<= _WORD
 
 
+def _shares(ids: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Each id's share of order 0: at least 1 if it occurs, else 0."""
+    counts = np.bincount(ids, minlength=vocabulary)
+    return np.where(counts, 1 + counts * _SHARES // len(ids), 0).astype("<u4")
+
+
 def _checksums(ids: np.ndarray) -> list[int]:
     stored = ids.astype("<u4")
     return [zlib.crc32(stored[at:at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> tuple[bytes, list[int], list[int]]:
-    """Codes ids below ``vocabulary``: the blocks' bytes in a row, the number
-    of 32-bit words of each, and the checksum of each block's ids."""
+    """Codes ids below ``vocabulary``: the blocks' bytes in a row and the table
+    of shares, the number of 32-bit words of each block, and the checksum of
+    each block's ids."""
     if not len(ids):
         return b"", [], []
     steps, blocks = min(len(ids), BLOCK_IDS), -(-len(ids) // BLOCK_IDS)
     rows = np.zeros(blocks * steps, np.int64)  # the last block is filled up with zeros
     rows[:len(ids)] = ids
     rows = np.ascontiguousarray(rows.reshape(blocks, steps).T)
-    model, interval = _Model(blocks, vocabulary), _Interval(blocks)
+    shares = _shares(rows.ravel(), vocabulary)
+    model, interval = _Model(blocks, shares), _Interval(blocks)
     words, used = np.zeros((blocks, steps + 2), "<u4"), np.zeros(blocks, np.int64)
     for row in rows:
         model.predict()
@@ -181,7 +161,8 @@ def encode(ids: np.ndarray, vocabulary: int) -> tuple[bytes, list[int], list[int
     every = np.arange(blocks)
     words[every, used], words[every, used + 1] = interval.low >> _WORD, interval.low & _LOW_WORD
     sizes = (used + 2).tolist()
-    return b"".join(words[i, :n].tobytes() for i, n in enumerate(sizes)), sizes, _checksums(ids)
+    coded = [words[i, :n].tobytes() for i, n in enumerate(sizes)]
+    return b"".join([*coded, zlib.compress(shares.tobytes())]), sizes, _checksums(ids)
 
 
 def decode(code: bytes, sizes: list[int], checksums: list[int], n_ids: int, vocabulary: int) -> np.ndarray:
@@ -190,11 +171,15 @@ def decode(code: bytes, sizes: list[int], checksums: list[int], n_ids: int, voca
         return np.zeros(0, np.uint32)
     steps, blocks = min(n_ids, BLOCK_IDS), len(sizes)
     words, at = np.zeros((blocks, steps + 2), _U), 0
-    stored = np.frombuffer(code, "<u4")
+    stored = np.frombuffer(code, "<u4", sum(sizes))
+    try:
+        shares = np.frombuffer(zlib.decompress(code[stored.nbytes:]), "<u4", vocabulary)
+    except zlib.error as error:
+        raise ValueError("damaged table of shares") from error
     for i, size in enumerate(sizes):
         words[i, :size] = stored[at:at + size]
         at += size
-    model, interval = _Model(blocks, vocabulary), _Interval(blocks)
+    model, interval = _Model(blocks, shares), _Interval(blocks)
     value, used = words[:, 0] << _WORD | words[:, 1], np.full(blocks, 2)
     rows = np.zeros((steps, blocks), np.uint32)
     for row in rows:
