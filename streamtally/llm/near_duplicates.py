@@ -2,9 +2,9 @@
 
 After Christiani and Pagh (2017): several independent trees send each document
 down paths of minwise tokens, which similar sets are likely to share.  A node
-that few documents reach compares all of them exactly; a larger one branches by
-further tokens.  Only documents that meet in some node are ever compared, and
-only links between their full sets count.
+that few documents reach compares all of them; a larger one branches by further
+tokens.  A node first compares minwise tokens, which are short, and only for
+documents that agree in enough of them the full sets; only those links count.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ LEAST_PERCENT = 75     # similarity that links two documents
 # with 1/4 ** 8, about 1 in 65,000.
 TREES = 8
 TOKENS = 24            # minwise tokens to choose paths by
+# Tokens in which two documents of a node must agree for their full sets to be
+# compared.  A pair at the threshold falls short with probability 1 in 300,000.
+AGREEING = 8
 SMALL_NODE = 4096      # documents that one task compares with each other
 BRANCHES = 2           # tokens that a larger node branches by
 DEPTH = 3              # branchings; nodes still larger are compared part by part
@@ -47,28 +50,28 @@ def _tokens(own: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Set size, a key that only equal sets share, and the minwise tokens."""
+    """Set size, a key that only equal sets share, the minwise tokens that start
+    the trees, and one byte of every minwise token as marks."""
     for batch in batches:
         sets = [np.unique(s) for s in shingles([(t or "").encode() for t in batch["text"]], WORDS)]
+        tokens = [_tokens(s) for s in sets]
         yield pd.DataFrame({
             "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "set_key": [_set_key(s) for s in sets],
-            "tokens": [_tokens(s) for s in sets]})
+            "tokens": [t[:TREES] for t in tokens], "marks": [t.astype(np.uint8).tobytes() for t in tokens]})
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
-    """``doc_id`` and ``node`` for every node whose documents are to be compared."""
-    def child(parent: F.Column, at: F.Column) -> F.Column:
-        return F.xxhash64(parent, at, F.element_at("tokens", at.cast("int") + 1))
-
-    reached = sketches.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    reached = reached.select("doc_id", "tokens", child(F.lit(0), F.col("tree")).alias("node"))
+    """``doc_id``, ``marks`` and ``node`` for every node whose documents are to
+    be compared."""
+    reached = sketches.select("doc_id", "marks", F.posexplode("tokens").alias("tree", "token"))
+    reached = reached.select("doc_id", "marks", F.xxhash64("tree", "token").alias("node"))
     chosen = None
     for depth in range(DEPTH + 1):
         # A node with the same documents as another one would only repeat it.
         same = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("same")
         sizes = staged(reached.groupBy("node").agg(F.count("*").alias("n"), same).where("n > 1"), "nodes")
         small = (sizes.where(F.col("n") <= SMALL_NODE).groupBy("n", "same").agg(F.min("node").alias("node")))
-        own = reached.select("doc_id", "node").join(small.select("node"), "node")
+        own = reached.join(small.select("node"), "node").select("doc_id", "marks", "node")
         chosen = own if chosen is None else chosen.unionByName(own)
         large = sizes.where(F.col("n") > SMALL_NODE).select("node", "n")
         if large.isEmpty():
@@ -76,14 +79,15 @@ def _nodes(sketches: DataFrame) -> DataFrame:
         reached = reached.join(large, "node")
         if depth < DEPTH:
             branch = F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch")
-            reached = reached.select("doc_id", "tokens", "node", branch)
+            reached = reached.select("doc_id", "marks", "node", branch)
             # All documents of a node go by the same tokens.
-            token = F.pmod(F.xxhash64("node") + F.col("branch"), F.lit(TOKENS))
-            reached = staged(reached.select("doc_id", "tokens", child(F.col("node"), token).alias("node")), "paths")
+            token = F.pmod(F.xxhash64("node") + F.col("branch"), F.lit(TOKENS)).cast("int")
+            child = F.xxhash64("node", token, F.substring("marks", token + 1, F.lit(1)))
+            reached = staged(reached.select("doc_id", "marks", child.alias("node")), "paths")
     parts = F.ceil(F.col("n") * 2 / SMALL_NODE).cast("int") + 1
     split = reached.withColumn("own", F.pmod(F.xxhash64("doc_id"), parts))
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return chosen.unionByName(split.select("doc_id", F.xxhash64(
+    return chosen.unionByName(split.select("doc_id", "marks", F.xxhash64(
         "node", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
 
 
@@ -107,14 +111,38 @@ def linked(sets: list[np.ndarray], least_percent: int = LEAST_PERCENT) -> np.nda
     return 100 * shared >= least_percent * (sizes[:, None] + sizes - shared)
 
 
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links every document of a node to the smallest one it reaches there."""
-    rows = rows.sort_values("doc_id", ignore_index=True)
-    links = linked([np.unique(s) for s in shingles([t.encode() for t in rows["text"]], WORDS)])
-    first, before = np.arange(len(rows)), None
+def _first_reached(links: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of links the first row that it reaches."""
+    first, before = np.arange(len(links)), None
     while before is None or (first != before).any():
         before = first
-        first = np.where(links, first, len(rows)).min(1)
+        first = np.where(links, first, len(links)).min(1)
+    return first
+
+
+def _alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Groups of each node's documents over pairs that agree in enough marks.
+    A group found in several nodes has the same number in all."""
+    for batch in batches:
+        found_ids, found_groups = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for ids, marks in zip(batch["ids"], batch["marks"]):
+            marks = np.frombuffer(b"".join(marks), np.uint8).reshape(len(ids), TOKENS)
+            agreeing = np.zeros((len(ids), len(ids)), np.uint8)
+            for mark in marks.T:
+                agreeing += mark[:, None] == mark
+            first = _first_reached(agreeing >= AGREEING)
+            members, group = np.bincount(first, minlength=len(ids)), np.zeros(len(ids), np.uint64)
+            np.add.at(group, first, mix(ids.astype(np.uint64)))
+            several = members[first] > 1
+            found_ids.append(ids[several])
+            found_groups.append(group[first[several]].view(np.int64))
+        yield pd.DataFrame({"doc_id": np.concatenate(found_ids), "alike": np.concatenate(found_groups)})
+
+
+def _compare(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links every document of a group to the smallest one it reaches there."""
+    rows = rows.sort_values("doc_id", ignore_index=True)
+    first = _first_reached(linked([np.unique(s) for s in shingles([t.encode() for t in rows["text"]], WORDS)]))
     ids = rows["doc_id"].to_numpy()
     moved = first != np.arange(len(rows))
     return pd.DataFrame({"a": ids[moved], "b": ids[first[moved]]})
@@ -131,16 +159,19 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     sketches = staged(documents.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, set_key binary, tokens array<long>"), "sketches")
+        _sketch, "doc_id long, n_shingles long, set_key binary, tokens array<long>, marks binary"),
+        "sketches")
     worded = sketches.where("n_shingles > 0 and doc_id is not null")
     # Of equal sets the smallest id stands for all; their tokens are equal too.
     sets = staged(worded.groupBy("set_key").agg(F.min_by("tokens", "doc_id").alias("tokens"),
-                                                F.min("doc_id").alias("doc_id")), "sets")
-    nodes = staged(_nodes(sets), "compared")
-    met = nodes.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+                                                F.min("marks").alias("marks"), F.min("doc_id").alias("doc_id")), "sets")
+    nodes = _nodes(sets).groupBy("node").agg(F.collect_list("doc_id").alias("ids"),
+                                             F.collect_list("marks").alias("marks"))
+    alike = nodes.mapInPandas(_alike, "doc_id long, alike long")
+    met = staged(alike.groupBy("doc_id").agg(F.collect_set("alike").alias("groups")), "compared")
     texts = (documents.where("text is not null").join(met, "doc_id")
-             .select("doc_id", "text", F.explode("nodes").alias("node")))
-    links = texts.groupBy("node").applyInPandas(_compare, "a long, b long")
+             .select("doc_id", "text", F.explode("groups").alias("alike")))
+    links = texts.groupBy("alike").applyInPandas(_compare, "a long, b long")
     found = components(links)
     named = (sets.select("set_key", "doc_id").join(found, sets["doc_id"] == found["id"], "left")
              .select("set_key", F.coalesce("component", "doc_id").alias("component_id")))
