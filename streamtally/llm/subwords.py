@@ -1,15 +1,11 @@
-"""SentencePiece vocabularies: best-scoring segmentation and its inverse.
+"""SentencePiece vocabularies: the library's ids of whole texts, and their inverse.
 
-An Aho-Corasick automaton finds all pieces of a text in one pass; at each
-position its output links name every piece that ends there, and each relaxes
-the best score up to that position (Viterbi).  Characters without a piece fall
-back to their bytes.
+The library joins neighbouring pieces in the order of their ranks.  Characters
+without a piece fall back to their bytes.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,76 +13,44 @@ import pandas as pd
 import zlib
 from pyspark.sql import DataFrame
 
-from streamtally.llm.token_ids import WordTable
-
 SPACE = "▁"  # how pieces write a space
-_FALLBACK = 10.0  # a byte scores this much below the worst piece
+_ROWS = 500   # whose ids a worker holds at a time
 
 
-class SubwordModel(WordTable):
-    """A vocabulary file with byte fallback, for encoding and decoding."""
+class SubwordModel:
+    """A vocabulary file with byte fallback that takes texts as they are, for
+    encoding and decoding."""
 
     def __init__(self, path: str):
-        import ahocorasick
         from sentencepiece import SentencePieceProcessor
-
-        file = SentencePieceProcessor(model_file=path)
-        ids = range(file.get_piece_size())
-        self._byte_ids = [0] * 256
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+        with open(path, "rb") as file:
+            vocabulary = ModelProto.FromString(file.read())
+        # A text is encoded in parts, and only the first gets a space put before it.
+        vocabulary.normalizer_spec.add_dummy_prefix = False
+        self._file = SentencePieceProcessor(model_proto=vocabulary.SerializeToString())
+        ids = range(self._file.get_piece_size())
         self._bytes = [b""] * len(ids)
-        self._pieces = ahocorasick.Automaton()
-        texts, worst = [], 0.0
+        byte_ids = {}
         for i in ids:
-            piece = file.id_to_piece(i)
-            if file.is_byte(i):
+            piece = self._file.id_to_piece(i)
+            if self._file.is_byte(i):
                 value = int(piece[1:-1], 16)
-                self._byte_ids[value], self._bytes[i] = i, bytes([value])
-            elif not (file.is_control(i) or file.is_unknown(i) or file.is_unused(i)):
-                texts.append(piece)
-                worst = min(worst, file.get_score(i))
-                self._pieces.add_word(piece, (len(piece), file.get_score(i), i))
+                byte_ids[value], self._bytes[i] = i, bytes([value])
+            elif not (self._file.is_control(i) or self._file.is_unknown(i) or self._file.is_unused(i)):
                 self._bytes[i] = piece.replace(SPACE, " ").encode()
-        self._pieces.make_automaton()
-        self._byte_score = worst - _FALLBACK
-        # No piece goes on past a word's end or over a line break, so that the
-        # best segmentation of a text is that of its words in a row.
-        crossing = re.compile(f"[^{SPACE}]{SPACE}|.\n|\n.", re.S)
-        apart = not any(crossing.search(t) for t in texts)
-        super().__init__(re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else ".+", re.S))
+        self._mark = [byte_ids[b] for b in SPACE.encode()]
 
     def encode(self, text: str | None) -> np.ndarray:
-        """The ids of one whole text; a null or empty text has none."""
-        if not text:
-            return np.zeros(0, np.uint32)
-        # The mark itself may occur in a text; it is kept apart as a private
-        # character, which no piece has, and so goes to bytes.
-        text = text.replace(SPACE, "\U0010fffe").replace(" ", SPACE)
-        return super().encode(SPACE + text)
-
-    def _encode_word(self, word: str) -> bytes:
-        best, back, reached = [0.0], [(0, -1)], 0
-
-        def reach(end: int) -> None:
-            for at in range(len(best) - 1, end):
-                n_bytes = len(self._own_bytes(word[at]))
-                best.append(best[at] + n_bytes * self._byte_score)
-                back.append((at, -1))
-
-        for last, (length, score, i) in self._pieces.iter(word):
-            reach(last + 1)
-            if best[last + 1 - length] + score > best[last + 1]:
-                best[last + 1], back[last + 1] = best[last + 1 - length] + score, (last + 1 - length, i)
-        reach(len(word))
-        found, at = [], len(word)
-        while at:
-            start, i = back[at]
-            found.append([i] if i >= 0 else [self._byte_ids[b] for b in self._own_bytes(word[start])])
-            at = start
-        return array("I", [i for ids in reversed(found) for i in ids]).tobytes()
-
-    @staticmethod
-    def _own_bytes(char: str) -> bytes:
-        return (SPACE if char == "\U0010fffe" else char).encode()
+        """The ids of one whole text; a null or empty text has none.  The mark
+        for spaces, where a text itself has it, goes to bytes: the library would
+        make it a space."""
+        ids = []
+        for k, part in enumerate((" " + text).split(SPACE) if text else ()):
+            ids += self._mark if k else ()
+            ids += self._file.encode(part)
+        return np.array(ids, np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, without the space put before its first word."""
@@ -108,7 +72,7 @@ def encoded(documents: DataFrame, vocabulary: str) -> DataFrame:
     them next to that of the text itself.  A null text has no ids."""
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = model(vocabulary)
-        for batch in batches:
+        for batch in (b[k:k + _ROWS] for b in batches for k in range(0, len(b), _ROWS)):
             ids = [pieces.encode(text) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "ids": [i.astype(np.int32) for i in ids],

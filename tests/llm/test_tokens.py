@@ -4,7 +4,9 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from streamtally.llm import packing, range_coder, subwords, token_files
@@ -94,26 +96,19 @@ def test_long_documents_are_cut_and_null_texts_kept(spark):
     assert packing.packed_documents(docs.limit(0), path("word_bpe_49k.json")).count() == 0
 
 
-def test_subwords_find_the_best_segmentation_and_decode_exactly():
-    model = subwords.model(path("piece_bpe_32k.model"))
-    pieces = {p: v for p, v in ((p, model._pieces.get(p)) for p in model._pieces.keys())}
-
-    def best(word):
-        scores = [0.0]
-        for end in range(1, len(word) + 1):
-            n_bytes = len(model._own_bytes(word[end - 1]))
-            options = [scores[end - 1] + n_bytes * model._byte_score]
-            options += [scores[a] + pieces[word[a:end]][1] for a in range(end) if word[a:end] in pieces]
-            scores.append(max(options))
-        return scores[-1]
-
-    by_id = {i: score for _, score, i in pieces.values()}
-    for text in TEXTS:
+def test_subwords_equal_those_of_the_library_and_decode_exactly(sf001):
+    model, library = subwords.model(path("piece_bpe_32k.model")), SentencePieceProcessor(model_file=path("piece_bpe_32k.model"))
+    assert [library.id_to_piece(i) for i in model.encode("The").tolist()] == ["▁The"]
+    documents = pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist()[:2000]
+    for text in TEXTS + documents:
         ids = model.encode(text)
         assert model.decode(ids) == (text or "")
-        if text:
-            whole = subwords.SPACE + text.replace(subwords.SPACE, "\U0010fffe").replace(" ", subwords.SPACE)
-            assert sum(by_id.get(i, model._byte_score) for i in ids.tolist()) == pytest.approx(best(whole))
+        if subwords.SPACE not in (text or ""):
+            assert ids.tolist() == library.encode(text or ""), text
+    # The library takes the mark for a space; here it stays apart.
+    assert [library.id_to_piece(i) for i in model.encode("a▁b \U0010fffe").tolist()] == [
+        "▁a", "<0xE2>", "<0x96>", "<0x81>", "b", "▁", "<0xF4>", "<0x8F>", "<0xBF>", "<0xBE>"]
+    assert model.decode(model.encode("a▁b \U0010fffe")) == "a▁b \U0010fffe"
 
 
 def test_subwords_of_all_rows(spark):
