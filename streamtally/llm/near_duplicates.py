@@ -22,10 +22,10 @@ from streamtally.llm.staging import staged
 
 WORDS = 5              # of a shingle
 LEAST_PERCENT = 75     # similarity that links two documents
-# A pair at the threshold misses one tree with probability 1/4, so all of them
-# with 1/4 ** 8, about 1 in 65,000.
-TREES = 8
-TOKENS = 24            # minwise tokens to choose paths by
+# A pair at the threshold misses one tree with probability 1/4, and 0.325 if its
+# nodes branch three times; so all of them with 0.325 ** 10, about 1 in 76,000.
+TREES = 10
+TOKENS = 24            # minwise tokens to compare before the full sets
 # Tokens in which two documents of a node must agree for their full sets to be
 # compared.  A pair at the threshold falls short with probability 1 in 300,000.
 AGREEING = 8
@@ -34,7 +34,10 @@ BRANCHES = 2           # tokens that a larger node branches by
 DEPTH = 3              # branchings; nodes still larger are compared part by part
 _COLUMNS = 2048        # shingles compared at a time
 
-_SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64))
+# Every branch of every tree goes by a minwise token of its own, so that what one
+# path misses says nothing about the others.
+_STEPS = sum(BRANCHES ** depth for depth in range(1, DEPTH + 1))
+_SEEDS = mix(np.arange(1, TOKENS + TREES * _STEPS + 1, dtype=np.uint64))
 _ORDER = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -46,25 +49,29 @@ def _tokens(own: np.ndarray) -> np.ndarray:
     """For each of several orders of all shingles, the first one of the set."""
     if not len(own):
         return np.zeros(0, np.int64)
-    return np.array([((own ^ seed) * _ORDER).min() for seed in _SEEDS]).view(np.int64)
+    parts = (own[k:k + _COLUMNS] for k in range(0, len(own), _COLUMNS))
+    return np.min([((part ^ _SEEDS[:, None]) * _ORDER).min(1) for part in parts], 0).view(np.int64)
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Set size, a key that only equal sets share, the minwise tokens that start
-    the trees, and one byte of every minwise token as marks."""
+    the trees, and one byte of each other token: marks to compare, steps to branch by."""
     for batch in batches:
         sets = [np.unique(s) for s in shingles([(t or "").encode() for t in batch["text"]], WORDS)]
         tokens = [_tokens(s) for s in sets]
         yield pd.DataFrame({
             "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "set_key": [_set_key(s) for s in sets],
-            "tokens": [t[:TREES] for t in tokens], "marks": [t.astype(np.uint8).tobytes() for t in tokens]})
+            "tokens": [t[:TREES] for t in tokens], "marks": [t[:TOKENS].astype(np.uint8).tobytes() for t in tokens],
+            "steps": [t[TOKENS:].astype(np.uint8).tobytes() for t in tokens]})
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
     """``doc_id``, ``marks`` and ``node`` for every node whose documents are to
     be compared."""
-    reached = sketches.select("doc_id", "marks", F.posexplode("tokens").alias("tree", "token"))
-    reached = reached.select("doc_id", "marks", F.xxhash64("tree", "token").alias("node"))
+    reached = sketches.select("doc_id", "marks", "steps", F.posexplode("tokens").alias("tree", "token"))
+    steps = F.substring("steps", F.col("tree") * _STEPS + 1, F.lit(_STEPS)).alias("steps")
+    # Places in a tree are numbered from its root, 0, level by level.
+    reached = reached.select("doc_id", "marks", steps, F.lit(0).alias("place"), F.xxhash64("tree", "token").alias("node"))
     chosen = None
     for depth in range(DEPTH + 1):
         # A node with the same documents as another one would only repeat it.
@@ -78,12 +85,11 @@ def _nodes(sketches: DataFrame) -> DataFrame:
             return chosen
         reached = reached.join(large, "node")
         if depth < DEPTH:
-            branch = F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch")
-            reached = reached.select("doc_id", "marks", "node", branch)
-            # All documents of a node go by the same tokens.
-            token = F.pmod(F.xxhash64("node") + F.col("branch"), F.lit(TOKENS)).cast("int")
-            child = F.xxhash64("node", token, F.substring("marks", token + 1, F.lit(1)))
-            reached = staged(reached.select("doc_id", "marks", child.alias("node")), "paths")
+            branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch")
+            reached = reached.select("doc_id", "marks", "steps", "node", "place", branch)
+            place = F.col("place") * BRANCHES + F.col("branch")
+            child = F.xxhash64("node", place, F.substring("steps", place, F.lit(1)))
+            reached = staged(reached.select("doc_id", "marks", "steps", place.alias("place"), child.alias("node")), "paths")
     parts = F.ceil(F.col("n") * 2 / SMALL_NODE).cast("int") + 1
     split = reached.withColumn("own", F.pmod(F.xxhash64("doc_id"), parts))
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -159,12 +165,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     documents = documents.select("doc_id", "text")
     sketches = staged(documents.mapInPandas(
-        _sketch, "doc_id long, n_shingles long, set_key binary, tokens array<long>, marks binary"),
+        _sketch, "doc_id long, n_shingles long, set_key binary, tokens array<long>, marks binary, steps binary"),
         "sketches")
     worded = sketches.where("n_shingles > 0 and doc_id is not null")
     # Of equal sets the smallest id stands for all; their tokens are equal too.
     sets = staged(worded.groupBy("set_key").agg(F.min_by("tokens", "doc_id").alias("tokens"),
-                                                F.min("marks").alias("marks"), F.min("doc_id").alias("doc_id")), "sets")
+                                                F.min("marks").alias("marks"), F.min("steps").alias("steps"),
+                                                F.min("doc_id").alias("doc_id")), "sets")
     nodes = _nodes(sets).groupBy("node").agg(F.collect_list("doc_id").alias("ids"),
                                              F.collect_list("marks").alias("marks"))
     alike = nodes.mapInPandas(_alike, "doc_id long, alike long")

@@ -56,6 +56,17 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, small_node):
     assert near_duplicates.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_pairs_at_the_threshold_meet_after_all_branchings(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 1)
+    # Made up for the test: 60 of a pair's 80 shingles are in both texts.
+    rows = []
+    for i in range(0, 8000, 2):
+        shared = " ".join(f"w{i}x{k}" for k in range(64))
+        rows += [(i + j, shared + "".join(f" v{i + j}x{k}" for k in range(10))) for j in (0, 1)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
 def test_components_of_chains_and_repeated_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(50, 60), (60, 50), (70, 70)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()
