@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.operators.ordered import Scan, ordered_scan
+from streamtally.operators.ranks import medians
+from streamtally.session import shared_dir
 
 DEFAULT_DELAY_MS = 3000
 DEFAULT_BUCKET_IDS = 1 << 17
@@ -128,3 +130,42 @@ def watermark(events: DataFrame, policy: str = "periodic", delay_ms: int = DEFAU
     if policy == "punctuated":
         return punctuated_watermark(events, **kw)
     raise ValueError(f"unknown watermark policy {policy}")
+
+
+CANDIDATES = [*[("periodic", delay) for delay in (0, 1000, 3000, 10_000, 60_000, 600_000)], ("punctuated", None)]
+
+
+def policy_report(events: DataFrame, candidates: list[tuple[str, int | None]] | None = None,
+                  bucket_span: int = DEFAULT_BUCKET_IDS) -> DataFrame:
+    """What each policy and delay would do to recorded events: ``policy,
+    delay_ms, n_events, n_late, median_hold_ms``.
+
+    ``median_hold_ms`` is how far the watermark trails ``ingest_ts``.  All
+    candidates are judged in one scan: a delay shifts every hold of a policy by
+    the same amount, and an event is late if the undelayed watermark was ahead
+    of it by the delay or more.
+    """
+    candidates = candidates or CANDIDATES
+    spark, zero, ingest = events.sparkSession, F.lit(0).cast("long"), F.unix_millis("ingest_ts")
+    delays = sorted({delay or 0 for _, delay in candidates})
+    seen = F.when(F.col("_n_before") > 0, F.greatest(zero, "_max_before"))
+    judged = watermark_scan(events, bucket_span=bucket_span).select("ts_ms", F.explode(F.array(
+        F.struct(F.lit("periodic").alias("policy"), (ingest - F.greatest(zero, "_max_upto")).alias("hold"),
+                 (seen - F.col("ts_ms")).alias("ahead")),
+        F.struct(F.lit("punctuated").alias("policy"), (ingest - F.col("_punct_upto")).alias("hold"),
+                 (F.col("_punct_before") - F.col("ts_ms")).alias("ahead")))).alias("p")).select("ts_ms", "p.*")
+    shared_dir(spark)
+    counts = judged.groupBy("policy", "hold").agg(
+        F.count(F.lit(1)).alias("n"), F.count("ts_ms").alias("n_events"),
+        *[F.count_if(F.col("ahead") >= d).alias(f"late_{d}") for d in delays]).checkpoint()
+    totals = counts.groupBy("policy").agg(
+        F.sum("n_events").alias("n_events"),
+        F.map_from_arrays(F.array(*[F.lit(d).cast("long") for d in delays]),
+                          F.array(*[F.sum(f"late_{d}") for d in delays])).alias("late"))
+    holds = medians(counts.where("hold is not null"), "policy", "hold", "n")
+    delay = F.coalesce("delay_ms", zero)
+    return (spark.createDataFrame(candidates, "policy string, delay_ms bigint")
+            .join(totals, "policy", "left").join(holds, "policy", "left")
+            .select("policy", "delay_ms", F.coalesce("n_events", zero).alias("n_events"),
+                    F.coalesce(F.col("late")[delay], zero).alias("n_late"),
+                    (F.col("median") + delay).alias("median_hold_ms")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.records import event_text
 from streamtally.functions.timecols import epoch_ms, ms_to_ts, now_ms, window_start_of_ms
-from streamtally.operators import sketches, watermarks
+from streamtally.operators import corrections, sketches, watermarks
 from streamtally.operators.ordered import Scan, ordered_scan
 from streamtally.session import job_dir
 from streamtally.sources.tables import read_table
@@ -89,6 +89,25 @@ def event_time_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("window_start", "name").agg(F.count(F.lit(1)).alias("events")))
 
 
+def late_event_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the on-time window counts, bring them up to date with the late
+    events, and return every count that changed."""
+    folder = job_dir(spark, "window_corrections")
+    marked = watermarks.periodic_watermark(_events(spark, tables_dir), DELAY_MS).where("ts_ms is not null")
+    counts = marked.groupBy(window_start_of_ms("ts_ms", WINDOW_MS).alias("window_start"), "name").agg(
+        F.count_if(~F.col("is_late")).alias("events"), F.count_if("is_late").alias("late"))
+    counts.write.parquet(f"{folder}/counts")
+    counts = spark.read.schema(counts.schema).parquet(f"{folder}/counts")
+    corrections.publish(counts.where("events > 0").drop("late"), f"{folder}/windows")
+    return corrections.correct(f"{folder}/windows", counts.where("late > 0"), f"{folder}/changes")
+
+
+def watermark_policy_report(spark: SparkSession, tables_dir: str,
+                            candidates: list[tuple[str, int | None]] | None = None) -> DataFrame:
+    """How many events each watermark policy and delay leaves late, and how long it holds results back."""
+    return watermarks.policy_report(_events(spark, tables_dir), candidates)
+
+
 def approx_event_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per split: rows with an event time, and the median and p99 of ingest lag."""
     ev = _events(spark, tables_dir).where(F.col("ts_ms").isNotNull())

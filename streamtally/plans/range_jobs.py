@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.timecols import window_start
+from streamtally.operators.intervals import merged_ranges
 from streamtally.session import job_dir
 from streamtally.sources.ranges import range_values
 from streamtally.sources.tables import read_table
@@ -50,3 +51,8 @@ def range_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
             .groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("n_values"),
                  F.sum(F.col("value").cast("decimal(38,0)")).alias("total")))
+
+
+def merged_range_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest ranges that serve all requests, and how many reads merging saves."""
+    return merged_ranges(_requests(spark, tables_dir))

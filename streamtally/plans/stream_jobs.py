@@ -6,22 +6,20 @@ the shared folder, and returns what the sink holds afterwards.
 
 from __future__ import annotations
 
-import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamtally.operators import sessions
 from streamtally.plans import event_jobs
 from streamtally.schemas import INT_RECORDS, KEYED_VALUES, PERSON_EVENTS, TEXT_LINES, ddl
 from streamtally.session import job_dir
 from streamtally.sources.range_stream import SOURCE_NAME, RangeRunSource, run_values
 from streamtally.sources.tables import read_table, read_table_stream, table_path
 from streamtally.streaming import fsio, jobs, progress, sinks
+from streamtally.streaming.partials import read_partials, read_sums
 from streamtally.streaming.runner import run_available
-from streamtally.streaming.sinks import read_upserted
-
-log = logging.getLogger(__name__)
 
 TTL_MS = 50_000
 RANDOM_SEED = 42
@@ -41,30 +39,30 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Running count of every word over the text stream, kept in checkpointed state."""
+    """Count of every word over the text stream, each micro-batch adding its own."""
     ckpt, target = _folders(spark, "word_count_stream")
     jobs.word_counts_to_table(_stream(spark, tables_dir, "text_lines"), ckpt, target)
-    return read_upserted(spark, target, "word string, count bigint").select("word", "count")
+    return read_sums(spark, target, "word string, count bigint", ["count"])
 
 
 def window_word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming word count per 5-second window of arrival time, written to a keyed table."""
+    """Streaming word count per 5-second window of arrival time, added up over micro-batches."""
     ckpt, target = _folders(spark, "window_word_count")
     jobs.word_counts_to_table(_stream(spark, tables_dir, "text_lines"), ckpt, target,
                               window_ms=jobs.WINDOW_MS)
-    return read_upserted(spark, target, WINDOW_COUNT_SCHEMA).select("window_start", "word", "count")
+    return read_sums(spark, target, WINDOW_COUNT_SCHEMA, ["count"])
 
 
 def window_word_count_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window word counts upserted per micro-batch by (window_start, word)."""
+    """Word counts per window and word, which grow with every micro-batch."""
     return window_word_count_job(spark, tables_dir)
 
 
 def window_all_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The global 5-second window sum of the integer stream, kept per window in a keyed table."""
+    """The global 5-second window sum of the integer stream."""
     ckpt, target = _folders(spark, "window_all_sum_stream")
     jobs.window_sums_to_table(_stream(spark, tables_dir, "int_records"), ckpt, target, "emit_ts")
-    return read_upserted(spark, target, "window_start timestamp, total bigint").select("window_start", "total")
+    return read_sums(spark, target, "window_start timestamp, total bigint", ["total"])
 
 
 def keyed_window_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,8 +70,8 @@ def keyed_window_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     ckpt, target = _folders(spark, "keyed_window_sum_stream")
     jobs.window_sums_to_table(_stream(spark, tables_dir, "keyed_values"), ckpt, target, "arrival_ts",
                               keys=("key",), count_col="n_values")
-    return read_upserted(spark, target, "key bigint, window_start timestamp, n_values bigint, total bigint").select(
-        "key", "window_start", "n_values", "total")
+    return read_sums(spark, target, "key bigint, window_start timestamp, n_values bigint, total bigint",
+                     ["n_values", "total"])
 
 
 def live_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,8 +81,7 @@ def live_window_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.live_window_counts(_stream(spark, tables_dir, "text_lines"), ckpt, target)
     # The last window closes at most its own length after the run.
     time.sleep(jobs.WINDOW_MS / 1000)
-    return jobs.closed_windows(read_upserted(spark, target, WINDOW_COUNT_SCHEMA), time.time_ns() // 1_000_000).select(
-        "window_start", "word", "count")
+    return jobs.closed_windows(read_sums(spark, target, WINDOW_COUNT_SCHEMA, ["count"]), time.time_ns() // 1_000_000)
 
 
 def _ingest(spark: SparkSession, tables_dir: str, name: str, required: str, id_col: str,
@@ -110,10 +107,10 @@ def ingest_person_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def counted_passthrough_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every integer record unchanged, with a whole-run record counter."""
+    """Every integer record unchanged; prints the job's record counter when it ends."""
     ckpt, target = _folders(spark, "counted_passthrough")
     totals = jobs.counted_passthrough(_stream(spark, tables_dir, "int_records"), ckpt, target)
-    log.info("records counter: %d", totals["records"])
+    print(f"records: {totals['records']}")
     return sinks.read_appended(spark, target, ddl(INT_RECORDS))
 
 
@@ -180,12 +177,11 @@ def _count_windows(spark: SparkSession, tables_dir: str, name: str, ttl_ms, wall
                    with_metrics: bool = False) -> DataFrame:
     base = job_dir(spark, name)
     metrics = f"{base}/metrics" if with_metrics else None
-    jobs.count_windows_to_sink(read_table_stream(spark, tables_dir, "keyed_values"), f"{base}/checkpoint",
+    jobs.count_windows_to_sink(_stream(spark, tables_dir, "keyed_values"), f"{base}/checkpoint",
                                f"{base}/sink", ttl_ms, metrics, wall_clock_ttl_ms=wall_clock_ttl_ms)
     if metrics is not None:
-        log.info("rows skipped for a null value: %d", progress.read_counters(metrics, ["skipped"])["skipped"])
-    return jobs.read_sink(spark, f"{base}/sink", "key bigint, window_no bigint, last_seq bigint, average bigint"
-                          ).select("key", "window_no", "last_seq", "average")
+        print(f"skipped: {progress.read_counters(metrics, ['skipped'])['skipped']}")
+    return jobs.counted_windows(spark, f"{base}/sink")
 
 
 def count_window_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,7 +190,7 @@ def count_window_average_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def count_window_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming count-window average with 50 s expiry by arrival gaps; counts skipped nulls."""
+    """Streaming count-window average with 50 s expiry by arrival gaps; prints how many nulls it skipped."""
     return _count_windows(spark, tables_dir, "count_window_job", TTL_MS, with_metrics=True)
 
 
@@ -203,40 +199,55 @@ def count_window_average_native_ttl(spark: SparkSession, tables_dir: str) -> Dat
     return _count_windows(spark, tables_dir, "count_window_native_ttl", None, wall_clock_ttl_ms=TTL_MS)
 
 
+def _marked(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ckpt, target = _folders(spark, name)
+    jobs.watermarks_to_sink(_stream(spark, tables_dir, "person_events"), ckpt, target)
+    return jobs.marked_events(spark, target)
+
+
 def watermark_punctuated_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming punctuated watermark per split, carried between micro-batches."""
-    ckpt, target = _folders(spark, "punctuated_stream")
-    jobs.watermarks_to_sink(read_table_stream(spark, tables_dir, "person_events"), ckpt, target)
-    out = jobs.read_sink(spark, target, "event_id bigint, split_id int, ts_ms bigint, punctuated_ms bigint, "
-                                        "is_late_punctuated boolean")
-    return out.select("event_id", "split_id", "ts_ms", "punctuated_ms",
-                      F.col("is_late_punctuated").alias("is_late"))
+    return _marked(spark, tables_dir, "punctuated_stream").select(
+        "event_id", "split_id", "ts_ms", "punctuated_ms", F.col("is_late_punctuated").alias("is_late"))
 
 
 def watermark_periodic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming periodic watermark (3 s behind the largest event time) per split, with late flags.
-
-    The largest time per split is carried between micro-batches, so the
-    result equals ``watermark_periodic`` when the files land in event order.
-    """
-    ckpt, target = _folders(spark, "periodic_stream")
-    jobs.watermarks_to_sink(read_table_stream(spark, tables_dir, "person_events"), ckpt, target)
-    out = jobs.read_sink(spark, target, "event_id bigint, split_id int, ts_ms bigint, periodic_ms bigint, "
-                                        "is_late boolean")
-    return out.select("event_id", "split_id", "ts_ms", "periodic_ms", "is_late")
+    """Streaming periodic watermark (3 s behind the largest event time) per split, with late flags."""
+    return _marked(spark, tables_dir, "periodic_stream").select(
+        "event_id", "split_id", "ts_ms", "periodic_ms", "is_late")
 
 
 def late_event_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per name, events and late events against the periodic 3 s watermark of their split, as a stream.
+    """Per name, events and late events against the periodic 3 s watermark of their split, as a stream."""
+    return _marked(spark, tables_dir, "late_event_counts_stream").groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_if("is_late").alias("n_late"))
 
-    The watermark carry per split and the per-name counts are kept between
-    micro-batches; after the whole input is read the table equals
-    ``late_event_counts``.
-    """
-    ckpt, target = _folders(spark, "late_event_counts_stream")
-    jobs.late_counts_to_table(read_table_stream(spark, tables_dir, "person_events"), ckpt, target)
-    return read_upserted(spark, target, "name string, n_events bigint, n_late bigint").select(
-        "name", "n_events", "n_late")
+
+def key_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's sessions: stretches of values without 50 seconds of silence."""
+    ckpt, target = _folders(spark, "key_sessions")
+    jobs.key_sessions_to_table(_stream(spark, tables_dir, "keyed_values"), ckpt, target, TTL_MS)
+    return sessions.joined(read_partials(spark, target, sessions.SLOTS), TTL_MS)
+
+
+def latest_value_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A table of every key's current value, the one its producer sent last."""
+    ckpt, target = _folders(spark, "latest_values")
+    return jobs.latest_values_to_table(_stream(spark, tables_dir, "keyed_values"), ckpt, target).read(spark)
+
+
+AUDITED = {"text_lines": ("line", "line_id", "arrival_ts"), "keyed_values": ("value", "seq", "arrival_ts"),
+           "person_events": ("ts_ms", "event_id", "ingest_ts"), "int_records": ("value", "seq", "emit_ts")}
+
+
+def ingest_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every delivered record: the ingest counters of four streams."""
+    counted = []
+    for name, (payload, record_id, arrival) in AUDITED.items():
+        ckpt, target = _folders(spark, f"audit_{name}")
+        totals = jobs.ingest_clean(_stream(spark, tables_dir, name), payload, record_id, arrival, ckpt, target)
+        counted += [(name, counter, total) for counter, total in totals.items()]
+    return spark.createDataFrame(counted, "stream string, counter string, total bigint")
 
 
 def event_time_window_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,14 +59,10 @@ def list_names(path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(where))
 
 
-def tree_bytes(paths: list[str]) -> int:
-    """Total size of the files under the given folders (listing only, no data read)."""
-    total = 0
-    for path in paths:
-        _, filesystem, where = _open(path)
-        if filesystem.exists(where):
-            total += filesystem.getContentSummary(where).getLength()
-    return total
+def remove(path: str) -> None:
+    """Delete a file or folder that the caller wrote in this run."""
+    _, filesystem, where = _open(path)
+    filesystem.delete(where, True)
 
 
 def read_json(path: str) -> dict:

@@ -7,16 +7,20 @@ new input: state, offsets and sink contents carry over.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamtally.functions import text
 from streamtally.functions.randomness import random_below
 from streamtally.functions.text import pair_text, value_text
 from streamtally.functions.timecols import window_start
-from streamtally.operators import count_window, routing, watermarks, windows, wordcount
+from streamtally.operators import count_window, routing, sessions, watermarks, windows, wordcount
 from streamtally.operators.metrics import long_sum, record_count
-from streamtally.streaming import carried, fsio, sinks
+from streamtally.streaming import fsio, sinks
+from streamtally.streaming.in_order import READ_AT, CountWindows, InOrder, SplitWatermarks, read_in_order
+from streamtally.streaming.partials import BatchPartials, read_sums
 from streamtally.streaming.runner import run_available
+from streamtally.streaming.snapshots import Snapshots
 
 WINDOW_MS = 5000
 SINK_PREFIX = "开始写入:"  # the custom sink's line prefix, "start writing:"
@@ -24,39 +28,23 @@ SINK_PREFIX = "开始写入:"  # the custom sink's line prefix, "start writing:"
 
 def word_counts_to_table(lines: DataFrame, checkpoint: str, target: str,
                          window_ms: int | None = None, ts_col: str = "arrival_ts") -> None:
-    """Running word counts (per window when ``window_ms`` is set), upserted per batch.
-
-    Plain word counts keep one running count per word in checkpointed state
-    (update mode), bounded by the vocabulary.  Windowed counts take no
-    watermark, so a late line still counts in its window and no window ever
-    closes; rather than keep every (window, word) forever in the state
-    store, each micro-batch counts its own lines and adds them into the
-    table, which holds the running totals (``AdditiveUpsert``).
-    """
-    if window_ms is None:
-        counts, keys = wordcount.count_words(lines), ["word"]
-        upsert = sinks.VersionedUpsert(target, keys, sinks.hash_bucket(keys))
-        writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
-    else:
-        # Lines arrive roughly in time order, so a batch touches the latest hours only.
-        upsert = sinks.AdditiveUpsert(
-            target, ["window_start", "word"], ["count"],
-            lambda batch: wordcount.window_word_counts(batch, ts_col, window_ms),
-            sinks.hour_of("window_start"))
-        writer = lines.writeStream.foreachBatch(upsert)
-    run_available(writer, checkpoint)
+    """Word counts (per window when ``window_ms`` is set) of every micro-batch;
+    ``read_sums`` adds them up, so a late line still counts in its window."""
+    def count(batch: DataFrame) -> DataFrame:
+        if window_ms is None:
+            return wordcount.count_words(batch)
+        return wordcount.window_word_counts(batch, ts_col, window_ms)
+
+    run_available(lines.writeStream.foreachBatch(BatchPartials(target, count)), checkpoint)
 
 
 def window_sums_to_table(stream: DataFrame, checkpoint: str, target: str, ts_col: str, value_col: str = "value",
                          keys: tuple[str, ...] = (), window_ms: int = WINDOW_MS,
                          count_col: str | None = None) -> None:
-    """Tumbling-window sums (per key when given), added into a keyed table per micro-batch."""
-    measures = [*([count_col] if count_col else []), "total"]
-    upsert = sinks.AdditiveUpsert(
-        target, [*keys, "window_start"], measures,
-        lambda batch: windows.tumbling_sum(batch, ts_col, value_col, window_ms, keys=keys, count_col=count_col),
-        sinks.hour_of("window_start"))
-    run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
+    """Tumbling-window sums (per key when given) of every micro-batch, for ``read_sums``."""
+    partials = BatchPartials(target, lambda batch: windows.tumbling_sum(batch, ts_col, value_col, window_ms, keys=keys,
+                                                                        count_col=count_col))
+    run_available(stream.writeStream.foreachBatch(partials), checkpoint)
 
 
 def live_window_counts(lines: DataFrame, checkpoint: str, target: str, window_ms: int = WINDOW_MS) -> None:
@@ -65,12 +53,51 @@ def live_window_counts(lines: DataFrame, checkpoint: str, target: str, window_ms
     The stamp is taken on the stream, where it is the micro-batch's time from
     the offset log, so a replayed batch lands in the same windows.
     """
-    stamped = lines.withColumn("read_ts", F.current_timestamp())
-    writer = stamped.writeStream.foreachBatch(
-        sinks.AdditiveUpsert(target, ["window_start", "word"], ["count"],
-                             lambda batch: wordcount.window_word_counts(batch, "read_ts", window_ms),
-                             sinks.hour_of("window_start")))
-    run_available(writer, checkpoint)
+    word_counts_to_table(lines.withColumn("read_ts", F.current_timestamp()), checkpoint, target, window_ms, "read_ts")
+
+
+def trending_words(lines: DataFrame, checkpoint: str, target: str, k: int = 10, window: str = "5 seconds") -> None:
+    """The ``k`` most frequent words of each window, published once as it closes.
+
+    The stream must come in order of ``arrival_ts``: a window closes when a
+    line at or after its end is read.  The state holds the open windows only.
+    Ties go to the smaller word.
+    """
+    # An outer explode keeps lines without words, whose time closes windows too.
+    tokens = lines.withWatermark("arrival_ts", "0 seconds").select(
+        "arrival_ts", F.explode_outer(text.tokens("line")).alias("word"))
+    counts = tokens.groupBy(F.window("arrival_ts", window).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+
+    def best(closed: DataFrame) -> DataFrame:
+        order = Window.partitionBy("window_start").orderBy(F.desc("count"), "word")
+        return (closed.where("word is not null").select(F.col("w.start").alias("window_start"), "word", "count")
+                .select("window_start", F.row_number().over(order).alias("rank"), "word", "count")
+                .where(F.col("rank") <= k))
+
+    run_available(counts.writeStream.outputMode("append").foreachBatch(BatchPartials(target, best)), checkpoint)
+
+
+def key_sessions_to_table(pairs: DataFrame, checkpoint: str, target: str, gap_ms: int) -> None:
+    """Every micro-batch's part of the keys' sessions, for ``sessions.joined``."""
+    partials = BatchPartials(target, lambda batch: sessions.slots(batch, gap_ms))
+    run_available(pairs.writeStream.foreachBatch(partials), checkpoint)
+
+
+def latest_values_to_table(pairs: DataFrame, checkpoint: str, target: str) -> Snapshots:
+    """Keep each key's value of the largest ``seq``, whatever order the pairs come in.
+
+    Every micro-batch brings the table up to date by key.  Null values change nothing.
+    """
+    table = Snapshots(target, "key bigint, value bigint, seq bigint, arrival_ts timestamp")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        news = batch.where("value is not null").select("key", "value", "seq", "arrival_ts")
+        newest = F.max_by(F.struct("value", "seq", "arrival_ts"), "seq").alias("n")
+        both = table.read(batch.sparkSession, batch_id).unionByName(news)
+        table.write(both.groupBy("key").agg(newest).select("key", "n.*"), batch_id)
+
+    run_available(pairs.writeStream.foreachBatch(merge), checkpoint)
+    return table
 
 
 def closed_windows(counts: DataFrame, now_ms: int, window_ms: int = WINDOW_MS) -> DataFrame:
@@ -79,10 +106,12 @@ def closed_windows(counts: DataFrame, now_ms: int, window_ms: int = WINDOW_MS) -
 
 
 def ingest_clean(stream: DataFrame, required_col: str, id_col: str, arrival: str,
-                 checkpoint: str, target: str) -> None:
+                 checkpoint: str, target: str) -> dict[str, int]:
     """Split a stream into clean rows (one per id, under ``clean``) and rows
-    without their required value (all of them, under ``quarantine``)."""
+    without their required value (all of them, under ``quarantine``).  Returns
+    the named counters of all runs, which account for every row."""
     run_available(stream.writeStream.foreachBatch(sinks.CleanRows(target, required_col, id_col, arrival)), checkpoint)
+    return sinks.run_totals(target, sinks.DELIVERIES)
 
 
 def record_and_value_counters() -> dict:
@@ -138,7 +167,7 @@ def window_sums_to_sink(stream: DataFrame, checkpoint: str, folder: str, ts_col:
     """
     spark, sums, lines = stream.sparkSession, f"{folder}/sums", f"{folder}/delivered"
     window_sums_to_table(stream, checkpoint, sums, ts_col, window_ms=window_ms)
-    closed = sinks.read_upserted(spark, sums, "window_start timestamp, total bigint")
+    closed = read_sums(spark, sums, "window_start timestamp, total bigint", ["total"])
     before = read_sink(spark, lines, sinks.DELIVERED).where("call = 'write'").select("window_start")
     fresh = closed.join(before, "window_start", "left_anti")
     sinks.deliver(fresh.select("window_start", F.col("total").alias("value")), sinks.PrefixLineSink(prefix), lines)
@@ -154,50 +183,41 @@ def stamp_ingestion(stream: DataFrame, checkpoint: str, target: str) -> None:
 def count_windows_to_sink(pairs: DataFrame, checkpoint: str, target: str, ttl_ms: int | None,
                           metrics_folder: str | None = None, bucket_us: int = count_window.DEFAULT_BUCKET_US,
                           wall_clock_ttl_ms: int | None = None) -> None:
-    """Count-window averages of a stream, every micro-batch scanned in parallel.
+    """Count-window averages of a stream, the same whatever order its files land in.
 
     Expiry (``ttl_ms``) follows gaps in arrival time, so restarts and table
     runs agree.  With ``wall_clock_ttl_ms`` a value that waits for a partner
     expires that long after the micro-batch that brought it; the time is the
     batch's own from the offset log, so a replayed batch decides the same.
-    The per-key carry lives under the checkpoint folder; rows skipped for a
-    null value are counted per batch into ``metrics_folder``.
+    Rows skipped for a null value are counted into ``metrics_folder``.  Read
+    the result with ``counted_windows``.
     """
-    write = carried.CountWindowBatches(target, f"{checkpoint}/carried_state", ttl_ms, bucket_us, metrics_folder,
-                                       wall_clock_ttl_ms)
-    stamped = pairs.withColumn(carried.READ_AT, F.current_timestamp())
-    run_available(stamped.writeStream.foreachBatch(write), checkpoint)
+    operator = CountWindows(ttl_ms, bucket_us, metrics_folder, wall_clock_ttl_ms)
+    _run_in_order(pairs.withColumn(READ_AT, F.current_timestamp()), operator, checkpoint, target)
+
+
+def counted_windows(spark: SparkSession, target: str) -> DataFrame:
+    """``key, window_no, last_seq, average`` of every pair that the stream closed."""
+    return read_in_order(spark, target, "key bigint, window_no bigint, last_seq bigint, average bigint", "key")
 
 
 def watermarks_to_sink(events: DataFrame, checkpoint: str, target: str, delay_ms: int = 3000,
                        bucket_span: int = watermarks.DEFAULT_BUCKET_IDS) -> None:
-    """Per-split periodic and punctuated watermark columns for every event.
+    """Per-split periodic and punctuated watermark columns for every event, the
+    same whatever order the files land in.  Read them with ``marked_events``."""
+    _run_in_order(events, SplitWatermarks(delay_ms, bucket_span), checkpoint, target)
 
-    Each micro-batch is scanned in parallel like a table; the per-split carry
-    between batches lives under the checkpoint folder (``carried.py``).
-    """
-    write = carried.SplitWatermarkBatches(target, f"{checkpoint}/carried_state", delay_ms, bucket_span)
-    run_available(events.writeStream.foreachBatch(write), checkpoint)
 
+def marked_events(spark: SparkSession, target: str) -> DataFrame:
+    """Every event that the stream read, with its watermarks and late flags."""
+    return read_in_order(spark, target, "event_id bigint, split_id int, name string, ts_ms bigint, periodic_ms bigint, "
+                                        "is_late boolean, punctuated_ms bigint, is_late_punctuated boolean", "split_id")
 
-def late_counts_to_table(events: DataFrame, checkpoint: str, target: str, delay_ms: int = 3000,
-                         bucket_span: int = watermarks.DEFAULT_BUCKET_IDS) -> None:
-    """Per name, events and those behind their split's periodic watermark.
 
-    Each micro-batch flags its events against the watermark carried per split
-    from earlier batches (``carried.SplitWatermarkBatches``) and adds its
-    per-name counts into a keyed table (``AdditiveUpsert``), so the state is
-    one row per split plus the table itself.
-    """
-    def name_counts(marked: DataFrame) -> DataFrame:
-        return marked.groupBy("name").agg(F.count(F.lit(1)).alias("n_events"),
-                                          F.count_if("is_late").cast("long").alias("n_late"))
-
-    counts = sinks.AdditiveUpsert(target, ["name"], ["n_events", "n_late"], name_counts,
-                                  sinks.hash_bucket(["name"]))
-    write = carried.SplitWatermarkBatches(target, f"{checkpoint}/carried_state", delay_ms, bucket_span,
-                                          extra_cols=("name",), output=counts)
-    run_available(events.writeStream.foreachBatch(write), checkpoint)
+def _run_in_order(stream: DataFrame, operator, checkpoint: str, target: str) -> None:
+    batches = InOrder(operator, target, f"{checkpoint}/carried_state")
+    run_available(stream.writeStream.foreachBatch(batches), checkpoint)
+    batches.repair(stream.sparkSession)
 
 
 def event_time_windows(events: DataFrame, checkpoint: str, target: str, delay: str = "3 seconds",

@@ -3,13 +3,6 @@
 A micro-batch that fails is replayed with the same batch id and the same
 input, so every sink here writes under the batch id and overwrites on replay:
 
-* ``VersionedUpsert`` keeps a keyed table in which every batch inserts new
-  keys and overwrites existing ones, rewriting only the partitions it
-  touches, then commits them with a marker; readers take each partition's
-  newest committed version.
-* ``AdditiveUpsert`` keeps the same kind of table for additive measures:
-  each batch adds its own sums into the partitions it touches, so running
-  totals of windows that never close need no state store.
 * ``CountedAppend`` appends a batch's rows under ``batch=n`` while observed
   counters are taken in the same pass and stored under ``_metrics/n.json``
   as running totals, each batch once.
@@ -21,194 +14,17 @@ input, so every sink here writes under the batch id and overwrites on replay:
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.operators.metrics import observed
+from streamtally.operators.metrics import observed, record_count
 from streamtally.streaming import fsio, progress
 
-COMMITS = "_commits"
 METRICS = "_metrics"
-
-
-PART = "_part"
 HOUR = "_hour"
-NULL_PART = -1
-
-
-def committed_versions(target: str) -> list[int]:
-    return [int(n[:-5]) for n in fsio.list_names(f"{target}/{COMMITS}")
-            if n.endswith(".json") and n[:-5].isdigit()]
-
-
-def _latest_parts(target: str, before: int | None = None) -> dict[int, int]:
-    """For every partition, the newest committed batch that wrote it.
-
-    Each commit marker carries the whole partition-to-version map as of its
-    batch, so only the newest marker before ``before`` is read, however many
-    batches the table has seen.
-    """
-    names = [n for n in fsio.list_names(f"{target}/{COMMITS}") if n.endswith(".json") and n[:-5].isdigit()]
-    ids = sorted(int(n[:-5]) for n in names)
-    if before is not None:
-        ids = [i for i in ids if i < before]
-    if not ids:
-        return {}
-    doc = fsio.read_json(f"{target}/{COMMITS}/{ids[-1]:012d}.json")
-    return {int(p): int(b) for p, b in doc["latest"].items()}
-
-
-def _commit(target: str, batch_id: int, touched: list[int]) -> None:
-    """Mark version ``batch_id`` committed, with the table's partition map after it."""
-    latest = _latest_parts(target, before=batch_id)
-    latest.update({p: batch_id for p in touched})
-    fsio.write_text(f"{target}/{COMMITS}/{batch_id:012d}.json",
-                    json.dumps({"batch_id": batch_id, "parts": touched,
-                                "latest": {str(p): b for p, b in sorted(latest.items())}}))
-
-
-def _part_path(target: str, batch_id: int, part: int) -> str:
-    return f"{target}/v={batch_id:012d}/{PART}={part}"
-
-
-def read_upserted(spark: SparkSession, target: str, schema: str | None = None,
-                  before: int | None = None) -> DataFrame:
-    """The upserted table: each partition's newest committed version (before a batch id)."""
-    latest = _latest_parts(target, before)
-    if not latest:
-        if schema is None:
-            raise FileNotFoundError(f"no committed version under {target}")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(*[_part_path(target, b, p) for p, b in sorted(latest.items())])
-
-
-# Bytes of an existing table partition that one writer task rewrites.
-WRITER_BYTES = 128 * 1024 * 1024
-
-
-def writers_per_part(old_paths: list[str], n_parts: int, minimum: int) -> int:
-    """Writer tasks per rewritten partition: at least ``minimum``, and enough
-    that no task rewrites much more than ``WRITER_BYTES`` of existing rows,
-    so a table whose partitions grow large still spreads a micro-batch."""
-    if not old_paths:
-        return minimum
-    per_part = fsio.tree_bytes(old_paths) / max(n_parts, 1)
-    return max(minimum, -(-int(per_part) // WRITER_BYTES))
-
-
-def hour_of(col: str):
-    """Partition of a windowed key: the hour its window starts in."""
-    return lambda: F.floor(F.unix_seconds(F.col(col)) / F.lit(3600)).cast("long")
-
-
-def hash_bucket(keys: list[str], buckets: int = 16):
-    """Partition of a plain key: a hash bucket of it."""
-    return lambda: F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
-class VersionedUpsert:
-    """``foreachBatch`` function: upsert each batch into ``target`` by ``keys``.
-
-    Each batch must hold at most one row per key, as update-mode output does.
-
-    The table is split into partitions (``partition`` builds the partition
-    column).  Batch ``n`` rewrites only the partitions its rows fall in: the
-    newest committed version of each such partition, minus the keys the batch
-    updates, plus the batch's rows, written under version ``n``.  A commit
-    marker then names the partitions version ``n`` holds.  Readers take each
-    partition's newest committed version, so the table never shows two rows
-    for a key, and a replayed batch rewrites its own version from the same
-    inputs.  Update-mode input carries whole new values, so applying a batch
-    twice gives the same table.
-    """
-
-    def __init__(self, target: str, keys: list[str], partition=None, spread: int = 4):
-        self.target, self.keys, self.spread = target, keys, spread
-        self.partition = partition or hash_bucket(keys)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Update-mode output holds one row per key; persisting it runs the
-        # micro-batch once for the partition list and the write.
-        updates = batch.withColumn(PART, self.partition()).persist()
-        touched = sorted(int(r[0]) for r in updates.select(PART).distinct().collect())
-        if not touched:
-            updates.unpersist()
-            return
-        latest = _latest_parts(self.target, before=batch_id)
-        old = [_part_path(self.target, latest[p], p) for p in touched if p in latest]
-        merged = updates
-        if old:
-            base = spark.read.parquet(*old).withColumn(PART, self.partition())
-            merged = base.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        # A few writer tasks per partition: files stay few, and a large
-        # partition still spreads over several tasks.
-        writers = writers_per_part(old, len(touched), self.spread)
-        spread = F.pmod(F.xxhash64(*self.keys), F.lit(writers))
-        (merged.repartition(F.col(PART), spread).write.mode("overwrite")
-         .partitionBy(PART).parquet(f"{self.target}/v={batch_id:012d}"))
-        updates.unpersist()
-        _commit(self.target, batch_id, touched)
-
-
-class AdditiveUpsert:
-    """``foreachBatch`` function: add each batch's sums into a keyed table.
-
-    ``aggregate`` turns the raw rows of one micro-batch into one row per key
-    with additive measures (counts, sums); nothing is kept in Spark's state
-    store.  The table is split into partitions as in ``VersionedUpsert``, and
-    batch ``n`` rewrites only the partitions its keys fall in: the newest
-    committed version of each, with the batch's measures added per key, under
-    version ``n``.  The base is always the versions committed before ``n``,
-    so a replayed batch writes the same version again and counts once.
-
-    This suits keys that never close, such as windows that keep taking late
-    rows: the running totals live in the table on shared storage, and a
-    micro-batch costs its own rows plus the partitions it touches, however
-    long the stream has run.
-    """
-
-    def __init__(self, target: str, keys: list[str], measures: list[str], aggregate,
-                 partition=None, spread: int = 4):
-        self.target, self.keys, self.measures, self.spread = target, keys, measures, spread
-        self.aggregate = aggregate
-        self.partition = partition or hash_bucket(keys)
-
-    def _part(self):
-        # A null key (or a key without a partition value) lives in one
-        # partition of its own rather than being lost.
-        return F.coalesce(self.partition(), F.lit(NULL_PART).cast("long"))
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sums = self.aggregate(batch).withColumn(PART, self._part()).persist()
-        touched = sorted(int(r[0]) for r in sums.select(PART).distinct().collect())
-        if not touched:
-            sums.unpersist()
-            return
-        latest = _latest_parts(self.target, before=batch_id)
-        old = [_part_path(self.target, latest[p], p) for p in touched if p in latest]
-        cols = [*self.keys, *self.measures, PART]
-        writers = writers_per_part(old, len(touched), self.spread)
-        spread = F.pmod(F.xxhash64(*self.keys), F.lit(writers)).alias("_spread")
-        both = sums.select(*cols)
-        if old:
-            base = spark.read.parquet(*old).withColumn(PART, self._part())
-            both = base.select(*cols).unionByName(both)
-        # One shuffle: hashing on (partition, spread) also clusters every key,
-        # so the sum per key needs no exchange of its own, and each table
-        # partition is written by at most ``writers`` tasks.
-        spread_rows = both.select("*", spread).repartition(PART, "_spread")
-        merged = (spread_rows.groupBy(PART, "_spread", *self.keys)
-                  .agg(*[F.sum(m).alias(m) for m in self.measures])
-                  .select(*cols))
-        merged.write.mode("overwrite").partitionBy(PART).parquet(f"{self.target}/v={batch_id:012d}")
-        sums.unpersist()
-        _commit(self.target, batch_id, touched)
+BATCH = "_batch"
 
 
 class CountedAppend:
@@ -239,6 +55,9 @@ def read_appended(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return spark.read.parquet(target).select(*cols)
 
 
+DELIVERIES = ["records", "accepted", "repeated", "quarantined"]
+
+
 class CleanRows:
     """``foreachBatch`` function: one clean row per id, and every row without
     its required value in quarantine.
@@ -246,7 +65,8 @@ class CleanRows:
     A redelivered copy has its original's arrival time, so clean rows lie in
     folders by the hour of arrival, and a batch compares its ids with those of
     the hours that its own rows fall in.  Nothing ages out: an original is
-    kept and a copy dropped however late it lands.
+    kept and a copy dropped however late it lands.  The counters ``DELIVERIES``
+    say what became of every row: ``records`` is the sum of the other three.
     """
 
     def __init__(self, target: str, required: str, id_col: str, arrival: str):
@@ -254,18 +74,27 @@ class CleanRows:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark, missing = batch.sparkSession, F.col(self.required).isNull()
-        rows = batch.withColumn(HOUR, hour_of(self.arrival)()).persist()
+        hour = F.floor(F.unix_seconds(self.arrival) / 3600).cast("long")
+        rows = batch.withColumn(HOUR, hour).persist()
         clean = rows.where(~missing).dropDuplicates([self.id_col])
-        hours = [r[0] for r in clean.select(HOUR).distinct().collect()]
-        earlier = [f"{self.target}/clean/{n}" for n in fsio.list_names(f"{self.target}/clean")
-                   if n.startswith("batch=") and int(n[6:]) < batch_id]
-        if earlier and hours:
-            kept = (spark.read.schema(clean.schema).option("basePath", f"{self.target}/clean").parquet(*earlier)
-                    .where(F.col(HOUR).isin(hours)).select(HOUR, self.id_col))
+        hours = [r[0] for r in rows.where(~missing).select(HOUR).distinct().collect()]
+        folders = [f"{self.target}/clean/{HOUR}={h}" for h in hours]
+        folders = [f for f in folders if fsio.exists(f)]
+        if folders:
+            # A replayed batch does not compare with what it wrote before.
+            kept = (spark.read.schema(f"{clean.select(self.id_col, HOUR).schema.toDDL()}, {BATCH} long")
+                    .option("basePath", f"{self.target}/clean").parquet(*folders)
+                    .where(F.col(BATCH) < batch_id).select(HOUR, self.id_col))
             clean = clean.join(kept, [HOUR, self.id_col], "left_anti").select(clean.columns)
-        clean.write.mode("overwrite").partitionBy(HOUR).parquet(f"{self.target}/clean/batch={batch_id:012d}")
+        clean, accepted = observed(clean, f"accepted_{batch_id}", {"accepted": record_count()})
+        (clean.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(HOUR, BATCH).parquet(f"{self.target}/clean"))
         (rows.where(missing).drop(HOUR).write.mode("overwrite")
          .parquet(f"{self.target}/quarantine/batch={batch_id:012d}"))
+        counts = rows.agg(record_count().alias("records"), F.count_if(missing).alias("quarantined")).first().asDict()
+        counts |= accepted.get
+        counts["repeated"] = counts["records"] - counts["accepted"] - counts["quarantined"]
+        progress.add_counters(f"{self.target}/{METRICS}", batch_id, counts)
         rows.unpersist()
 
 
@@ -292,21 +121,24 @@ def deliver(values: DataFrame, sink: PrefixLineSink, target: str) -> None:
     """Hand every row (``window_start``, ``value``) to the sink once, and write
     a record of each call.
 
-    Each partition opens a sink of its own.  Spark commits the written records
+    Each partition opens a sink of its own and closes it, also when a write
+    raises.  Spark commits the written records
     task by task, so a retried or speculative task leaves no second copy.
     """
     def calls(batches):
         part, n = TaskContext.get().partitionId(), 0
         sink.open()
-        yield pd.DataFrame([("open", part, n, None, None, None)], columns=names)
-        for batch in batches:
-            own = batch["value"].astype(object).where(batch["value"].notna(), None)
-            lines = [sink.write(None if v is None else int(v)) for v in own]
-            yield pd.DataFrame({"call": "write", "partition": part, "seq_no": range(n + 1, n + 1 + len(batch)),
-                                "window_start": batch["window_start"], "value": batch["value"].astype("Int64"),
-                                "line": lines})
-            n += len(batch)
-        sink.close()
+        try:
+            yield pd.DataFrame([("open", part, n, None, None, None)], columns=names)
+            for batch in batches:
+                own = batch["value"].astype(object).where(batch["value"].notna(), None)
+                lines = [sink.write(None if v is None else int(v)) for v in own]
+                yield pd.DataFrame({"call": "write", "partition": part, "seq_no": range(n + 1, n + 1 + len(batch)),
+                                    "window_start": batch["window_start"], "value": batch["value"].astype("Int64"),
+                                    "line": lines})
+                n += len(batch)
+        finally:
+            sink.close()
         yield pd.DataFrame([("close", part, n + 1, None, None, None)], columns=names)
 
     names = [c.split()[0] for c in DELIVERED.split(", ")]

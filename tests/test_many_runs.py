@@ -10,7 +10,8 @@ from compare import rows_of
 from streamtally.operators import wordcount
 from streamtally.schemas import INT_RECORDS, KEYED_VALUES, TEXT_LINES
 from streamtally.sources.tables import read_folder_stream, read_table, read_table_stream
-from streamtally.streaming import fsio, jobs, sinks
+from streamtally.streaming import fsio, jobs
+from streamtally.streaming.partials import read_sums
 
 T0 = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
 
@@ -29,7 +30,8 @@ def test_ingest_keeps_late_originals_and_drops_late_copies(spark, scratch):
     for i, rows in enumerate(runs):
         land(spark, rows, KEYED_VALUES, f"{scratch}/in/{i}")
         stream = read_folder_stream(spark, f"{scratch}/in", KEYED_VALUES)
-        jobs.ingest_clean(stream, "value", "seq", "arrival_ts", f"{scratch}/ckpt", f"{scratch}/out")
+        totals = jobs.ingest_clean(stream, "value", "seq", "arrival_ts", f"{scratch}/ckpt", f"{scratch}/out")
+    assert totals == {"records": 8, "accepted": 4, "repeated": 2, "quarantined": 2}
     clean = spark.read.parquet(f"{scratch}/out/clean")
     assert sorted(r.seq for r in clean.select("seq").collect()) == [1, 3, 4, 5]
     assert [r.seq for r in spark.read.parquet(f"{scratch}/out/quarantine").select("seq").collect()] == [2, 2]
@@ -42,8 +44,7 @@ def test_waiting_values_expire_by_the_clock_between_runs(spark, scratch, expiry_
         stream = read_folder_stream(spark, f"{scratch}/in", KEYED_VALUES)
         jobs.count_windows_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", None, wall_clock_ttl_ms=expiry_ms)
         time.sleep(2.5)
-    got = spark.read.parquet(f"{scratch}/out").select("key", "window_no", "last_seq", "average")
-    assert [tuple(r) for r in got.collect()] == pairs
+    assert [tuple(r) for r in jobs.counted_windows(spark, f"{scratch}/out").collect()] == pairs
 
 
 def test_each_window_reaches_the_sink_once(spark, scratch):
@@ -61,8 +62,8 @@ def test_a_folder_is_drained_over_many_batches(spark, sf0001, scratch):
     table.repartition(12).write.parquet(f"{scratch}/text_lines.parquet")
     stream = read_table_stream(spark, scratch, "text_lines", max_files_per_trigger=2)
     jobs.word_counts_to_table(stream, f"{scratch}/ckpt", f"{scratch}/out", window_ms=5000)
-    assert len(sinks.committed_versions(f"{scratch}/out")) == 6
-    got = sinks.read_upserted(spark, f"{scratch}/out").select("window_start", "word", "count")
+    assert len([n for n in fsio.list_names(f"{scratch}/out") if n.startswith("batch=")]) == 6
+    got = read_sums(spark, f"{scratch}/out", "window_start timestamp, word string, count bigint", ["count"])
     assert rows_of(got) == rows_of(wordcount.window_word_counts(table).select("window_start", "word", "count"))
     assert stream.schema == TEXT_LINES
 

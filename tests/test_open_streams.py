@@ -33,13 +33,14 @@ def test_sink_lifecycle_opens_writes_and_closes(spark, sf0001):
     assert sorted(w.line for w in writes) == sorted(f"开始写入:{'null' if r.total is None else r.total}" for r in sums)
 
 
-def test_engine_watermark_windows_never_overcount(spark, sf0001):
+def test_engine_watermark_closes_every_window_it_has_passed(spark, sf0001):
     got = {(r.window_start, r.name): r.events for r in stream_jobs.event_time_window_count_stream(spark, sf0001).collect()}
     events = read_table(spark, sf0001, "person_events").where(F.col("ts_ms").isNotNull())
-    full = {(r.w, r.name): r.n for r in events.groupBy(
-        F.timestamp_millis(F.col("ts_ms") - F.pmod("ts_ms", F.lit(5000))).alias("w"), "name")
-        .agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert got and all(n <= full[k] for k, n in got.items())
+    watermark = events.agg(F.max("ts_ms")).first()[0] - 3000
+    start = F.col("ts_ms") - F.pmod("ts_ms", F.lit(5000))
+    # The engine's watermark starts at the epoch, so windows up to there never open.
+    closed = events.where((start + 5000 > 0) & (start + 5000 <= watermark)).groupBy(F.timestamp_millis(start).alias("w"), "name")
+    assert got == {(r.w, r.name): r["count"] for r in closed.count().collect()}
 
 
 def test_random_bits_sum_to_the_number_of_ones(spark, sf0001):

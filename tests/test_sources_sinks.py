@@ -1,5 +1,7 @@
 """Range source, routing, counters, random values and schema checks."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,9 @@ from streamtally.operators import metrics, routing
 from streamtally.sources.range_stream import SOURCE_NAME, RangeRunSource, run_bounds, run_values
 from streamtally.sources.ranges import range_values
 from streamtally.sources.tables import SchemaMismatch, read_table
+from streamtally.streaming.partials import BatchPartials, read_sums
 from streamtally.streaming.runner import run_available
+from streamtally.streaming.sinks import PrefixLineSink, deliver
 
 REQ = "request_id long, lo long, hi long, num_splits int"
 
@@ -111,26 +115,24 @@ def test_resumable_source_pieces_cover_each_value_once(spark, scratch):
     assert got == want
 
 
-def test_additive_upsert_adds_batches_and_replays_once(spark, scratch):
-    from streamtally.streaming.sinks import AdditiveUpsert, read_upserted
+def test_partial_sums_add_up_and_a_replayed_batch_counts_once(spark, scratch):
+    sink = BatchPartials(f"{scratch}/t", lambda b: b.groupBy("k").agg(F.count(F.lit(1)).alias("n")))
+    first, second = spark.createDataFrame([("a",), ("a",), (None,)], "k string"), spark.createDataFrame([("a",)], "k string")
+    for batch, batch_id in ((first, 0), (second, 1), (second, 1)):
+        sink(batch, batch_id)
+    got = {tuple(r) for r in read_sums(spark, f"{scratch}/t", "k string, n bigint", ["n"]).collect()}
+    assert got == {("a", 3), (None, 1)}
 
-    target = f"{scratch}/additive"
-    sink = AdditiveUpsert(target, ["k"], ["n"], lambda b: b.groupBy("k").agg(F.count(F.lit(1)).alias("n")),
-                          lambda: F.pmod(F.col("k"), F.lit(3)))
-    batches = [[1, 1, 2], [2, 3, 4, 4], [1, 5, None]]
-    for batch_id, keys in enumerate(batches):
-        sink(spark.createDataFrame([(k,) for k in keys], "k bigint"), batch_id)
-    # A replayed batch rewrites its own version from the same base.
-    sink(spark.createDataFrame([(k,) for k in batches[1]], "k bigint"), 1)
-    got = {(r["k"], r["n"]) for r in read_upserted(spark, target).collect()}
-    assert got == {(1, 3), (2, 2), (3, 1), (4, 2), (5, 1), (None, 1)}
 
+def test_a_user_sink_is_closed_when_a_write_raises(spark, scratch):
+    class Failing(PrefixLineSink):
+        def write(self, value):
+            raise ValueError("no room")
 
-def test_writers_per_part_grow_with_partition_size(scratch, monkeypatch):
-    from streamtally.streaming import fsio, sinks
+        def close(self):
+            open(f"{scratch}/closed", "a").close()
 
-    assert sinks.writers_per_part([], 3, 4) == 4
-    monkeypatch.setattr(fsio, "tree_bytes", lambda paths: 10 * sinks.WRITER_BYTES * len(paths))
-    assert sinks.writers_per_part(["a"], 1, 4) == 10
-    assert sinks.writers_per_part(["a", "b"], 4, 4) == 5
-    assert sinks.writers_per_part(["a"], 8, 4) == 4
+    rows = spark.createDataFrame([(None, 1)], "window_start timestamp, value bigint")
+    with pytest.raises(Exception, match="no room"):
+        deliver(rows, Failing(""), f"{scratch}/out")
+    assert os.path.exists(f"{scratch}/closed")

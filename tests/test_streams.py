@@ -1,6 +1,5 @@
 """Streams over many micro-batches and stopped runs, against the batch results."""
 
-import json
 import os
 
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from streamtally.operators import count_window, watermarks, wordcount
 from streamtally.schemas import KEYED_VALUES, PERSON_EVENTS, TEXT_LINES
 from streamtally.sources.tables import read_folder_stream, read_table
 from streamtally.streaming import jobs, sinks
+from streamtally.streaming.partials import read_sums
 from streamtally.streaming.progress import read_counters
 
 
@@ -30,15 +30,9 @@ def test_window_counts_over_many_batches_and_runs(spark, sf0001, scratch):
         stream = spark.readStream.schema(TEXT_LINES).option("recursiveFileLookup", "true") \
             .option("maxFilesPerTrigger", "2").parquet(f"{scratch}/in")
         jobs.word_counts_to_table(stream, f"{scratch}/ckpt", f"{scratch}/out", window_ms=5000)
-    got = sinks.read_upserted(spark, f"{scratch}/out").select("window_start", "word", "count")
+    got = read_sums(spark, f"{scratch}/out", "window_start timestamp, word string, count bigint", ["count"])
     assert rows_of(got) == rows_of(wordcount.window_word_counts(table).select("window_start", "word", "count"))
-    versions = sinks.committed_versions(f"{scratch}/out")
-    assert len(versions) >= 3
-    # A later batch rewrites only the hours its lines fall in.
-    commits = f"{scratch}/out/_commits"
-    parts = [set(json.load(open(f"{commits}/{n}"))["parts"]) for n in sorted(os.listdir(commits))
-             if n.endswith(".json")]
-    assert len(parts[-1]) < len(set().union(*parts))
+    assert len([n for n in os.listdir(f"{scratch}/out") if n.startswith("batch=")]) >= 3
 
 
 def test_count_windows_across_batches_match_batch(spark, sf0001, scratch):
@@ -48,7 +42,7 @@ def test_count_windows_across_batches_match_batch(spark, sf0001, scratch):
         .option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in")
     jobs.count_windows_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", ttl_ms=50_000,
                                metrics_folder=f"{scratch}/metrics")
-    got = spark.read.parquet(f"{scratch}/out")
+    got = jobs.counted_windows(spark, f"{scratch}/out")
     want = count_window.count_window_average(table, ttl_ms=50_000)
     assert rows_of(got.select("key", "window_no", "last_seq", "average")) == rows_of(want)
     skipped = read_counters(f"{scratch}/metrics", ["skipped"])["skipped"]
@@ -62,7 +56,7 @@ def test_watermarks_across_batches_match_batch(spark, sf0001, scratch):
         .option("maxFilesPerTrigger", "1").parquet(f"{scratch}/in")
     jobs.watermarks_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out")
     cols = ["event_id", "split_id", "ts_ms", "periodic_ms", "is_late", "punctuated_ms", "is_late_punctuated"]
-    got = spark.read.parquet(f"{scratch}/out").select(*cols)
+    got = jobs.marked_events(spark, f"{scratch}/out").select(*cols)
     want = watermarks.watermark_columns(table).select(*cols)
     assert rows_of(got) == rows_of(want)
 
@@ -84,7 +78,7 @@ def test_watermarks_with_small_buckets_across_batches(spark, sf0001, scratch):
     stream = read_folder_stream(spark, f"{scratch}/in", PERSON_EVENTS, max_files_per_trigger=1)
     jobs.watermarks_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", bucket_span=16)
     cols = ["event_id", "split_id", "ts_ms", "periodic_ms", "is_late", "punctuated_ms", "is_late_punctuated"]
-    got = spark.read.parquet(f"{scratch}/out").select(*cols)
+    got = jobs.marked_events(spark, f"{scratch}/out").select(*cols)
     assert rows_of(got) == rows_of(watermarks.watermark_columns(table).select(*cols))
 
 
@@ -93,7 +87,7 @@ def test_count_windows_with_small_buckets_across_batches(spark, sf0001, scratch)
     land(table, F.unix_micros("arrival_ts"), f"{scratch}/in", 4)
     stream = read_folder_stream(spark, f"{scratch}/in", KEYED_VALUES, max_files_per_trigger=1)
     jobs.count_windows_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", ttl_ms=50_000, bucket_us=2_000_000)
-    got = spark.read.parquet(f"{scratch}/out").select("key", "window_no", "last_seq", "average")
+    got = jobs.counted_windows(spark, f"{scratch}/out")
     assert rows_of(got) == rows_of(count_window.count_window_average(table, ttl_ms=50_000))
 
 
@@ -103,8 +97,9 @@ def test_late_counts_across_batches_and_runs_match_batch(spark, odd, scratch):
     for _ in range(2):
         # The second run reads nothing new and must not count anything twice.
         stream = read_folder_stream(spark, f"{scratch}/in", PERSON_EVENTS, max_files_per_trigger=1)
-        jobs.late_counts_to_table(stream, f"{scratch}/ckpt", f"{scratch}/out", bucket_span=16)
-    got = sinks.read_upserted(spark, f"{scratch}/out").select("name", "n_events", "n_late")
+        jobs.watermarks_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", bucket_span=16)
+    got = jobs.marked_events(spark, f"{scratch}/out").groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_events"), F.count_if("is_late").alias("n_late"))
     flagged = watermarks.periodic_watermark(table)
     want = flagged.groupBy("name").agg(F.count(F.lit(1)).alias("n_events"),
                                        F.count_if("is_late").cast("long").alias("n_late"))
@@ -123,8 +118,7 @@ def test_count_windows_when_a_batch_ends_with_a_copied_pair(spark, scratch):
         spark.createDataFrame(rows, KEYED_VALUES).coalesce(1).write.parquet(f"{scratch}/in/p{i}")
     stream = read_folder_stream(spark, f"{scratch}/in", KEYED_VALUES, max_files_per_trigger=1)
     jobs.count_windows_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", ttl_ms=50_000)
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out")
-                 .select("key", "window_no", "last_seq", "average").collect())
+    got = sorted(tuple(r) for r in jobs.counted_windows(spark, f"{scratch}/out").collect())
     assert got == [(7, 1, 2, 6), (7, 2, 3, 44), (7, 3, 5, 30)]
 
 
@@ -139,5 +133,5 @@ def test_count_windows_across_batches_match_batch_on_odd_rows(spark, odd, scratc
         table.where((us >= low) & (us < cut)).coalesce(1).write.parquet(f"{scratch}/in/c{i}")
         stream = read_folder_stream(spark, f"{scratch}/in", KEYED_VALUES)
         jobs.count_windows_to_sink(stream, f"{scratch}/ckpt", f"{scratch}/out", ttl_ms=50_000)
-    got = spark.read.parquet(f"{scratch}/out").select("key", "window_no", "last_seq", "average")
+    got = jobs.counted_windows(spark, f"{scratch}/out")
     assert rows_of(got) == rows_of(count_window.count_window_average(table, ttl_ms=50_000))
