@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamtally.llm import (
     fingerprints,
     language,
+    mixing,
     near_duplicates,
     packing,
     quality,
@@ -77,3 +79,14 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to WARC archives and read back."""
     return warc.archived_pages(_table(spark, tables_dir, "pages"))
+
+
+# How much likelier documents marked as good or bad are drawn than others.
+QUALITY_WEIGHTS = {1: 2.0, 0: 0.5}
+
+
+def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents mixed to their sources' weights, good ones first."""
+    weight = F.when(F.col("quality") == 1, QUALITY_WEIGHTS[1]).when(F.col("quality") == 0, QUALITY_WEIGHTS[0])
+    labels = _table(spark, tables_dir, "labels").select("doc_id", weight.alias("weight"))
+    return mixing.mixed(_table(spark, tables_dir, "documents"), labels)
