@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamtally.llm.components import components
+from streamtally.llm.id_filter import likely_in
 from streamtally.llm.shingles import mix, shingles
 from streamtally.llm.staging import staged
 
@@ -66,19 +67,17 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
-    """``doc_id``, ``marks`` and ``node`` for every node whose documents are to
-    be compared."""
-    reached = sketches.select("doc_id", "marks", "steps", F.posexplode("tokens").alias("tree", "token"))
-    steps = F.substring("steps", F.col("tree") * _STEPS + 1, F.lit(_STEPS)).alias("steps")
+    """``doc_id`` and ``node`` for every node whose documents are to be compared."""
     # Places in a tree are numbered from its root, 0, level by level.
-    reached = reached.select("doc_id", "marks", steps, F.lit(0).alias("place"), F.xxhash64("tree", "token").alias("node"))
+    reached = sketches.select("doc_id", F.posexplode("tokens").alias("tree", "token")).select(
+        "doc_id", "tree", F.lit(0).alias("place"), F.xxhash64("tree", "token").alias("node"))
     chosen = None
     for depth in range(DEPTH + 1):
         # A node with the same documents as another one would only repeat it.
         same = F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("same")
         sizes = staged(reached.groupBy("node").agg(F.count("*").alias("n"), same).where("n > 1"), "nodes")
         small = (sizes.where(F.col("n") <= SMALL_NODE).groupBy("n", "same").agg(F.min("node").alias("node")))
-        own = reached.join(small.select("node"), "node").select("doc_id", "marks", "node")
+        own = reached.join(small.select("node"), "node").select("doc_id", "node")
         chosen = own if chosen is None else chosen.unionByName(own)
         large = sizes.where(F.col("n") > SMALL_NODE).select("node", "n")
         if large.isEmpty():
@@ -86,14 +85,16 @@ def _nodes(sketches: DataFrame) -> DataFrame:
         reached = reached.join(large, "node")
         if depth < DEPTH:
             branch = F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))).alias("branch")
-            reached = reached.select("doc_id", "marks", "steps", "node", "place", branch)
+            reached = reached.select("doc_id", "tree", "node", "place", branch).join(
+                sketches.select("doc_id", "steps"), "doc_id")
             place = F.col("place") * BRANCHES + F.col("branch")
-            child = F.xxhash64("node", place, F.substring("steps", place, F.lit(1)))
-            reached = staged(reached.select("doc_id", "marks", "steps", place.alias("place"), child.alias("node")), "paths")
+            step = F.substring("steps", F.col("tree") * _STEPS + place, F.lit(1))
+            reached = staged(reached.select("doc_id", "tree", place.alias("place"),
+                                            F.xxhash64("node", place, step).alias("node")), "paths")
     parts = F.ceil(F.col("n") * 2 / SMALL_NODE).cast("int") + 1
     split = reached.withColumn("own", F.pmod(F.xxhash64("doc_id"), parts))
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return chosen.unionByName(split.select("doc_id", "marks", F.xxhash64(
+    return chosen.unionByName(split.select("doc_id", F.xxhash64(
         "node", F.least("own", "other"), F.greatest("own", "other")).alias("node")))
 
 
@@ -160,8 +161,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     over links, its own included) and ``kept`` (whether that is its own).
 
     Texts without words, null ones too, link with nothing.  Equal sets are
-    compared once.  A null id is kept and has no component; rows that repeat
-    an id are texts of their own.  An empty table gives an empty result.
+    compared once.  A null id is kept and has no component.  Ids should be
+    unique: what links with one of several texts under an id links with all of
+    them.  An empty table gives an empty result.
     """
     documents = documents.select("doc_id", "text")
     sketches = staged(documents.mapInPandas(
@@ -172,11 +174,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = staged(worded.groupBy("set_key").agg(F.min_by("tokens", "doc_id").alias("tokens"),
                                                 F.min("marks").alias("marks"), F.min("steps").alias("steps"),
                                                 F.min("doc_id").alias("doc_id")), "sets")
-    nodes = _nodes(sets).groupBy("node").agg(F.collect_list("doc_id").alias("ids"),
-                                             F.collect_list("marks").alias("marks"))
+    nodes = (_nodes(sets).join(sets.select("doc_id", "marks"), "doc_id").groupBy("node")
+             .agg(F.collect_list("doc_id").alias("ids"), F.collect_list("marks").alias("marks")))
     alike = nodes.mapInPandas(_alike, "doc_id long, alike long")
     met = staged(alike.groupBy("doc_id").agg(F.collect_set("alike").alias("groups")), "compared")
-    texts = (documents.where("text is not null").join(met, "doc_id")
+    # Most texts have nothing to be compared with and stay where they are.
+    texts = (likely_in(documents.where("text is not null"), met, "doc_id").join(met, "doc_id")
              .select("doc_id", "text", F.explode("groups").alias("alike")))
     links = texts.groupBy("alike").applyInPandas(_compare, "a long, b long")
     found = components(links)
