@@ -1,7 +1,8 @@
 """Adaptive context-mixing range coder for token ids.
 
 Ids are cut into blocks that start from the same fresh state and carry a
-checksum, so damage to one block leaves the others readable.  The blocks of a
+checksum, so damage to one block leaves the others readable.  Only the table of
+how often each id occurs is shared; a bundle is lost with it.  The blocks of a
 bundle are coded side by side: every step codes the next id of all blocks.
 
 Three predictions are mixed into one probability for each id.  The order-2 and
@@ -21,7 +22,7 @@ BLOCK_IDS = 2048
 TOTAL = 28                              # bits of a probability
 _MIXED = (1 << TOTAL) - (1 << TOTAL - 3)  # most that orders 1 and 2 may claim
 _SHARES = 1 << 20                       # what order 0 divides among the ids
-_CONTEXTS = 10                          # bits of a context's slot
+_CONTEXTS = 8                           # bits of a context's slot
 
 _U = np.uint64
 _WORD = _U(32)
@@ -165,10 +166,12 @@ def encode(ids: np.ndarray, vocabulary: int) -> tuple[bytes, list[int], list[int
     return b"".join([*coded, zlib.compress(shares.tobytes())]), sizes, _checksums(ids)
 
 
-def decode(code: bytes, sizes: list[int], checksums: list[int], n_ids: int, vocabulary: int) -> np.ndarray:
-    """The ids of ``encode``; raises if a block's ids differ from its checksum."""
+def decode(code: bytes, sizes: list[int], checksums: list[int], n_ids: int,
+           vocabulary: int) -> tuple[np.ndarray, list[int]]:
+    """The ids of ``encode``, and the damaged blocks: those whose ids differ
+    from their checksum."""
     if not n_ids:
-        return np.zeros(0, np.uint32)
+        return np.zeros(0, np.uint32), []
     steps, blocks = min(n_ids, BLOCK_IDS), len(sizes)
     words, at = np.zeros((blocks, steps + 2), _U), 0
     stored = np.frombuffer(code, "<u4", sum(sizes))
@@ -192,7 +195,4 @@ def decode(code: bytes, sizes: list[int], checksums: list[int], n_ids: int, voca
         model.learn(ids)
         row[:] = ids
     ids = rows.T.ravel()[:n_ids]
-    damaged = [i for i, (a, b) in enumerate(zip(_checksums(ids), checksums)) if a != b]
-    if damaged or len(checksums) != blocks:
-        raise ValueError(f"damaged blocks: {damaged}")
-    return ids
+    return ids, [i for i, (a, b) in enumerate(zip(_checksums(ids), checksums, strict=True)) if a != b]

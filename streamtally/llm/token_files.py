@@ -54,24 +54,33 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int
         if docs:
             yield bundle()
 
-    (documents.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    (documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInPandas(code, _BUNDLE).write.option("compression", "none").parquet(path))
 
 
 def read_token_ids(spark: SparkSession, path: str, use: Callable[[np.ndarray], object],
-                   name: str, kind: str) -> DataFrame:
+                   name: str, kind: str, skip_damaged: bool = False) -> DataFrame:
     """Decode the files.  For each document: ``doc_id``, ``start`` (ids of all
     documents before it), ``n_tokens``, and in column ``name`` what ``use``
-    makes of its ids, a value of SQL type ``kind``.  Damaged blocks raise."""
+    makes of its ids, a value of SQL type ``kind``.
+
+    Damaged blocks raise.  With ``skip_damaged`` their documents get a null and
+    all others are read."""
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
                 n = np.asarray(row.n_ids, np.int64)
-                ids = range_coder.decode(row.code, row.block_words, row.block_crc32, int(n.sum()), row.vocabulary)
-                ends = np.cumsum(n)
+                ids, damaged = range_coder.decode(row.code, row.block_words, row.block_crc32, int(n.sum()),
+                                                  row.vocabulary)
+                if damaged and not skip_damaged:
+                    raise ValueError(f"damaged blocks: {damaged}")
+                ends, lost = np.cumsum(n), np.zeros(len(ids) + 1, np.int64)
+                for block in damaged:
+                    lost[block * range_coder.BLOCK_IDS + 1:(block + 1) * range_coder.BLOCK_IDS + 1] = 1
+                lost = np.cumsum(lost)
                 yield pd.DataFrame({
                     "part": row.part, "doc_id": pd.array(row.doc_ids, "Int64"), "start": row.start + ends - n,
-                    "n_tokens": n, name: [use(ids[a:b]) for a, b in zip(ends - n, ends)]})
+                    "n_tokens": n, name: [None if lost[a] < lost[b] else use(ids[a:b]) for a, b in zip(ends - n, ends)]})
 
     files = spark.read.schema(_BUNDLE).parquet(path)
     sizes = files.groupBy("part").agg(F.max(F.col("start") + F.aggregate(

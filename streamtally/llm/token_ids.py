@@ -37,36 +37,28 @@ MAX_KNOWN_WORDS = 500_000
 MAX_KNOWN_CHARS = 64
 
 
-class WordTable:
+class WordTable(dict):
     """Ids of texts by their words.  Subclasses say how a text splits into
     words that do not affect each other's ids, and encode one word."""
 
     def __init__(self, words: re.Pattern):
+        super().__init__()
         self._words = words
-        self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text as unsigned 32-bit integers; none for a null or empty text."""
-        words = self._words.findall(text or "")
-        try:
-            found = list(map(self._recent.__getitem__, words))
-        except KeyError:
-            known = self._look_up(set(words))
-            found = map(known.__getitem__, words)
-        return np.frombuffer(b"".join(found), ID_TYPE)
-
-    def _look_up(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of each word; words met again stay in the recent table."""
-        if len(self._recent) > MAX_KNOWN_WORDS:
-            self._recent, self._older = {}, self._recent
-        recent, older = self._recent, self._older
-        long_words = {}
-        for word in words:
-            if word not in recent:
-                ids = older[word] if word in older else self._encode_word(word)
-                (recent if len(word) <= MAX_KNOWN_CHARS else long_words)[word] = ids
-        return {w: recent[w] if w in recent else long_words[w] for w in words} if long_words else recent
+        if len(self) > MAX_KNOWN_WORDS:
+            self._older = dict(self)
+            self.clear()
+        return np.frombuffer(b"".join(map(self.__getitem__, self._words.findall(text or ""))), ID_TYPE)
+
+    def __missing__(self, word: str) -> bytes:
+        """Encodes a new word; words met again move to the recent table."""
+        ids = self._older.get(word) or self._encode_word(word)
+        if len(word) <= MAX_KNOWN_CHARS:
+            self[word] = ids
+        return ids
 
     def _encode_word(self, word: str) -> bytes:
         raise NotImplementedError
@@ -74,7 +66,7 @@ class WordTable:
 
 class WordwiseEncoder(WordTable):
     """Encodes texts with a ``tokenizers`` file; special-token strings in a
-    text are ordinary text."""
+    text are ordinary text, so no text can end a document."""
 
     def __init__(self, path: str, keeps_space: bool):
         super().__init__(_SPACED_WORDS if keeps_space else _BARE_WORDS)

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -36,15 +37,33 @@ def test_range_coder_round_trip(n):
     draw = np.random.default_rng(n)
     for ids in (draw.integers(0, 50257, n), np.full(n, 50256), np.arange(n) % 7 * 1000, draw.zipf(1.3, n) % 50257):
         coded = range_coder.encode(ids, 50257)
-        assert (range_coder.decode(*coded, n, 50257) == ids).all()
+        decoded, damaged = range_coder.decode(*coded, n, 50257)
+        assert (decoded == ids).all() and not damaged
 
 
-def test_repetition_codes_smaller_and_damage_raises():
+def test_repetition_codes_smaller_and_damage_stays_in_its_block():
     code, sizes, checksums = range_coder.encode(np.arange(4096) % 50, 50257)
     assert len(code) < 4096 / 2
     broken = bytes([code[0] ^ 1]) + code[1:]
-    with pytest.raises(ValueError, match="damaged"):
-        range_coder.decode(broken, sizes, checksums, 4096, 50257)
+    ids, damaged = range_coder.decode(broken, sizes, checksums, 4096, 50257)
+    assert damaged == [0] and (ids[2048:] == np.arange(2048, 4096) % 50).all()
+
+
+def test_documents_beside_a_damaged_block_are_read(spark, scratch):
+    texts, file = [(i, "cat " * 999) for i in range(10)], path("byte_bpe_50k.json")
+    token_files.write_token_ids(spark.createDataFrame(texts, SCHEMA), f"{scratch}/ids", file, 0, 50257)
+    stored = spark.read.parquet(f"{scratch}/ids")
+    worst = stored.withColumn("block_crc32", F.transform("block_crc32", lambda crc, i: F.when(i == 0, 1 - crc).otherwise(crc)))
+    worst.write.parquet(f"{scratch}/damaged")
+    with pytest.raises(Exception, match="damaged blocks"):
+        token_files.read_token_ids(spark, f"{scratch}/damaged", len, "n", "int").collect()
+    got = {r.doc_id: r.n for r in token_files.read_token_ids(spark, f"{scratch}/damaged", len, "n", "int", True).collect()}
+    lost = set()
+    for part in stored.collect():
+        ends = np.cumsum(part.n_ids)
+        lost |= {d for d, start in zip(part.doc_ids, ends - part.n_ids) if start < range_coder.BLOCK_IDS}
+    assert 0 < len(lost) < 10
+    assert got == {i: None if i in lost else 1001 for i in range(10)}
 
 
 def test_token_files_hold_every_document_in_order(spark, monkeypatch):
