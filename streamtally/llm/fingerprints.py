@@ -13,13 +13,15 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamtally.llm.id_filter import likely_in
 from streamtally.llm.shingles import mix, shingles
 
 WORDS = 2              # of a term
 BITS = 128
+RADIUS = 3             # bits that close fingerprints differ in at most
 _VOTES = 1 << 16       # terms that vote at a time
 _SECOND_HALF = np.uint64(0xA24BAED4963EE407)
 
@@ -107,10 +109,13 @@ def compared_with_next(documents: DataFrame) -> DataFrame:
             .select("doc_id", "text", "borrowed").mapInPandas(_compare, _COMPARED))
 
 
-def within_radius(queries: DataFrame, marks: DataFrame, radius: int, blocks: int | None = None) -> DataFrame:
-    """All pairs of a query and a fingerprint that differ in at most ``radius``
-    bits: ``query_id``, ``doc_id``, ``distance``.  Both sides have ``doc_id``
-    and a hexadecimal ``fingerprint``; rows where either is null take no part.
+def within_radius(queries: DataFrame, marks: DataFrame, radius: int = RADIUS, blocks: int | None = None) -> DataFrame:
+    """All pairs of different or equal fingerprints, one of each side, that
+    differ in at most ``radius`` bits: ``query``, ``fingerprint``, ``distance``.
+
+    Both sides have hexadecimal ``fingerprint``s, of which equal ones are
+    searched once; null ones take no part.  Join the pairs with the documents
+    that have them.
 
     Two fingerprints that close agree on all but ``radius`` of any blocks they
     are cut into.  One table for each choice of the other blocks, permuted to
@@ -122,15 +127,27 @@ def within_radius(queries: DataFrame, marks: DataFrame, radius: int, blocks: int
 
     def tables(df: DataFrame) -> DataFrame:
         parts = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(cuts, cuts[1:])]
-        keys = [F.concat_ws("-", F.lit(str(i)), *(parts[k] for k in kept))
+        keys = [F.xxhash64(F.lit(i), *(parts[k] for k in kept))
                 for i, kept in enumerate(combinations(range(blocks), blocks - radius))]
-        return (df.where("doc_id is not null and fingerprint is not null")
-                .select("doc_id", "fingerprint", F.explode(F.array(*keys)).alias("key")))
+        return (df.select("fingerprint").where("fingerprint is not null").distinct()
+                .select("fingerprint", F.explode(F.array(*keys)).alias("key")))
 
     def half(side: str, start: int) -> F.Column:
         return F.conv(F.substring(f"{side}.fingerprint", start, 8), 16, 10).cast("long")
 
     distance = sum((F.bit_count(half("q", s).bitwiseXOR(half("m", s))) for s in range(1, digits, 8)), F.lit(0))
-    return (tables(queries).alias("q").join(tables(marks).alias("m"), "key")
-            .select(F.col("q.doc_id").alias("query_id"), F.col("m.doc_id").alias("doc_id"), distance.alias("distance"))
+    asked = tables(queries)
+    return (asked.alias("q").join(likely_in(tables(marks), asked, "key").alias("m"), "key")
+            .select(F.col("q.fingerprint").alias("query"), "m.fingerprint", distance.alias("distance"))
             .where(F.col("distance") <= radius).distinct())
+
+
+def with_close_documents(found: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """Add ``n_close`` to rows with a ``fingerprint``: for those that ``asked``
+    holds for, how many other rows have one within the radius; else null."""
+    queries = found.where(asked)
+    sizes = found.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    near = (within_radius(queries, found, radius).join(sizes, "fingerprint")
+            .groupBy(F.col("query").alias("fingerprint")).agg((F.sum("n") - 1).alias("n_close")))
+    others = found.where(~F.coalesce(asked, F.lit(False))).withColumn("n_close", F.lit(None).cast("long"))
+    return others.unionByName(queries.join(near, "fingerprint", "left").select(others.columns))

@@ -22,7 +22,7 @@ TRAITS = 8             # numbers that stand for a byte
 HIDDEN = 8             # units of each direction
 STRETCH = 128          # bytes that the network reads in one go; longer texts are many stretches
 EXAMPLES = 400         # documents of each language learned from, at most
-_EXAMPLE_CHARS = 400   # of each, from a random place
+EXAMPLE_CHARS = 400    # of each, from a random place
 _SIDE_BY_SIDE = 2048   # stretches read at the same time
 _HALF = np.float32(0.5)
 
@@ -164,18 +164,23 @@ class ByteNetwork:
 
 
 def train(documents: DataFrame) -> ByteNetwork:
-    """Learn from at most ``EXAMPLES`` documents of each language, chosen by a
-    hash of their ids; the held-out quarter is never among them.  Without any
-    labelled text the network knows no language."""
+    """Learn from ``EXAMPLE_CHARS`` characters, from a random place, of at most
+    ``EXAMPLES`` documents of each language, chosen by a hash of their ids; the
+    held-out quarter is never among them.  Without any labelled text the network
+    knows no language."""
     known = (documents.select("doc_id", "lang").where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
              .where(~held_out("doc_id", 4, 2)))
+    # The smallest hashes win.  Those far too large are left out first, so that
+    # ranking a language takes one task a few thousand rows, however many it has.
+    counts = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("n")))
+    few = known.join(counts, "lang").where(F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5 < F.lit(4.0 * EXAMPLES) / F.col("n"))
     place = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("place", place).where(F.col("place") <= EXAMPLES).select("doc_id").distinct()
+    chosen = few.withColumn("place", place).where(F.col("place") <= EXAMPLES).select("doc_id").distinct()
     size = F.length("text")
-    start = F.pmod(F.xxhash64("text"), F.greatest(size - _EXAMPLE_CHARS, F.lit(1))) + 1
+    start = F.pmod(F.xxhash64("text"), F.greatest(size - EXAMPLE_CHARS, F.lit(1))) + 1
     rows = (documents.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & (size > 0))
             .join(F.broadcast(chosen), "doc_id")
-            .select("lang", F.substring("text", start.cast("int"), F.lit(_EXAMPLE_CHARS)).alias("text"))
+            .select("lang", F.substring("text", start.cast("int"), F.lit(EXAMPLE_CHARS)).alias("text"))
             .toPandas().sort_values(["lang", "text"], ignore_index=True))
     languages = sorted(rows["lang"].unique())
     network = ByteNetwork.fresh(languages)
@@ -204,7 +209,8 @@ def language(network: ByteNetwork, text: str = "text") -> Column:
 
 
 def identified(documents: DataFrame) -> DataFrame:
-    """Every document's language and whether it was kept out of training."""
+    """Every row's language and whether it was kept out of training.  Rows that
+    repeat an id are judged by their own texts; an empty table gives no rows."""
     network = train(documents)
     found = documents.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), language(network).alias("found"))
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")

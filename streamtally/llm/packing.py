@@ -3,8 +3,9 @@
 Each group of documents is packed by best-fit decreasing and compared with a
 lower bound from dual-feasible functions (Fekete and Schepers, 2001).  A group
 at its bound keeps its sequences but for the one with most room; a group above
-it keeps the full ones only.  The documents let go meet in fewer groups and
-are packed again, until one group holds what is left.
+it keeps the full ones only.  The documents let go meet in new groups and are
+packed again, until one group holds what is left or most of them could not be
+placed any better.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from streamtally.llm.staging import staged
 from streamtally.llm.token_files import checksum
 from streamtally.llm.token_ids import encoder
 
-GROUP_PIECES = 50_000   # pieces that one task packs
+GROUP_PIECES = 50_000   # pieces that one task packs, about
+# Another round only pays if the one before placed this share of its pieces for good.
+LEAST_PLACED = 0.5
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _PLACED = f"{_PIECE}, sequence_id long, offset long, done boolean"
 
@@ -90,18 +93,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     left, packed, round_no, n = pieces.select(*columns), [], 0, None
     while True:
         before, n = n, left.count()
-        # From the second round on groups at least halve in number, so that
-        # the rounds end.
         groups = -(-n // GROUP_PIECES) or 1
-        groups = groups if before is None else min(groups, max(1, last_groups // 2))
-        last = groups == 1
+        last = groups == 1 or before is not None and n > (1 - LEAST_PLACED) * before
         keyed = left.withColumns({"round_no": F.lit(round_no), "last": F.lit(last),
                                   "group": F.pmod(F.xxhash64(*columns, F.lit(round_no)), F.lit(groups))})
         placed = staged(keyed.groupBy("round_no", "group", "last").applyInPandas(place, _PLACED), "packing")
         packed.append(placed.where("done").drop("done"))
         if last:
             break
-        left, round_no, last_groups = placed.where("not done").select(*columns), round_no + 1, groups
+        left, round_no = placed.where("not done").select(*columns), round_no + 1
     result = packed[0]
     for more in packed[1:]:
         result = result.unionByName(more)

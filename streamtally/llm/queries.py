@@ -20,6 +20,7 @@ from streamtally.llm import (
     vector_search,
     warc,
 )
+from streamtally.llm.staging import staged
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,8 +38,10 @@ def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents' fingerprints, against an edited text and the next document."""
-    return fingerprints.compared_with_next(_table(spark, tables_dir, "documents"))
+    """All documents' fingerprints, against an edited text and the next document;
+    for every hundredth id also the number of documents with a close one."""
+    found = staged(fingerprints.compared_with_next(_table(spark, tables_dir, "documents")), "fingerprints")
+    return fingerprints.with_close_documents(found, F.col("doc_id") % 100 == 0)
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,11 +41,16 @@ class WordTable(dict):
     """Ids of texts by their words.  Subclasses say how a text splits into
     words that do not affect each other's ids, and encode one word."""
 
-    def __init__(self, words: re.Pattern):
+    def __init__(self, words: re.Pattern, *made_from):
+        """``made_from`` are the arguments of the subclass."""
         super().__init__()
-        self._words = words
+        self._words, self._made_from = words, made_from
         self._older: dict[str, bytes] = {}
 
+    def __reduce__(self) -> tuple:
+        """Another process reads the file itself."""
+        return type(self), self._made_from
+
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text as unsigned 32-bit integers; none for a null or empty text."""
         if len(self) > MAX_KNOWN_WORDS:
@@ -69,7 +74,7 @@ class WordwiseEncoder(WordTable):
     text are ordinary text, so no text can end a document."""
 
     def __init__(self, path: str, keeps_space: bool):
-        super().__init__(_SPACED_WORDS if keeps_space else _BARE_WORDS)
+        super().__init__(_SPACED_WORDS if keeps_space else _BARE_WORDS, path, keeps_space)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

@@ -2,12 +2,15 @@
 
 import hashlib
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamtally.llm import fingerprints, language, near_duplicates, quality
 from streamtally.llm.components import components
+from streamtally.llm.shingles import shingles
 
 SCHEMA = "doc_id long, text string"
 
@@ -100,11 +103,28 @@ def test_block_tables_find_every_pair_in_the_radius(spark):
         bits = np.unpackbits(base[i % 6])
         bits[draw.choice(128, draw.integers(0, 5), replace=False)] ^= 1
         marks.append(np.packbits(bits))
-    frame = spark.createDataFrame([(i, m.tobytes().hex()) for i, m in enumerate(marks)] + [(99, None)],
-                                  "doc_id long, fingerprint string")
-    got = fingerprints.within_radius(frame.where("doc_id < 20"), frame, 3).collect()
-    want = {(a, b): int(np.bitwise_count(marks[a] ^ marks[b]).sum()) for a in range(20) for b in range(60)}
-    assert {(r.query_id, r.doc_id): r.distance for r in got} == {k: d for k, d in want.items() if d <= 3}
+    marks += marks[:9]  # repeated fingerprints
+    names = [m.tobytes().hex() for m in marks]
+    frame = spark.createDataFrame([*enumerate(names), (99, None)], "doc_id long, fingerprint string")
+    close = [[int(np.bitwise_count(a ^ b).sum()) <= 3 for b in marks] for a in marks]
+    got = {(r.query, r.fingerprint) for r in fingerprints.within_radius(frame.where("doc_id < 20"), frame, 3).collect()}
+    assert got == {(names[a], names[b]) for a in range(20) for b in range(69) if close[a][b]}
+    counted = fingerprints.with_close_documents(frame, F.col("doc_id") < 20, 3).collect()
+    assert {r.doc_id: r.n_close for r in counted} == {
+        i: sum(close[i]) - 1 if i < 20 else None for i in [*range(69), 99]}
+
+
+def test_fingerprints_are_votes_of_all_terms():
+    text = b"the cat the cat sat on the mat " * 40_000
+    for own in (b"a b", b"one two three two three", text):
+        terms = [int(t) for t in shingles([own], 2)[0]]
+        votes = [0] * 64
+        for term, times in Counter(terms).items():
+            for bit in range(64):
+                votes[bit] += times if term >> bit & 1 else -times
+        # A term's first eight bytes are its hash, lowest byte first.
+        want = bytes(sum(1 << 7 - i for i in range(8) if votes[8 * byte + 7 - i] > 0) for byte in range(8))
+        assert fingerprints.fingerprints([own])[0].tobytes()[:8] == want
 
 
 def test_gradients_equal_differences(monkeypatch):

@@ -107,9 +107,23 @@ def test_packing_places_every_piece_without_gaps(spark, monkeypatch):
     assert len(ends) <= 1.05 * packing.bin_bound(got["length"].to_numpy(), 100)
 
 
+def test_pieces_that_fit_badly_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 1000)
+    draw = np.random.default_rng(4)
+    rows = [(i, 0, 0, int(n), 7) for i, n in enumerate(draw.integers(820, 1366, 8000))]
+    got = packing.pack(spark.createDataFrame(rows, packing._PIECE), 4096).toPandas()
+    assert sorted(got["doc_id"]) == list(range(8000))
+    assert got.groupby(got["sequence_id"] // 2**24).size().max() < 1200
+    assert got.groupby("sequence_id")["length"].sum().max() <= 4096
+
+
 def test_long_documents_are_cut_and_null_texts_kept(spark):
     docs = spark.createDataFrame([(1, "a " * 10), (2, None), (None, "b")], SCHEMA)
     got = packing.packed_documents(docs, path("word_bpe_49k.json"), capacity=4).toPandas()
+    library = Tokenizer.from_file(path("word_bpe_49k.json"))
+    ids = np.array([*library.encode("a " * 10, add_special_tokens=False).ids, 1], "<u4")
+    assert sorted(map(tuple, got[got.doc_id == 1][["start", "ids_crc32"]].values.tolist())) == [
+        (at, zlib.crc32(ids[at:at + 4].tobytes())) for at in (0, 4, 8)]
     assert sorted(got[got.doc_id == 1]["length"]) == [3, 4, 4]
     assert got[got.doc_id == 2]["length"].tolist() == [1] and got["doc_id"].isna().sum() == 1
     assert packing.packed_documents(docs.limit(0), path("word_bpe_49k.json")).count() == 0
@@ -118,8 +132,12 @@ def test_long_documents_are_cut_and_null_texts_kept(spark):
 def test_subwords_equal_those_of_the_library_and_decode_exactly(sf001):
     model, library = subwords.model(path("piece_bpe_32k.model")), SentencePieceProcessor(model_file=path("piece_bpe_32k.model"))
     assert [library.id_to_piece(i) for i in model.encode("The").tolist()] == ["▁The"]
+    pieces = [library.id_to_piece(i) for i in range(300, 32_000)]
+    assert not any(subwords.SPACE in piece.lstrip(subwords.SPACE) for piece in pieces)
+    draw = np.random.default_rng(6)
+    mixed = ["".join(draw.choice(pieces, 30)).replace(subwords.SPACE, " ") for _ in range(3000)] + ["a" * 99, " " * 77 + "aaaa"]
     documents = pq.read_table(f"{sf001}/documents.parquet", columns=["text"])["text"].to_pylist()[:2000]
-    for text in TEXTS + documents:
+    for text in TEXTS + mixed + documents:
         ids = model.encode(text)
         assert model.decode(ids) == (text or "")
         if subwords.SPACE not in (text or ""):
@@ -133,4 +151,5 @@ def test_subwords_equal_those_of_the_library_and_decode_exactly(sf001):
 def test_subwords_of_all_rows(spark):
     rows = list(enumerate(TEXTS)) + [(0, "again"), (None, "no id")]
     got = subwords.encoded(spark.createDataFrame(rows, SCHEMA), path("piece_bpe_32k.model")).collect()
+    assert subwords.encoded(spark.createDataFrame([], SCHEMA), path("piece_bpe_32k.model")).count() == 0
     assert len(got) == len(rows) and all(r.decoded_crc32 == r.text_crc32 and r.n_ids == len(r.ids) for r in got)
