@@ -27,22 +27,36 @@ def test_one_more_shard_takes_rows_only_into_itself(spark):
     assert sharding.shard_rows(frame.limit(0), "doc_id", 24).count() == 0
 
 
+def plain_top_k(exact: dict, every: int, k: int) -> list:
+    found = []
+    for q in (i for i in exact if i % every == 0):
+        scores = sorted((-sum(a * b for a, b in zip(exact[q], v)), i) for i, v in exact.items() if i != q)
+        found += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:k], 1)]
+    return sorted(found)
+
+
 @pytest.mark.parametrize("block", [8192, 7])
-def test_top_k_equals_all_products(spark, monkeypatch, block):
+@pytest.mark.parametrize("size", [1, 40, 3e6])  # cells of one value, of many, and scores that doubles round
+def test_top_k_equals_all_products(spark, monkeypatch, block, size):
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", block)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", block)
-    vectors = {i: [math.sin(i * j + 1) for j in range(6)] for i in range(60)}
-    vectors |= {60 + i: vectors[i] for i in range(5)}  # ties
+    vectors = {i: [size * math.sin(i * j + 1) for j in range(6)] for i in range(60)}
+    vectors |= {60 + i: vectors[i] for i in range(5)}          # ties
+    vectors |= {i: vectors[10] for i in range(70, 100)}        # a large group of copies
+    vectors |= {i: [0.0] * 6 for i in (100, 105, 110)}         # every score is 0
     odd = [(200, None), (250, [None] * 6), (300, [math.nan] * 6), (350, [math.inf] * 6)]
-    frame = spark.createDataFrame([*vectors.items(), *odd], "vec_id long, embedding array<float>")
+    rows = [*vectors.items(), *odd, (10, vectors[10])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>").selectExpr("*", "1 as score", "2 as length")
     exact = {r.vec_id: r.vector for r in vector_search.integer_vectors(frame).collect()}
     assert exact.keys() == vectors.keys()
-    want = []
-    for q in (i for i in exact if i % 10 == 0):
-        scores = sorted((-sum(a * b for a, b in zip(exact[q], v)), i) for i, v in exact.items() if i != q)
-        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
-    assert sorted(map(tuple, vector_search.nearest_embeddings(frame, 10, 5).collect())) == sorted(want)
-    assert vector_search.nearest_embeddings(frame.where("vec_id in (0, 1)"), 10, 5).count() == 1
+    assert sorted(map(tuple, vector_search.nearest_embeddings(frame, 10, 5).collect())) == plain_top_k(exact, 10, 5)
+
+
+def test_top_k_of_few_vectors(spark):
+    rows = [(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, []), (50, [1.0]), (1, [2.0, 9.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    # Id 1 names two vectors, of which the smaller counts; no other vector has 50's length.
+    assert [tuple(r) for r in vector_search.nearest_embeddings(frame).collect()] == [(0, 1, 1, 256 * 256 * 20)]
     assert vector_search.nearest_embeddings(frame.limit(0)).count() == 0
 
 
