@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.records import event_text
 from streamtally.functions.timecols import epoch_ms, ms_to_ts, now_ms, window_start_of_ms
-from streamtally.operators import corrections, sketches, watermarks
+from streamtally.operators import corrections, profiles, sketches, watermarks
 from streamtally.operators.ordered import Scan, ordered_scan
 from streamtally.session import job_dir
 from streamtally.sources.tables import read_table
@@ -108,6 +108,11 @@ def watermark_policy_report(spark: SparkSession, tables_dir: str,
     return watermarks.policy_report(_events(spark, tables_dir), candidates)
 
 
+def person_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per person, whatever case and outer white space the events give the name."""
+    return profiles.person_profiles(_events(spark, tables_dir))
+
+
 def approx_event_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per split: rows with an event time, and the median and p99 of ingest lag."""
     ev = _events(spark, tables_dir).where(F.col("ts_ms").isNotNull())

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.operators import sketches, wordcount
+from streamtally.operators import distinctive, sketches, wordcount
 from streamtally.session import job_dir
 from streamtally.sources.tables import read_table
 
 
 def _text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The text records, spread over the cores before tokenizing when the scan is small."""
     return read_table(spark, tables_dir, "text_lines")
 
 
@@ -58,6 +57,11 @@ def word_count_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wordcount.count_words(lines, by=("producer",))
 
 
+def producer_words_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per producer, the words it uses most beyond their usual share."""
+    return distinctive.distinctive_words(word_count_by_producer(spark, tables_dir), "producer", k)
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct words (HyperLogLog++, 1% standard error)."""
     lines = _text_lines(spark, tables_dir)

@@ -1,11 +1,16 @@
 """Reports over whole tables, on rows at the edges of what they allow."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from streamtally.operators import corrections
+from streamtally.operators.distinctive import distinctive_words
+from streamtally.operators.expiry import expiry_report
 from streamtally.operators.intervals import merged_ranges
+from streamtally.operators.outliers import set_apart
+from streamtally.operators.profiles import person_profiles
 from streamtally.operators.ranks import medians
 from streamtally.operators.silence import longest_silence
 
@@ -62,3 +67,63 @@ def test_corrections_reach_the_published_table(spark, scratch):
         (None, 1, 3, 4), ("b", 0, 1, 1), ("c", 0, 1, 1)}
     after = corrections.published(spark, f"{scratch}/t")
     assert sorted((r.name or "", r.events) for r in after.collect()) == [("", 4), ("a", 2), ("a", 5), ("b", 1), ("c", 1)]
+
+
+def test_outliers_anywhere_in_the_64_bit_range(spark, scratch):
+    keys = {1: [4, 5, 6, 7, 90], 2: [HIGH, HIGH - 1, HIGH - 2, LOW], 3: [5, 5, 5, 900], 4: [LOW, HIGH], 5: [None], 6: [0, 10, 20, 120]}
+    rows = [(k, i, v) for k, values in keys.items() for i, v in enumerate([*values, None])]
+    pairs = spark.createDataFrame(rows, "key bigint, seq bigint, value bigint")
+    got = sorted((r.key, r.value, r.median, int(r.spread)) for r in set_apart(pairs, scratch).collect())
+    # Key 6: 120 is exactly 11 spreads from the median 10.
+    assert got == [(1, 90, 6, 1), (2, LOW, HIGH - 2, 1), (6, 120, 10, 10)]
+    others = spark.read.parquet(f"{scratch}/pairs")
+    assert others.columns == pairs.columns and others.count() == len(rows) - len(got)
+    assert set_apart(pairs.limit(0), f"{scratch}/none").count() == 0
+
+
+def replayed(rows: list, ttl: int) -> tuple:
+    """One value at a time: averages, lost and waiting values, most held at once."""
+    waiting, held, averages, lost = {}, [], 0, 0
+    for at, _, key in sorted(rows):
+        since = waiting.pop(key, None)
+        if since is not None and at - since < ttl:
+            averages += 1
+            held.append((since, at))
+            continue
+        if since is not None:
+            lost += 1
+            held.append((since, since + ttl))
+        waiting[key] = at
+    held += [(since, since + ttl) for since in waiting.values()]
+    peak = max((sum(a <= moment < b for a, b in held) for moment, _ in held), default=0)
+    return averages, lost, len(waiting), peak
+
+
+def test_expiry_times_equal_a_replay(spark):
+    rng, start = random.Random(5), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(rng.randrange(4000), seq, rng.choice([1, 1, 1, 2, 3])) for seq in range(400)]
+    rows += rows[:9]                                                  # delivered again
+    pairs = spark.createDataFrame([(k, s, 1, start + dt.timedelta(seconds=at)) for at, s, k in rows] + [(1, 900, None, start)],
+                                  "key bigint, seq bigint, value bigint, arrival_ts timestamp")
+    ttls = [1, 7, 30, 5000]
+    got = {r.ttl_s: tuple(r)[1:] for r in expiry_report(pairs, ttls).collect()}
+    assert got == {ttl: replayed(rows, ttl) for ttl in ttls}
+    assert [tuple(r) for r in expiry_report(pairs.limit(0), [5]).collect()] == [(5, 0, 0, 0, 0)]
+
+
+def test_doubled_counts_keep_the_distinctive_words(spark):
+    rows = [("a", "x", 5), ("a", "y", 5), ("a", "", 1), ("b", "x", 1), ("b", "z", 3), ("b", "w", 3)]
+    once, twice = ([tuple(r) for r in distinctive_words(spark.createDataFrame(
+        [(p, w, n * times) for p, w, n in rows], "producer string, word string, count bigint"), "producer", 2)
+        .orderBy("producer", "rank").collect()] for times in (1, 2))
+    assert [r[:4] for r in once] == [("a", 1, "y", 5), ("a", 2, "x", 5), ("b", 1, "w", 3), ("b", 2, "z", 3)]
+    assert twice == [(*r[:3], 2 * r[3], 2 * r[4]) for r in once]
+
+
+def test_case_and_outer_white_space_never_split_a_person(spark):
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    names = ["Zoé", "\u2003ZOÉ\n", "Zoé", "zoé\x85", "Zo é", " \t\u3000", "", None]
+    rows = [(i, name, [30, 31, None][i % 3], i % 2 == 0, at + dt.timedelta(seconds=i)) for i, name in enumerate(names)]
+    events = spark.createDataFrame(rows + rows[1:2] * 5, "event_id bigint, name string, age int, is_special boolean, ingest_ts timestamp")
+    got = {r.person: tuple(r)[1:6] for r in person_profiles(events).collect()}
+    assert got == {"zoé": ("Zoé", 3, 4, 2, 30), "zo é": ("Zo é", 1, 1, 1, 31)}
