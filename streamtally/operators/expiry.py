@@ -23,13 +23,13 @@ def expiry_report(pairs: DataFrame, ttls_s: list[int]) -> DataFrame:
     All expiry times are judged in the same two scans.  The first finds each
     value's neighbours in arrival order, the second where the current stretch
     without an expiry began; whether a value waits or closes a pair follows from
-    its place in that stretch.
+    its place in that stretch.  What each scan reads twice is written once first.
     """
     at, width = F.col("at"), F.col("_width")
     rows = pairs.where(F.col("value").isNotNull()).select("key", "seq", epoch_us("arrival_ts").alias("at"))
     rows = skew_aware_bucket(rows, ["key"], at, DEFAULT_BUCKET_US, COARSE_BUCKET_US)
     placed = ordered_scan(rows, ["key"], [at, F.col("seq")], bucket_of(at, width),
-                          [Scan("count", "place"), Scan("prev", "before", at), Scan("next", "after", at)])
+                          [Scan("count", "place"), Scan("prev", "before", at), Scan("next", "after", at)]).checkpoint()
     ttls_us = {i: ttl * 1_000_000 for i, ttl in enumerate(ttls_s)}
     begins = {i: F.col("before").isNull() | (at - F.col("before") >= ttl) for i, ttl in ttls_us.items()}
     judged = ordered_scan(placed, ["key"], [F.col("place")], bucket_of(at, width),
@@ -50,7 +50,7 @@ def expiry_report(pairs: DataFrame, ttls_s: list[int]) -> DataFrame:
                      {i: (w & F.col("after").isNull()).cast("int") for i, w in waits.items()})
     expiries = [F.when(expires[i], moment(at + ttl, 0, {i: F.lit(-1)}, {}, {})) for i, ttl in ttls_us.items()]
     moments = judged.select(F.explode(F.array_compact(F.array(arrival, *expiries))).alias("m")).select("m.*")
-    moments = moments.groupBy("at").agg(*[F.sum(c).alias(c) for c in moments.columns if c != "at"])
+    moments = moments.groupBy("at").agg(*[F.sum(c).alias(c) for c in moments.columns if c != "at"]).checkpoint()
     held = ordered_scan(moments, [], [at], bucket_of(at, F.lit(MOMENTS_BUCKET_US)),
                         [Scan("sum", f"held_{i}", F.col(f"change_{i}")) for i in ttls_us])
     totals = held.agg(F.sum("n").alias("n"), *[
