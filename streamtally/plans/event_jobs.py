@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.records import event_text
 from streamtally.functions.timecols import epoch_ms, ms_to_ts, now_ms, window_start_of_ms
-from streamtally.operators import corrections, profiles, sketches, watermarks
+from streamtally.operators import corrections, profiles, releases, sketches, watermarks
 from streamtally.operators.ordered import Scan, ordered_scan
 from streamtally.session import job_dir
 from streamtally.sources.tables import read_table
@@ -108,6 +108,12 @@ def watermark_policy_report(spark: SparkSession, tables_dir: str,
     return watermarks.policy_report(_events(spark, tables_dir), candidates)
 
 
+def window_release_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each 5-second event-time window is complete, the split that holds it
+    back, and the events that still miss it."""
+    return releases.window_releases(_events(spark, tables_dir), DELAY_MS, WINDOW_MS)
+
+
 def person_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One profile per person, whatever case and outer white space the events give the name."""
     return profiles.person_profiles(_events(spark, tables_dir))

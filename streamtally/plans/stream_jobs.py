@@ -223,6 +223,21 @@ def late_event_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"), F.count_if("is_late").alias("n_late"))
 
 
+def event_time_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each split's events in the order in which they happened, and which event
+    released each; late events and those without a time go to side outputs."""
+    base = job_dir(spark, "event_time_order")
+    return jobs.events_in_time_order(_stream(spark, tables_dir, "person_events"), f"{base}/checkpoint", f"{base}/state",
+                                     f"{base}/outputs")
+
+
+def person_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each event, the messages of the text stream that name its person within a minute."""
+    ckpt, target = _folders(spark, "person_mentions")
+    return jobs.person_mentions(_stream(spark, tables_dir, "text_lines"), _stream(spark, tables_dir, "person_events"),
+                                ckpt, target)
+
+
 def key_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each key's sessions: stretches of values without 50 seconds of silence."""
     ckpt, target = _folders(spark, "key_sessions")

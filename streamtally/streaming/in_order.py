@@ -31,16 +31,20 @@ READ_AT = "_read_at"  # when a micro-batch read its rows
 
 
 class SplitWatermarks:
-    """Watermark columns of every event; a split carries its largest times."""
+    """Watermark columns of every event; a split carries its largest times.
+
+    ``kept`` names further columns that the sink keeps.
+    """
 
     group, position = "split_id", ("event_id",)
     carry = "split_id int, last struct<event_id: bigint>, c_max bigint, c_punct bigint"
 
-    def __init__(self, delay_ms: int = watermarks.DEFAULT_DELAY_MS, bucket_span: int = watermarks.DEFAULT_BUCKET_IDS):
-        self.delay_ms, self.bucket_span = delay_ms, bucket_span
+    def __init__(self, delay_ms: int = watermarks.DEFAULT_DELAY_MS, bucket_span: int = watermarks.DEFAULT_BUCKET_IDS,
+                 kept: tuple[str, ...] = ()):
+        self.delay_ms, self.bucket_span, self.kept = delay_ms, bucket_span, kept
 
     def rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.select("event_id", "split_id", "name", "ts_ms", "is_special")
+        return batch.select("event_id", "split_id", "name", "ts_ms", "is_special", *self.kept)
 
     def after_write(self, batch_id: int) -> None:
         """Nothing is counted."""

@@ -14,11 +14,11 @@ from streamtally.functions import text
 from streamtally.functions.randomness import random_below
 from streamtally.functions.text import pair_text, value_text
 from streamtally.functions.timecols import window_start
-from streamtally.operators import count_window, routing, sessions, watermarks, windows, wordcount
+from streamtally.operators import count_window, event_order, mentions, routing, sessions, watermarks, windows, wordcount
 from streamtally.operators.metrics import long_sum, record_count
 from streamtally.streaming import fsio, sinks
 from streamtally.streaming.in_order import READ_AT, CountWindows, InOrder, SplitWatermarks, read_in_order
-from streamtally.streaming.partials import BatchPartials, read_sums
+from streamtally.streaming.partials import BatchPartials, read_partials, read_sums
 from streamtally.streaming.runner import run_available
 from streamtally.streaming.snapshots import Snapshots
 
@@ -214,6 +214,44 @@ def marked_events(spark: SparkSession, target: str) -> DataFrame:
                                         "is_late boolean, punctuated_ms bigint, is_late_punctuated boolean", "split_id")
 
 
+ORDERED = ("split_id int, position bigint, event_id bigint, name string, age int, is_special boolean, ts_ms bigint, "
+           "released_by bigint")
+
+
+def events_in_time_order(events: DataFrame, checkpoint: str, state: str, target: str, delay_ms: int = 3000) -> DataFrame:
+    """Put each split's events back into the order of their own times.
+
+    The stream may land in any order; ``state`` keeps its events with their
+    watermarks from run to run.  At the end of the available input three
+    outputs are written to the new folder ``target``: ``ordered`` (returned),
+    ``late`` (events behind the watermark) and ``untimed`` (events without a time).
+    """
+    spark = events.sparkSession
+    _run_in_order(events, SplitWatermarks(delay_ms, kept=("age",)), checkpoint, state)
+    marked = read_in_order(spark, state, "event_id bigint, split_id int, name string, age int, is_special boolean, "
+                                         "ts_ms bigint, periodic_ms bigint, is_late boolean", "split_id")
+    columns = [c.split()[0] for c in ORDERED.split(", ")]
+    event_order.in_time_order(marked).select(columns).write.parquet(f"{target}/ordered")
+    events_only = marked.drop("periodic_ms", "is_late")
+    events_only.where(marked["is_late"]).write.parquet(f"{target}/late")
+    events_only.where("ts_ms is null").write.parquet(f"{target}/untimed")
+    return spark.read.schema(ORDERED).parquet(f"{target}/ordered")
+
+
+def person_mentions(lines: DataFrame, events: DataFrame, checkpoint: str, target: str, reach_ms: int = 60_000) -> DataFrame:
+    """For each event, the messages that name its person within ``reach_ms``.
+
+    Either stream may run ahead of the other, so both are kept, and every run
+    matches all that has landed so far.
+    """
+    spark, said, people = lines.sparkSession, f"{target}/messages", f"{target}/events"
+    run_available(lines.writeStream.foreachBatch(BatchPartials(said, mentions.pieces)), f"{checkpoint}/messages")
+    run_available(events.writeStream.foreachBatch(BatchPartials(
+        people, lambda batch: batch.select("event_id", "name", "ingest_ts"))), f"{checkpoint}/events")
+    return mentions.near_mentions(read_partials(spark, said, mentions.PIECES),
+                                  read_partials(spark, people, mentions.PEOPLE), reach_ms)
+
+
 def _run_in_order(stream: DataFrame, operator, checkpoint: str, target: str) -> None:
     batches = InOrder(operator, target, f"{checkpoint}/carried_state")
     run_available(stream.writeStream.foreachBatch(batches), checkpoint)
