@@ -17,6 +17,10 @@ from streamtally.operators import watermarks
 # Windows of any 64-bit time in milliseconds are numbered within 2^51.
 _LEVELS = 52
 _FIRST = -(1 << _LEVELS - 1)
+# A block of a high level may hold every window of the table, so above this
+# level each block is joined in as many parts.
+_LOW_LEVELS = 12
+_PARTS = 256
 
 
 def _blocks(low: Column, high: Column) -> Column:
@@ -57,6 +61,8 @@ def window_releases(events: DataFrame, delay_ms: int, window_ms: int,
     cut = F.explode(_blocks(F.col("low"), F.col("high"))).alias("b")
     blocks = (ranges.where("low <= high").select("split_id", "ingest_ts", cut)
               .groupBy("b.level", "b.block").agg(latest, F.count(F.lit(1)).alias("splits")))
+    last_part = F.when(F.col("level") > _LOW_LEVELS, _PARTS - 1).otherwise(0)
+    blocks = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
 
     number = F.floor(F.col("ts_ms") / F.lit(window_ms)).cast("long").alias("window")
     timed = events.where("ts_ms is not null").select(number, "ingest_ts")
@@ -64,7 +70,8 @@ def window_releases(events: DataFrame, delay_ms: int, window_ms: int,
     over = timed.select("window").distinct().select("window", levels)
     every = events.agg(F.count_distinct("split_id").alias("every"))  # one row
     released = (over.withColumn("block", F.call_function("shiftright", F.col("window"), F.col("level")))
-                .join(blocks, ["level", "block"]).groupBy("window")
+                .withColumn("part", F.pmod("window", last_part + 1).cast("int"))
+                .join(blocks, ["level", "block", "part"]).groupBy("window")
                 .agg(F.max("latest").alias("latest"), F.sum("splits").alias("splits"))
                 .join(F.broadcast(every), F.col("splits") == F.col("every"))
                 .select("window", F.col("latest.ingest_ts").alias("released_at"),
