@@ -15,6 +15,7 @@ from streamtally.operators.ordered import Scan, ordered_scan
 
 PIECES = "line_id bigint, arrival_ts timestamp, pieces array<string>"
 PEOPLE = "event_id bigint, name string, ingest_ts timestamp"
+_PARTS = 32
 
 
 def pieces(lines: DataFrame) -> DataFrame:
@@ -35,8 +36,11 @@ def near_mentions(messages: DataFrame, events: DataFrame, reach_ms: int = 60_000
     reach, none = reach_ms * 1000, F.lit(None).cast("long")
     people = events.dropDuplicates(["event_id"]).select("event_id", "name", F.unix_micros("ingest_ts").alias("t"))
     named = people.where("name <> ''")
+    # Half of all messages may hold one word, so each name is looked up in parts.
+    names = named.select("name").distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
     said = (messages.select("line_id", F.unix_micros("arrival_ts").alias("t"), F.explode("pieces").alias("name"))
-            .join(named.select("name").distinct(), "name", "left_semi").distinct())
+            .withColumn("part", F.pmod("line_id", F.lit(_PARTS)).cast("int"))
+            .join(names, ["name", "part"], "left_semi").drop("part").distinct())
 
     def row(side: int, at, kind: int, probe: str | None = None):
         """A place on the line of time, or with side -1 on its mirror image.
