@@ -10,6 +10,7 @@ from streamtally.operators.count_window import COARSE_BUCKET_US, DEFAULT_BUCKET_
 from streamtally.operators.ordered import Scan, bucket_of, ordered_scan, skew_aware_bucket
 
 MOMENTS_BUCKET_US = 60_000_000
+SLICE_US = 3_600_000_000
 
 
 def expiry_report(pairs: DataFrame, ttls_s: list[int]) -> DataFrame:
@@ -24,6 +25,10 @@ def expiry_report(pairs: DataFrame, ttls_s: list[int]) -> DataFrame:
     value's neighbours in arrival order, the second where the current stretch
     without an expiry began; whether a value waits or closes a pair follows from
     its place in that stretch.  What each scan reads twice is written once first.
+
+    The values held are counted in slices of time at least as long as any expiry
+    time.  A value then waits across one border at most, where the next slice
+    counts it from its start, so no slice needs the ones before it.
     """
     at, width = F.col("at"), F.col("_width")
     rows = pairs.where(F.col("value").isNotNull()).select("key", "seq", epoch_us("arrival_ts").alias("at"))
@@ -49,9 +54,15 @@ def expiry_report(pairs: DataFrame, ttls_s: list[int]) -> DataFrame:
                      {i: (~w).cast("int") for i, w in waits.items()},
                      {i: (w & F.col("after").isNull()).cast("int") for i, w in waits.items()})
     expiries = [F.when(expires[i], moment(at + ttl, 0, {i: F.lit(-1)}, {}, {})) for i, ttl in ttls_us.items()]
-    moments = judged.select(F.explode(F.array_compact(F.array(arrival, *expiries))).alias("m")).select("m.*")
+    span = F.lit(max([SLICE_US, *ttls_us.values()]))
+    border = (bucket_of(at, span) + 1) * span
+    crosses = {i: waits[i] & (F.least(at + ttl, F.col("after")) >= border) for i, ttl in ttls_us.items()}
+    crossing = F.when(F.greatest(*crosses.values(), F.lit(False)),
+                      moment(border, 0, {i: c.cast("int") for i, c in crosses.items()}, {}, {}))
+    moments = judged.select(F.explode(F.array_compact(F.array(arrival, crossing, *expiries))).alias("m")).select("m.*")
     moments = moments.groupBy("at").agg(*[F.sum(c).alias(c) for c in moments.columns if c != "at"]).checkpoint()
-    held = ordered_scan(moments, [], [at], bucket_of(at, F.lit(MOMENTS_BUCKET_US)),
+    held = ordered_scan(moments.withColumn("slice", bucket_of(at, span)), ["slice"], [at],
+                        bucket_of(at, F.lit(MOMENTS_BUCKET_US)),
                         [Scan("sum", f"held_{i}", F.col(f"change_{i}")) for i in ttls_us])
     totals = held.agg(F.sum("n").alias("n"), *[
         f(f"{name}_{i}").alias(f"{name}_{i}") for i in ttls_us

@@ -111,6 +111,13 @@ def test_expiry_times_equal_a_replay(spark):
     assert [tuple(r) for r in expiry_report(pairs.limit(0), [5]).collect()] == [(5, 0, 0, 0, 0)]
 
 
+def test_values_waiting_over_a_full_hour_are_still_held(spark):
+    hour = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
+    rows = [(key, key, 1, hour + dt.timedelta(seconds=at)) for key, at in ((1, -2), (2, -1), (3, 1), (4, 40))]
+    pairs = spark.createDataFrame(rows, "key bigint, seq bigint, value bigint, arrival_ts timestamp")
+    assert {r.ttl_s: r.peak_state for r in expiry_report(pairs, [1, 2, 30, 7200]).collect()} == {1: 1, 2: 2, 30: 3, 7200: 4}
+
+
 def test_doubled_counts_keep_the_distinctive_words(spark):
     rows = [("a", "x", 5), ("a", "y", 5), ("a", "", 1), ("b", "x", 1), ("b", "z", 3), ("b", "w", 3)]
     once, twice = ([tuple(r) for r in distinctive_words(spark.createDataFrame(
