@@ -1,21 +1,22 @@
 """Messages that name an event's person around the time of the event.
 
 A common name may have millions of messages and events within a minute, so
-they are never paired.  For each event the messages are counted up to both ends
-of its reach, and the nearest one on either side is carried along the order of
-time.
+they are never paired.  Time is cut into slots a little longer than the reach,
+so whatever is near an event lies in its own slot or in one beside it.  Messages
+stay in their slot and each event asks all three; in each slot the messages are
+counted up to the event's reach and the nearest one is found.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamtally.operators.ordered import Scan, ordered_scan
-
 PIECES = "line_id bigint, arrival_ts timestamp, pieces array<string>"
 PEOPLE = "event_id bigint, name string, ingest_ts timestamp"
-_PARTS = 32
+# Classes of names by their hash.  Every task holds the classes that have an
+# event, never more than this, however many names there are.
+_CLASSES = 1 << 20
 
 
 def pieces(lines: DataFrame) -> DataFrame:
@@ -33,38 +34,55 @@ def near_mentions(messages: DataFrame, events: DataFrame, reach_ms: int = 60_000
     ties the smallest ``line_id`` is the closest.  A null or empty name is never
     mentioned.
     """
-    reach, none = reach_ms * 1000, F.lit(None).cast("long")
+    reach, before, said, own, after = reach_ms * 1000, 0, 1, 2, 3
+    at, kind, name_class = F.col("at"), F.col("kind"), F.pmod(F.xxhash64("name"), F.lit(_CLASSES)).alias("class")
+
+    def slot(t):
+        return F.floor(t / F.lit(reach + 1)).cast("long")
+
+    # Most pieces are no one's name: they go before anything is shuffled.  The
+    # few that only share a class with a name find no event of theirs later.
+    classes = events.where("name <> ''").select(name_class).distinct()
+    told = (messages.where("line_id is not null")
+            .select(F.col("line_id").alias("id"), F.unix_micros("arrival_ts").alias("at"), F.explode("pieces").alias("name"))
+            .withColumn("class", name_class).join(F.broadcast(classes), "class", "left_semi")
+            .select("name", slot(at).alias("slot"), "at", F.lit(said).alias("kind"), "id"))
+
+    def question(shift: int, which: int):
+        return F.struct((slot(F.col("t")) + shift).alias("slot"), (F.col("t") + shift * reach).alias("at"),
+                        F.lit(which).alias("kind"))
+
     people = events.dropDuplicates(["event_id"]).select("event_id", "name", F.unix_micros("ingest_ts").alias("t"))
-    named = people.where("name <> ''")
-    # Half of all messages may hold one word, so each name is looked up in parts.
-    names = named.select("name").distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))))
-    said = (messages.select("line_id", F.unix_micros("arrival_ts").alias("t"), F.explode("pieces").alias("name"))
-            .withColumn("part", F.pmod("line_id", F.lit(_PARTS)).cast("int"))
-            .join(names, ["name", "part"], "left_semi").drop("part").distinct())
-
-    def row(side: int, at, kind: int, probe: str | None = None):
-        """A place on the line of time, or with side -1 on its mirror image.
-        At equal times, messages (kind 1) come after kind 0 and before kind 2."""
-        return F.struct(F.lit(side).alias("side"), at.alias("at"), F.lit(kind).alias("kind"),
-                        F.lit(probe).cast("string").alias("probe"))
-
-    t = F.col("t")
-    asked = named.select("name", "event_id", t, none.alias("line_id"), F.inline(F.array(
-        row(1, t - reach, 0, "start"), row(1, t + reach, 2, "end"), row(1, t, 2, "near"), row(-1, -t, 2, "near"))))
-    told = said.select("name", none.alias("event_id"), t, "line_id", F.inline(F.array(row(1, t, 1), row(-1, -t, 1))))
-    message = F.col("line_id").isNotNull()
-    slot = F.floor(F.col("at") / F.lit(reach)).cast("long")
-    scanned = ordered_scan(
-        told.unionByName(asked), ["name", "side"], [F.col("at"), F.col("kind")], slot,
-        [Scan("sum", "n", message.cast("long")),
-         Scan("max", "last", F.when(message, F.struct("at", F.bitwise_not("line_id").alias("line"))))])
-    gap = F.col("at") - F.col("last.at")
-    near = F.when((F.col("probe") == "near") & (gap <= reach),
-                  F.struct(gap, F.bitwise_not("last.line").alias("line_id")))
-    counted = F.when(F.col("probe") == "end", F.col("n")).when(F.col("probe") == "start", -F.col("n"))
-    found = scanned.where("probe is not null").groupBy("event_id", "name").agg(
-        F.sum(counted).alias("n_messages"), F.min(near).alias("closest"))
-    nameless = people.where("name is null or name = ''").select(
-        "event_id", "name", F.lit(0).cast("long").alias("n_messages"), none.alias("closest_line_id"))
-    closest = F.col("closest.line_id").alias("closest_line_id")
-    return found.select("event_id", "name", "n_messages", closest).unionByName(nameless)
+    asked = (people.select("name", F.inline(F.array(question(-1, before), question(0, own), question(1, after))),
+                           F.col("event_id").alias("id"))
+             .where((F.col("kind") == own) | (F.col("slot").isNotNull() & (F.col("name") != ""))))
+
+    # At equal times messages come after the start of a reach and before its end.
+    in_slot = Window.partitionBy("name", "slot").orderBy("at", "kind", "id")
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    row = F.struct("at", "kind", "id")
+    message = F.when(kind == said, F.struct("at", "id"))
+    latest = F.when(kind == said, F.struct("at", F.bitwise_not("id").alias("id")))  # of equal times, the smallest id
+    counts = (kind == said) & ~F.lag(row).over(in_slot).eqNullSafe(row)
+    rows = told.unionByName(asked).withColumn("counts", counts.cast("int"))
+    rows = rows.withColumn("message", message).select(
+        "name", "at", "kind", "id", F.sum("counts").over(so_far).alias("n"), F.sum("counts").over(whole).alias("n_slot"),
+        F.max(latest).over(so_far).alias("last"), F.max(latest).over(whole).alias("last_in_slot"),
+        F.min("message").over(whole).alias("first_in_slot"),
+        F.expr("lead(message) ignore nulls over (partition by name, slot order by at, kind, id)").alias("next"))
+
+    t = at + F.when(kind == before, reach).when(kind == after, -reach).otherwise(0)
+
+    def near(found: str, line_id):
+        gap = F.abs(F.col(f"{found}.at") - t)
+        return F.when(gap <= reach, F.struct(gap.alias("gap"), line_id.alias("line_id")))
+
+    n = F.when(kind == before, F.col("n_slot") - F.col("n")).when(kind == own, F.col("n_slot")).otherwise(F.col("n"))
+    nearest = F.when(kind == before, near("last_in_slot", F.bitwise_not("last_in_slot.id"))).when(
+        kind == after, near("first_in_slot", F.col("first_in_slot.id"))).otherwise(
+        F.least(near("last", F.bitwise_not("last.id")), near("next", F.col("next.id"))))
+    answers = (rows.where(kind != said).select(F.col("id").alias("event_id"), "name", "kind", n.alias("n"), nearest.alias("nearest"))
+               .where((kind == own) | (F.col("n") > 0)))
+    return (answers.groupBy("event_id", "name").agg(F.sum("n").alias("n_messages"), F.min("nearest").alias("nearest"))
+            .select("event_id", "name", "n_messages", F.col("nearest.line_id").alias("closest_line_id")))

@@ -93,6 +93,21 @@ def test_mentions_match_whole_pieces_within_reach(spark):
         (6, "Bob", 2, 4), (7, "Eve", 0, None)]
 
 
+def test_words_that_are_no_names_are_not_shuffled(spark):
+    lines = [(i, "p", at(i), " ".join(f"word{j}" for j in range(200)) + " Ann") for i in range(50)]
+    said = pieces(spark.createDataFrame(lines, TEXT_LINES))
+    people = spark.createDataFrame([(1, 0, "Ann", 1, None, 0, at(10))], PERSON_EVENTS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = near_mentions(said, people)
+        assert [tuple(r) for r in got.collect()] == [(1, "Ann", 50, 10)]
+        plan = got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_mentions_do_not_depend_on_which_stream_runs_ahead(spark, scratch):
     rng = random.Random(5)
     lines = [(i, "p", at(rng.randrange(900)), rng.choice(["Ann", "Ann Bob", "Bob", "no one"])) for i in range(400)]
