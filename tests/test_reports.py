@@ -2,10 +2,11 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
-from streamtally.operators import corrections
+from streamtally.operators import corrections, ordered
 from streamtally.operators.distinctive import distinctive_words
 from streamtally.operators.expiry import expiry_report
 from streamtally.operators.intervals import merged_ranges
@@ -111,6 +112,19 @@ def test_expiry_times_equal_a_replay(spark):
     assert [tuple(r) for r in expiry_report(pairs.limit(0), [5]).collect()] == [(5, 0, 0, 0, 0)]
 
 
+def test_more_values_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 20)
+    rng, start = random.Random(6), dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(rng.randrange(9000), seq, rng.choice([1, 1, 2, 3])) for seq in range(300)]
+    pairs = spark.createDataFrame([(k, s, 1, start + dt.timedelta(seconds=at)) for at, s, k in rows],
+                                  "key bigint, seq bigint, value bigint, arrival_ts timestamp")
+    report = expiry_report(pairs, [7, 90])
+    assert {r.ttl_s: tuple(r)[1:] for r in report.collect()} == {ttl: replayed(rows, ttl) for ttl in (7, 90)}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    shared = [int(n) for n in re.findall(r"hashpartitioning\(slice#\w+, minute#\w+, (\d+)\)", plan)]
+    assert shared and min(shared) >= 300 // 20
+
+
 def test_values_waiting_over_a_full_hour_are_still_held(spark):
     hour = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
     rows = [(key, key, 1, hour + dt.timedelta(seconds=at)) for key, at in ((1, -2), (2, -1), (3, 1), (4, 40))]
