@@ -2,7 +2,7 @@ WITH candidates(policy, delay_ms) AS (
     VALUES ('periodic', 0), ('periodic', 1000), ('periodic', 3000), ('periodic', 10000), ('periodic', 60000),
            ('periodic', 600000), ('punctuated', NULL)
 ), marks AS (
-    SELECT ts_ms, epoch_ms(ingest_ts) AS ingest_ms, count(*) OVER earlier AS n,
+    SELECT ts_ms, epoch_us(ingest_ts) // 1000 AS ingest_ms, count(*) OVER earlier AS n,
            greatest(0, coalesce(max(ts_ms) OVER earlier, 0)) AS reached_before,
            greatest(0, coalesce(max(ts_ms) OVER upto, 0)) AS reached,
            max(ts_ms) FILTER (is_special) OVER earlier AS special_before, max(ts_ms) FILTER (is_special) OVER upto AS special
