@@ -4,14 +4,15 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from streamtally.llm import packing, range_coder, subwords, token_files
-from streamtally.llm.token_ids import encoder
+from streamtally.llm import packing, range_coder, subwords, token_files, token_ids
+from streamtally.llm.token_ids import WordwiseEncoder, encoder
 
 # Made up for the test: odd white space, marks, scripts and special-token text.
 TEXTS = [None, "", " ", "\n", " a  b\n\n c\t\td  ", "don't  I'll \x1c a\x85b x", "Σας ΟΔΟΣ. é ﬁ",
@@ -32,6 +33,30 @@ def test_ids_by_word_equal_ids_of_whole_texts(name, keeps_space):
         assert encoder(path(name), keeps_space).encode(text).tolist() == want, text
 
 
+@pytest.mark.parametrize("name, keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_words_of_many_texts_are_encoded_together(name, keeps_space, monkeypatch):
+    library, words, calls = Tokenizer.from_file(path(name)), WordwiseEncoder(path(name), keeps_space), []
+    library.encode_special_tokens = True
+
+    class Counted:
+        def __init__(self, tokenizer):
+            self._tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return self._tokenizer.encode_batch_fast(texts, **options)
+
+    words._tokenizer, words._merges = Counted(words._tokenizer), Counted(words._merges)
+    # Made up for the test: marks and white space at the texts' borders and inside.
+    draw, parts = np.random.default_rng(5), [" ", "  ", "\n", "\xa0", "a", "Été", "É", "'s", "...", "-", "12", "你", "the"]
+    texts = [None, *("".join(draw.choice(parts, draw.integers(0, 12))) for _ in range(2000)), ""]
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in words.encode_all(pa.array(texts))] == want
+    assert len(calls) == 2
+    monkeypatch.setattr(token_ids, "SLICE_BYTES", 100)
+    assert [ids.tolist() for ids in words.encode_all(pa.array(texts)[1:])] == want[1:]
+
+
 @pytest.mark.parametrize("n", [0, 1, 2047, 2048, 2049, 9000])
 def test_range_coder_round_trip(n):
     draw = np.random.default_rng(n)
