@@ -60,21 +60,37 @@ def trending_words(lines: DataFrame, checkpoint: str, target: str, k: int = 10,
     """The ``k`` most frequent words of each window, published once as it closes.
 
     The stream must come in order of ``arrival_ts``: a window closes when a
-    line at or after its end is read.  The state holds the open windows only.
-    Ties go to the smaller word.
+    line at or after its end is read.  Every window but the newest is then
+    closed, so the counts of that one are all that is kept between
+    micro-batches.  Ties go to the smaller word.
     """
     # An outer explode keeps lines without words, whose time closes windows too.
-    tokens = lines.withWatermark("arrival_ts", "0 seconds").select(
-        "arrival_ts", F.explode_outer(text.tokens("line")).alias("word"))
-    counts = tokens.groupBy(F.window("arrival_ts", window).alias("w"), "word").agg(F.count(F.lit(1)).alias("count"))
+    words = (lines.select(F.window("arrival_ts", window).alias("w"), "line")
+             .select(F.col("w.start").alias("window_start"), F.explode_outer(text.tokens("line")).alias("word"),
+                     F.lit(1).cast("long").alias("count")))
+    unfinished = Snapshots(f"{checkpoint}/open_window", "window_start timestamp, word string, count bigint")
+    start_us = F.unix_micros("window_start")
 
     def best(closed: DataFrame) -> DataFrame:
         order = Window.partitionBy("window_start").orderBy(F.desc("count"), "word")
-        return (closed.where("word is not null").select(F.col("w.start").alias("window_start"), "word", "count")
+        return (closed.where("word is not null")
                 .select("window_start", F.row_number().over(order).alias("rank"), "word", "count")
                 .where(F.col("rank") <= k))
 
-    run_available(counts.writeStream.outputMode("append").foreachBatch(BatchPartials(target, best)), checkpoint)
+    publish = BatchPartials(target, best)
+
+    def close_windows(batch: DataFrame, batch_id: int) -> None:
+        before = unfinished.read(batch.sparkSession, batch_id)
+        kept = before.select(start_us).first()
+        # A line of a window that is already published comes too late.
+        news = batch if kept is None else batch.where(start_us >= kept[0])
+        counts = news.unionByName(before).groupBy("window_start", "word").agg(F.sum("count").alias("count")).persist()
+        newest = F.lit(counts.agg(F.max(start_us)).first()[0])
+        publish(counts.where(start_us < newest), batch_id)
+        unfinished.write(counts.where(start_us == newest), batch_id)
+        counts.unpersist()
+
+    run_available(words.writeStream.foreachBatch(close_windows), checkpoint)
 
 
 def key_sessions_to_table(pairs: DataFrame, checkpoint: str, target: str, gap_ms: int) -> None:

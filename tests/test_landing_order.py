@@ -11,8 +11,9 @@ from streamtally.operators import count_window, sessions, watermarks
 from streamtally.plans.reference_sql import sql_text
 from streamtally.schemas import KEYED_VALUES, TEXT_LINES
 from streamtally.sources.tables import read_folder_stream, read_table
-from streamtally.streaming import jobs
+from streamtally.streaming import fsio, jobs
 from streamtally.streaming.partials import read_partials
+from streamtally.streaming.snapshots import Snapshots
 
 T0 = dt.datetime(2026, 3, 2, 12, tzinfo=dt.timezone.utc)
 
@@ -101,3 +102,26 @@ def test_trending_words_are_published_once_as_windows_close(spark, odd, scratch,
         published.append(sink.count())
     assert published == sorted(set(published))
     assert_same(sink, duck(odd), sql_text("trending_words"))
+
+
+def test_trending_words_keep_only_the_newest_window_between_runs(spark, scratch):
+    # Made-up lines; nulls, copies, and lines without words or behind a published window.
+    def said(line_id, second, line):
+        return line_id, "p", None if second is None else T0 + dt.timedelta(seconds=second), line
+
+    runs = [[said(1, 0, "b a b"), said(1, 0, "b a b"), said(2, 1, None), said(3, 5, "c"), said(4, None, "x")],
+            [said(5, 2, "late"), said(6, 9.999, "c d"), said(7, 10, "  ")],
+            [],
+            [said(8, 14, "e"), said(9, 21, None)]]
+    from_t0, kept = F.unix_seconds("window_start") - int(T0.timestamp()), []
+    for i, rows in enumerate(runs):
+        spark.createDataFrame(rows, TEXT_LINES).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        jobs.trending_words(read_folder_stream(spark, f"{scratch}/in", TEXT_LINES), f"{scratch}/c", f"{scratch}/o")
+        table = Snapshots(f"{scratch}/c/open_window", "window_start timestamp, word string, count bigint").read(spark)
+        kept += [tuple(r) for r in table.select(from_t0, "word", "count").collect()]
+    assert kept == [(5, "c", 1), (10, None, 1), (10, None, 1), (20, None, 1)]
+    sink = read_partials(spark, f"{scratch}/o", "window_start timestamp, rank int, word string, count bigint")
+    assert sorted(tuple(r) for r in sink.select(from_t0, "rank", "word", "count").collect()) == [
+        (0, 1, "b", 4), (0, 2, "a", 2), (5, 1, "c", 2), (5, 2, "d", 1), (10, 1, "e", 1)]
+    # A single micro-batch for each run publishes all that the run closes.
+    assert len([n for n in fsio.list_names(f"{scratch}/o") if n.startswith("batch=")]) == len(runs)
