count_window_average_restart: look rows up only when a key is out of order

Symptom: Every micro-batch shuffled all its rows by key again and again, to leave out keys that had got rows out of order, even when there were none. It also grouped the rows a second time for figures it could have taken the first time.
Evidence: On 2,424,000 pairs in four runs, 348 MB were shuffled. The plan repeated the join with the keys set aside in every branch that read the rows.
Fix: The join is left out when no key is set aside, and one grouping of the rows gives all figures for each key. Streams of watermarks run through the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1585 -> 1369 s, shuffle 2.74 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 10.12 -> 6.98 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 303 -> 134 MB; at 6 GB of input CPU 3887 -> 3360 s, shuffle 16.96 -> 10.84 GB, spill 0.14 -> 0.00 GB, read 58.40 -> 40.18 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1411 -> 503 MB; with hot keys, at 1 GB of input CPU 1557 -> 1448 s, shuffle 2.39 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 6.89 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 471 -> 134 MB.

@@ -19,7 +19,7 @@ batch or an interrupted repair writes its version again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.operators import count_window, watermarks
@@ -49,18 +49,19 @@ class SplitWatermarks:
     def after_write(self, batch_id: int) -> None:
         """Nothing is counted."""
 
-    def scan(self, rows: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    def figures(self) -> list[Column]:
+        """What a split's new rows add to its carry."""
+        special = F.when(F.col("is_special"), F.col("ts_ms"))
+        return [F.max("ts_ms").alias("b_max"), F.max(special).alias("b_punct")]
+
+    def scan(self, rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
         """The output, each group's new carry, and what stays cached until both are written."""
         scanned = watermarks.watermark_scan(rows, bucket_span=self.bucket_span)
-        known = carried.select("split_id", "c_max", "c_punct", F.lit(True).alias("c_seen"))
+        known = groups.where("last is not null").select("split_id", "c_max", "c_punct", F.lit(True).alias("c_seen"))
         marked = watermarks.finish_watermarks(scanned.join(known, "split_id", "left"), self.delay_ms,
                                               carry_max="c_max", carry_punct="c_punct", carry_seen="c_seen")
-        special = F.when(F.col("is_special"), F.col("ts_ms"))
-        seen = rows.groupBy("split_id").agg(F.max(F.struct("event_id")).alias("last"), F.max("ts_ms").alias("b_max"),
-                                            F.max(special).alias("b_punct"))
-        updates = seen.join(known, "split_id", "left").select(
-            "split_id", "last", F.greatest("c_max", "b_max").alias("c_max"),
-            F.greatest("c_punct", "b_punct").alias("c_punct"))
+        updates = groups.select("split_id", F.col("newest").alias("last"), F.greatest("c_max", "b_max").alias("c_max"),
+                                F.greatest("c_punct", "b_punct").alias("c_punct"))
         return marked.drop("c_max", "c_punct", "c_seen"), updates, []
 
 
@@ -96,25 +97,27 @@ class CountWindows:
         if self.metrics is not None:
             progress.add_counters(self.metrics, batch_id, self.skipped.get)
 
-    def scan(self, rows: DataFrame, carried: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-        read = rows.groupBy("key").agg(F.max(F.struct(*self.position)).alias("last"), F.max("read_us").alias("_read"))
-        met = carried.select("key", "waiting", "pairs", "read_us").join(read.select("key", "_read"), "key")
+    def figures(self) -> list[Column]:
+        return [F.max("read_us").alias("b_read")]
+
+    def scan(self, rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
         alive = F.col("waiting").isNotNull()
         if self.wall_clock_ttl_ms is not None:
-            alive = alive & (F.col("read_us") > F.col("_read") - F.lit(self.wall_clock_ttl_ms * 1000))
-        waiting = met.where(alive).select("key", "waiting.seq", "waiting.value",
+            alive = alive & (F.col("read_us") > F.col("b_read") - F.lit(self.wall_clock_ttl_ms * 1000))
+        waiting = groups.where(alive).select("key", "waiting.seq", "waiting.value",
                                           F.timestamp_micros("waiting.ts_us").alias("arrival_ts"))
         placed = count_window.segment_positions(
             rows.select("key", "seq", "value", "arrival_ts").unionByName(waiting), self.ttl_ms, self.bucket_us,
-            key_offsets=carried.select("key", F.col("pairs").alias("_pairs"))).persist()
+            key_offsets=groups.where("pairs is not null").select("key", F.col("pairs").alias("_pairs"))).persist()
         pairs = placed.where(F.col("pos") % 2 == 0).select(
             "key", "window_no", F.col("seq").alias("last_seq"), F.expr("(prev_value + value) div 2").alias("average"))
         # Exact copies tie on time and seq; the later one has the higher position.
         final = placed.groupBy("key").agg(F.max_by(F.struct("pos", "window_no", "seq", "value", "ts_us"),
                                                    F.struct("ts_us", "seq", "pos")).alias("l"))
-        updates = final.join(read, "key").select(
-            "key", "last", F.when(F.col("l.pos") % 2 == 1, F.struct("l.seq", "l.value", "l.ts_us")).alias("waiting"),
-            F.col("l.window_no").alias("pairs"), F.col("_read").alias("read_us"))
+        updates = final.join(groups.select("key", "newest", "b_read"), "key").select(
+            "key", F.col("newest").alias("last"),
+            F.when(F.col("l.pos") % 2 == 1, F.struct("l.seq", "l.value", "l.ts_us")).alias("waiting"),
+            F.col("l.window_no").alias("pairs"), F.col("b_read").alias("read_us"))
         return pairs, updates, [placed]
 
 
@@ -135,19 +138,25 @@ class InOrder:
         rows.write.mode("overwrite").parquet(f"{self.stored}/batch={batch_id:012d}")
         op.after_write(batch_id)
         before = self.carry.read(spark, version)
-        first = rows.groupBy(op.group).agg(F.min(F.struct(*op.position)).alias("first"))
         behind = F.coalesce(F.col("behind") | (F.col("first") < F.col("last")), F.lit(False))
-        met = first.join(before, op.group, "left").withColumn("behind", behind).persist()
+        met = self._groups(rows, before).withColumn("behind", behind).persist()
         aside = met.where("behind").select(before.columns)
-        in_order = rows.join(aside.select(op.group), op.group, "left_anti")
-        known = met.where("not behind and last is not null").select(before.columns)
-        self._write(in_order, known, before.join(met.select(op.group), op.group, "left_anti").unionByName(aside),
-                    version)
+        # Files mostly land in order; then no row has to be looked up among the groups set aside.
+        in_order = rows if aside.isEmpty() else rows.join(aside.select(op.group), op.group, "left_anti")
+        self._write(in_order, met.where("not behind"),
+                    before.join(met.select(op.group), op.group, "left_anti").unionByName(aside), version)
         met.unpersist()
         rows.unpersist()
 
-    def _write(self, rows: DataFrame, known: DataFrame, others: DataFrame, version: int) -> None:
-        output, updates, cached = self.operator.scan(rows, known)
+    def _groups(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
+        """One row for each group of the rows: their first and newest position,
+        the operator's figures, and the group's carry if it has one."""
+        op, position = self.operator, F.struct(*self.operator.position)
+        seen = rows.groupBy(op.group).agg(F.min(position).alias("first"), F.max(position).alias("newest"), *op.figures())
+        return seen.join(carried, op.group, "left")
+
+    def _write(self, rows: DataFrame, groups: DataFrame, others: DataFrame, version: int) -> None:
+        output, updates, cached = self.operator.scan(rows, groups)
         output.write.mode("overwrite").parquet(f"{self.folder}/v={version:012d}")
         self.carry.write(others.unionByName(updates.withColumn("behind", F.lit(False))), version)
         for table in cached:
@@ -160,7 +169,7 @@ class InOrder:
         if aside.isEmpty():
             return
         rows = spark.read.parquet(self.stored).drop("batch").join(aside, self.operator.group, "left_semi")
-        self._write(rows, carried.limit(0), carried.where("not behind"), self.carry.newest() | 1)
+        self._write(rows, self._groups(rows, carried.limit(0)), carried.where("not behind"), self.carry.newest() | 1)
 
 
 def read_in_order(spark: SparkSession, folder: str, schema: str, group: str) -> DataFrame:

@@ -12,6 +12,7 @@ from streamtally.plans.reference_sql import sql_text
 from streamtally.schemas import KEYED_VALUES, TEXT_LINES
 from streamtally.sources.tables import read_folder_stream, read_table
 from streamtally.streaming import fsio, jobs
+from streamtally.streaming.in_order import CountWindows
 from streamtally.streaming.partials import read_partials
 from streamtally.streaming.snapshots import Snapshots
 
@@ -51,6 +52,23 @@ def test_a_later_file_with_earlier_values_is_paired_by_arrival(spark, scratch):
     assert got == [(7, 1, 2, 15), (7, 2, 4, 35), (7, 3, 6, 55), (8, 1, 9, 2)]
 
 
+def test_only_batches_behind_earlier_ones_look_rows_up(spark, scratch, monkeypatch):
+    plans, scan = [], CountWindows.scan
+
+    def noted(self, rows, groups):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return scan(self, rows, groups)
+
+    monkeypatch.setattr(CountWindows, "scan", noted)
+    files = [[pair(1, 1, 10), pair(2, 2, None), pair(3, 3, 30, None)], [pair(4, 4, 20), pair(4, 4, 20), pair(5, 5, 7, 8)],
+             [pair(6, 3, 40), pair(7, 7, 9, 8)]]
+    jobs.count_windows_to_sink(land(spark, f"{scratch}/in", files, KEYED_VALUES), f"{scratch}/c", f"{scratch}/o", None)
+    # The third file has a row before the second one's; the last scan is of its key alone.
+    assert ["LeftAnti" in p for p in plans] == [False, False, True, False]
+    assert rows_of(jobs.counted_windows(spark, f"{scratch}/o")) == rows_of(
+        count_window.count_window_average(spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/in")))
+
+
 @pytest.mark.parametrize("reverse", [True, False])
 def test_count_windows_in_any_landing_order(spark, odd, scratch, reverse):
     table = read_table(spark, odd, "keyed_values")
